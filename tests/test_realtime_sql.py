@@ -1,0 +1,32 @@
+"""Realtime jobs against their reference SQL, on the small tables and the odd copy."""
+
+import pytest
+
+from headway.plans import realtime
+from headway.plans.sql import load
+from tests.conftest import tables_dir
+from tests.oracle import assert_same
+
+JOBS = [
+    "current_train_locations",
+    "flatten_trips",
+    "flatten_stop_updates",
+    "endpoint_stop_updates",
+    "trip_summary",
+    "underway_trips",
+    "latest_snapshot",
+    "service_snapshot_features",
+    "stations",
+    "platform_station_names",
+    "stop_updates_with_stops",
+    "scan_snapshots",
+    "conform_schema",
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name", JOBS)
+def test_job_matches_reference_sql(spark, name, folder):
+    tables = tables_dir(folder)
+    df = getattr(realtime, name)(spark, tables)
+    assert_same(df, load(name), tables)
