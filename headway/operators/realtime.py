@@ -9,7 +9,7 @@ they cross the network.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -55,13 +55,17 @@ def distinct_trip_rows(
     )
 
 
-def to_raw_trips(rows: DataFrame, time_column: str = "updated_at") -> DataFrame:
-    """Project trip entities to the 16 ``raw_trips`` columns in their fixed order."""
+def to_raw_trips(rows: DataFrame, time_column: str = "updated_at", keep: Sequence[str] = ()) -> DataFrame:
+    """Project trip entities to the 16 ``raw_trips`` columns in their fixed order.
+
+    Columns named in ``keep`` follow them unchanged.
+    """
     return rows.select(
         F.col(time_column).alias("updated_at"),
         *[c for c in TRIP_COLUMNS if c != "has_delay_alert"],
         stops_left().alias("num_stops_left"),
         "has_delay_alert",
+        *keep,
     )
 
 
@@ -87,27 +91,34 @@ def _updates_with_position(updates: Column) -> Column:
     )
 
 
-def _explode_updates(df: DataFrame, time_column: str, updates: Column, with_position: bool) -> DataFrame:
+def _explode_updates(
+    df: DataFrame, time_column: str, updates: Column, with_position: bool, keep: Sequence[str] = ()
+) -> DataFrame:
     cols = ["updated_at", "trip_id", "stop_id", "arrival", "departure"] + (["pos"] if with_position else [])
     return (
         df.select(
             F.col(time_column).alias("updated_at"),
             "trip_id",
+            *keep,
             F.inline(updates),
         )
-        .select(*cols)
+        .select(*cols, *keep)
     )
 
 
 def flatten_stop_updates(
-    landed: DataFrame, with_position: bool = True, time_column: str = "last_generated"
+    landed: DataFrame,
+    with_position: bool = True,
+    time_column: str = "last_generated",
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """One row per stop prediction of every trip entity, with its 0-based list position.
 
-    Null or empty lists give no rows, so the row count is the sum of list lengths.
+    Null or empty lists give no rows, so the row count is the sum of list
+    lengths. Columns named in ``keep`` are carried through unchanged.
     """
     return _explode_updates(
-        landed, time_column, _updates_with_position(F.col("stop_time_updates")), with_position
+        landed, time_column, _updates_with_position(F.col("stop_time_updates")), with_position, keep
     )
 
 
@@ -124,14 +135,17 @@ def endpoint_updates(updates: Column | str = "stop_time_updates") -> Column:
 
 
 def endpoint_stop_updates(
-    landed: DataFrame, with_position: bool = True, time_column: str = "last_generated"
+    landed: DataFrame,
+    with_position: bool = True,
+    time_column: str = "last_generated",
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Only the first and last stop prediction of each trip entity.
 
     The list is trimmed before it is exploded, so at most two rows per entity
     are ever generated; the row count is the sum of ``least(list length, 2)``.
     """
-    return _explode_updates(landed, time_column, endpoint_updates(), with_position)
+    return _explode_updates(landed, time_column, endpoint_updates(), with_position, keep)
 
 
 def trip_summary(landed: DataFrame, time_column: str = "last_generated") -> DataFrame:
