@@ -18,8 +18,12 @@ def replace_partitions(df: DataFrame, path: str, key: str = "partition_key") ->
     Dynamic partition overwrite is set on this write alone (the session
     default stays static). Partitions absent from ``df`` are untouched, and an
     empty ``df`` changes nothing. A row without a key fails the job before
-    anything is committed. Rows are clustered by key before the write so each
-    task writes few files per window.
+    anything is committed.
+
+    Rows pass through a ``rebalance`` on the key before the write: adaptive
+    execution packs small windows into one task and splits a window that is
+    too large for one, so each window gets few files however skewed the
+    windows are.
     """
     checked = df.withColumn(
         key,
@@ -29,7 +33,8 @@ def replace_partitions(df: DataFrame, path: str, key: str = "partition_key") ->
         ).otherwise(F.col(key)),
     )
     (
-        checked.write.mode("overwrite")
+        checked.hint("rebalance", key)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(key)
         .parquet(path)
