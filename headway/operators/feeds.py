@@ -21,6 +21,7 @@ from headway.functions.time import (
     partition_key,
     seconds_between,
 )
+from headway.operators.sequence import with_previous
 
 POLL = ["feed_id", "last_generated", "received_at"]
 
@@ -58,14 +59,16 @@ def feed_freshness(landed: DataFrame, width_seconds: int = WINDOW_SECONDS, origi
     """Per feed and window: polls, new snapshots, stale polls and the longest snapshot gap.
 
     The gap of a snapshot is the time since the feed's previous snapshot and
-    counts in the window of the later one. The ordering window runs over the
-    snapshot table, one row per feed and generation time, which grows with
-    time rather than with the number of trips.
+    counts in the window of the later one. The ordering runs on the snapshot
+    table (one row per feed and generation time), sliced per feed and day
+    with an exact hand-off between days, so a feed with a long history never
+    lands in a single task.
     """
     snaps = polls(landed).groupBy("feed_id", "last_generated").agg(F.count(F.lit(1)).alias("n_polls"))
-    by_feed = Window.partitionBy("feed_id").orderBy("last_generated")
-    gaps = snaps.withColumn(
-        "gap", seconds_between(F.lag("last_generated").over(by_feed), F.col("last_generated"))
+    day = floor_time("last_generated", 86400, "1970-01-01 00:00:00")
+    paired = with_previous(snaps, ["feed_id"], ["last_generated"], ["last_generated"], day)
+    gaps = paired.withColumn(
+        "gap", seconds_between(F.col("prev_last_generated"), F.col("last_generated"))
     ).withColumn("partition_key", partition_key(floor_time("last_generated", width_seconds, origin)))
     return (
         gaps.groupBy("feed_id", "partition_key")

@@ -23,6 +23,16 @@ def feed_rows(spark: SparkSession, tables: str) -> DataFrame:
     return landed(spark, tables).where(F.col("feed_id").isin(list(DEFAULT_FEEDS)))
 
 
+def feed_trip_rows(spark: SparkSession, tables: str) -> DataFrame:
+    """Trip entities of the eight feeds with ``updated_at``, repeated landings not yet collapsed.
+
+    For reports whose every aggregate ignores exact repeats (maxima, minima,
+    distinct counts, a final ``distinct``), this gives the same result as
+    ``trip_rows`` without the de-duplication shuffle over whole rows.
+    """
+    return feed_rows(spark, tables).withColumnRenamed("last_generated", "updated_at")
+
+
 def trip_rows(spark: SparkSession, tables: str, keep_feed: bool = False) -> DataFrame:
     """Distinct trip rows of the eight feeds, with their stop lists."""
     return distinct_trip_rows(landed(spark, tables), DEFAULT_FEEDS, keep_feed=keep_feed)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from headway.operators import feeds, trips as trip_ops, visits
-from headway.plans.common import feed_rows, landed, raw_trips, trip_rows
+from headway.plans.common import feed_rows, feed_trip_rows, landed, trip_rows
 from headway.sources.tables import read_table
 
 
@@ -50,8 +50,12 @@ def delay_alert_rate(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def trip_lifecycle(spark: SparkSession, tables: str) -> DataFrame:
-    """First and last appearance, first underway time and alerts per trip."""
-    return trip_ops.trip_lifecycle(trip_rows(spark, tables))
+    """First and last appearance, first underway time and alerts per trip.
+
+    Every measure is a minimum, maximum or distinct count, so repeated
+    landings need no de-duplication.
+    """
+    return trip_ops.trip_lifecycle(feed_trip_rows(spark, tables))
 
 
 def trip_presence_sessions(spark: SparkSession, tables: str) -> DataFrame:
@@ -72,15 +76,15 @@ def trips_without_realtime(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def observed_stop_visits(spark: SparkSession, tables: str) -> DataFrame:
-    """When each train was seen stopped at each platform."""
-    return visits.observed_stop_visits(raw_trips(spark, tables))
+    """When each train was seen stopped at each platform (repeats do not change it)."""
+    return visits.observed_stop_visits(feed_trip_rows(spark, tables))
 
 
 def observed_headways(spark: SparkSession, tables: str) -> DataFrame:
     """Time between consecutive trains seen stopped at the same platform."""
-    return visits.observed_headways(visits.observed_stop_visits(raw_trips(spark, tables)))
+    return visits.observed_headways(visits.observed_stop_visits(feed_trip_rows(spark, tables)))
 
 
 def segment_travel_times(spark: SparkSession, tables: str) -> DataFrame:
     """Approximate median and 90th percentile travel time between consecutive stops."""
-    return visits.segment_travel_times(visits.observed_stop_visits(raw_trips(spark, tables)))
+    return visits.segment_travel_times(visits.observed_stop_visits(feed_trip_rows(spark, tables)))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headway.operators import current, realtime, staging
-from headway.plans.common import landed, newest_feed_time, raw_trips, trip_rows
+from headway.plans.common import feed_trip_rows, landed, newest_feed_time, trip_rows
 from headway.schemas import DEFAULT_FEEDS, RAW_TRIPS_SCHEMA
 from headway.sources.tables import read_table, scan_snapshots as scan, table_path
 
@@ -57,10 +57,14 @@ def latest_snapshot(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def current_train_locations(spark: SparkSession, tables: str) -> DataFrame:
-    """Where every train of the eight feeds is now, with readable stop names."""
+    """Where every train of the eight feeds is now, with readable stop names.
+
+    Repeated landings need no de-duplication here: the result is a distinct
+    set of rows taken from each route's newest snapshot.
+    """
     stops = read_table(spark, tables, "stops")
     return current.current_train_locations(
-        realtime.to_raw_trips(trip_rows(spark, tables)), stops, as_of=newest_feed_time(spark, tables)
+        feed_trip_rows(spark, tables), stops, as_of=newest_feed_time(spark, tables)
     )
 
 
@@ -70,9 +74,13 @@ def service_snapshot_features(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def stop_arrival_board(spark: SparkSession, tables: str) -> DataFrame:
-    """Next three predicted arrivals at every stop as of the newest snapshots."""
+    """Next three predicted arrivals at every stop as of the newest snapshots.
+
+    Repeated (trip, stop) candidates collapse to their earliest arrival, so
+    repeated landings need no separate de-duplication.
+    """
     stops = read_table(spark, tables, "stops")
-    return current.stop_arrival_board(trip_rows(spark, tables), stops, as_of=newest_feed_time(spark, tables))
+    return current.stop_arrival_board(feed_trip_rows(spark, tables), stops, as_of=newest_feed_time(spark, tables))
 
 
 def stations(spark: SparkSession, tables: str) -> DataFrame:
@@ -90,9 +98,3 @@ def stop_updates_with_stops(spark: SparkSession, tables: str) -> DataFrame:
     updates = realtime.endpoint_stop_updates(landed(spark, tables), with_position=False)
     return staging.stop_updates_with_stops(updates, read_table(spark, tables, "stops"))
 
-
-def raw_trip_table(spark: SparkSession, tables: str) -> DataFrame:
-    """``raw_trips`` derived from the landed table, as the ingest job stores it."""
-    return raw_trips(spark, tables)
-
-
