@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from headway.functions.ids import after_first_underscore
-from headway.functions.time import SERVICE_DATE, add_seconds, ntz, to_datetime
+from headway.functions.time import SERVICE_DATE, add_seconds, floor_time, ntz, to_datetime
 from headway.operators.schedule import trip_starts
+from headway.operators.sequence import sessionize
 
 PRESENCE_GAP = dt.timedelta(minutes=10)
 
@@ -48,27 +49,18 @@ def trip_lifecycle(trips: DataFrame) -> DataFrame:
 def trip_presence_sessions(landed: DataFrame, gap: dt.timedelta = PRESENCE_GAP) -> DataFrame:
     """Split each trip's appearances into sessions separated by gaps longer than ``gap``.
 
-    Rows are hash-partitioned by trip once; the distinct (trip, time) step, the
-    gap window and the per-session aggregate all reuse that partitioning. A
-    trip's appearances are bounded by how long it runs.
+    Appearances are distinct (trip, snapshot time) pairs. A trip id recurs
+    every service day, so its history grows without bound; the session split
+    runs per trip and day with an exact hand-off between days
+    (``sequence.sessionize``), never gathering a trip's whole history.
     """
-    seen = (
-        landed.select("trip_id", "last_generated")
-        .repartition("trip_id")
-        .dropDuplicates(["trip_id", "last_generated"])
-    )
-    by_trip = Window.partitionBy("trip_id").orderBy("last_generated")
-    prev = F.lag("last_generated").over(by_trip)
-    starts = seen.withColumn(
-        "_new",
-        F.when(prev.isNull() | (F.col("last_generated") > add_seconds(prev, int(gap.total_seconds()))), 1).otherwise(0),
-    )
-    sessions = starts.withColumn("_session", F.sum("_new").over(by_trip))
-    return sessions.groupBy("trip_id", "_session").agg(
-        F.min("last_generated").alias("session_start"),
+    seen = landed.select("trip_id", "last_generated").where(F.col("last_generated").isNotNull()).distinct()
+    day = floor_time("last_generated", 86400, "1970-01-01 00:00:00")
+    sessions = sessionize(seen, ["trip_id"], "last_generated", int(gap.total_seconds()), day)
+    return sessions.groupBy("trip_id", "session_start").agg(
         F.max("last_generated").alias("session_end"),
         F.count(F.lit(1)).alias("n_snapshots"),
-    ).drop("_session")
+    ).select("trip_id", "session_start", "session_end", "n_snapshots")
 
 
 def schedule_keys(trips: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from headway.functions.time import floor_time, seconds_between
@@ -60,26 +60,30 @@ def observed_headways(visits: DataFrame, slice_seconds: int = DAY_SECONDS) -> Da
     )
 
 
-def segment_travel_times(visits: DataFrame, accuracy: int = 10000) -> DataFrame:
+def segment_travel_times(visits: DataFrame, accuracy: int = 10000, slice_seconds: int = DAY_SECONDS) -> DataFrame:
     """Approximate median and 90th percentile travel time between consecutive stops.
 
-    Each trip's visits are ordered by first sighting (a bounded window per
-    trip); a consecutive pair gives ``next first_seen - this last_seen``.
-    Percentiles use ``percentile_approx`` with ``accuracy`` (rank error at
-    most n / accuracy), which aggregates partially, so a hot route never
-    gathers its raw values in one task.
+    Each trip's visits are ordered by first sighting (then stop id); a visit
+    and the one before it give ``first_seen - previous last_seen`` from the
+    previous stop to this one, under the previous visit's route. The ordering
+    runs per trip and day with an exact hand-off (a trip id recurs every
+    service day). Percentiles use ``percentile_approx`` with ``accuracy``
+    (rank error at most n / accuracy), which aggregates partially, so a busy
+    route never gathers its raw values in one task.
     """
-    by_trip = Window.partitionBy("trip_id").orderBy("first_seen", "stop_id")
-    pairs = (
-        visits.withColumn("to_stop", F.lead("stop_id").over(by_trip))
-        .withColumn("_next_seen", F.lead("first_seen").over(by_trip))
-        .where(F.col("to_stop").isNotNull())
-        .select(
-            "route_id",
-            F.col("stop_id").alias("from_stop"),
-            "to_stop",
-            seconds_between(F.col("last_seen"), F.col("_next_seen")).alias("travel_seconds"),
-        )
+    bucket = floor_time("first_seen", slice_seconds, "1970-01-01 00:00:00")
+    paired = with_previous(
+        visits.select("trip_id", "stop_id", "route_id", "first_seen", "last_seen"),
+        by=["trip_id"],
+        order=["first_seen", "stop_id"],
+        carry=["stop_id", "route_id", "last_seen"],
+        bucket=bucket,
+    )
+    pairs = paired.where(F.col("prev_stop_id").isNotNull() | F.col("prev_last_seen").isNotNull()).select(
+        F.col("prev_route_id").alias("route_id"),
+        F.col("prev_stop_id").alias("from_stop"),
+        F.col("stop_id").alias("to_stop"),
+        seconds_between(F.col("prev_last_seen"), F.col("first_seen")).alias("travel_seconds"),
     )
     return pairs.groupBy("route_id", "from_stop", "to_stop").agg(
         F.count(F.lit(1)).alias("n"),

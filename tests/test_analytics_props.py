@@ -106,3 +106,23 @@ def test_bucketed_previous_equals_plain_lag(spark):
     want = df.withColumn("prev_t", F.lag("t").over(w)).withColumn("prev_ts", F.lag("ts").over(w))
     cols = ["k", "ts", "t", "prev_t", "prev_ts"]
     assert sorted(map(tuple, got.select(cols).collect()), key=str) == sorted(map(tuple, want.select(cols).collect()), key=str)
+
+
+def test_sliced_sessions_equal_plain_sessions(spark):
+    from headway.operators.sequence import sessionize
+
+    rng = random.Random(5)
+    base = dt.datetime(2026, 1, 1, 22, 0)
+    data = set()
+    for key in ["hot", "a", "b"]:
+        t = base
+        for _ in range(300 if key == "hot" else 60):
+            t += dt.timedelta(seconds=rng.choice([30, 60, 90, 400, 700, 3000]))
+            data.add((key, t))
+    df = spark.createDataFrame(sorted(data), "k string, ts timestamp_ntz")
+    got = sessionize(df, ["k"], "ts", 600, F.date_trunc("day", "ts"))
+    w = Window.partitionBy("k").orderBy("ts")
+    prev = F.lag("ts").over(w)
+    flagged = df.withColumn("_s", F.when(prev.isNull() | ((F.col("ts") - prev).cast("long") > 600), F.col("ts")))
+    want = flagged.withColumn("session_start", F.max("_s").over(w.rowsBetween(Window.unboundedPreceding, 0))).drop("_s")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
