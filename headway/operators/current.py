@@ -13,7 +13,8 @@ from headway.operators.realtime import stops_left
 MAX_AGE = dt.timedelta(minutes=10)
 
 
-def _as_of(trips: DataFrame, as_of: dt.datetime | str | Column | None) -> Column:
+def as_of_time(trips: DataFrame, as_of: dt.datetime | str | Column | None) -> Column:
+    """``as_of`` as a column; ``None`` means the newest ``updated_at`` of ``trips``."""
     if as_of is None:
         # A scalar subquery: Spark runs the aggregate as its own small job and
         # inlines the value, so no row of ``trips`` passes through the driver.
@@ -39,7 +40,7 @@ def latest_snapshot(
     map-side partial step); the semi-join back is broadcast by adaptive
     execution, so no partition ever holds a whole route.
     """
-    upper = _as_of(trips, as_of)
+    upper = as_of_time(trips, as_of)
     lower = add_seconds(upper, -int(max_age.total_seconds()))
     recent = trips.where((F.col("updated_at") > lower) & (F.col("updated_at") <= upper))
     newest = recent.groupBy(by).agg(F.max("updated_at").alias("_newest")).withColumnRenamed(by, "_by")
@@ -104,7 +105,7 @@ def stop_arrival_board(
     is by arrival then trip id. The ``row_number() <= depth`` filter lets Spark
     keep only the top rows per stop before the final sort.
     """
-    upper = _as_of(trips, as_of)
+    upper = as_of_time(trips, as_of)
     latest = latest_snapshot(trips, upper, max_age)
     predictions = latest.select(
         "trip_id", "route_id", "direction", F.inline("stop_time_updates")

@@ -16,17 +16,14 @@ def observed_stop_visits(trips: DataFrame) -> DataFrame:
 
     From trip rows with status ``STOPPED_AT`` at a known location: one row per
     (trip, stop) with the route on the earliest sighting (ties: smallest),
-    first and last sighting and the number of distinct snapshots. Rows are
-    partitioned once by (trip, stop); both aggregation levels reuse it.
+    first and last sighting and the number of distinct snapshots. Both
+    aggregation levels combine map-side before their shuffle, so a (trip,
+    stop) pair seen in many snapshots is reduced before it moves.
     """
     stopped = trips.where(
         (F.col("location_status") == "STOPPED_AT") & F.col("location").isNotNull()
     ).select("trip_id", F.col("location").alias("stop_id"), "updated_at", "route_id")
-    per_time = (
-        stopped.repartition("trip_id", "stop_id")
-        .groupBy("trip_id", "stop_id", "updated_at")
-        .agg(F.min("route_id").alias("_route"))
-    )
+    per_time = stopped.groupBy("trip_id", "stop_id", "updated_at").agg(F.min("route_id").alias("_route"))
     return per_time.groupBy("trip_id", "stop_id").agg(
         F.min(F.struct("updated_at", "_route"))["_route"].alias("route_id"),
         F.min("updated_at").alias("first_seen"),
