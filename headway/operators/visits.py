@@ -93,3 +93,43 @@ def segment_travel_times(visits: DataFrame, accuracy: int = 10000, slice_seconds
         F.col("_p")[0].cast("long").alias("p50_seconds"),
         F.col("_p")[1].cast("long").alias("p90_seconds"),
     )
+
+
+def dwell_times(visits: DataFrame) -> DataFrame:
+    """How long trains stood at each platform, per route and stop.
+
+    A visit's dwell is its last minus its first ``STOPPED_AT`` sighting (a
+    lower bound: polls are tens of seconds apart; one sighting gives 0).
+    Output ``route_id, stop_id, n_visits, avg_dwell_seconds,
+    max_dwell_seconds``; one partial-then-final aggregation.
+    """
+    dwell = seconds_between(F.col("first_seen"), F.col("last_seen"))
+    return visits.groupBy("route_id", "stop_id").agg(
+        F.count(F.lit(1)).alias("n_visits"),
+        F.avg(dwell).alias("avg_dwell_seconds"),
+        F.max(dwell).alias("max_dwell_seconds"),
+    )
+
+
+def route_bunching(visits: DataFrame, threshold_seconds: int = 120, slice_seconds: int = DAY_SECONDS) -> DataFrame:
+    """Consecutive trains of one route seen stopped at a platform less than a threshold apart.
+
+    Visits of the same route at the same platform are ordered by first
+    sighting, then trip id; a visit whose predecessor arrived fewer than
+    ``threshold_seconds`` earlier is a bunching event. The ordering runs per
+    (platform, route, day) with an exact hand-off between days.
+    Output ``stop_id, route_id, trip_id, prev_trip_id, first_seen,
+    headway_seconds``.
+    """
+    bucket = floor_time("first_seen", slice_seconds, "1970-01-01 00:00:00")
+    paired = with_previous(
+        visits.select("stop_id", "route_id", "trip_id", "first_seen"),
+        by=["stop_id", "route_id"],
+        order=["first_seen", "trip_id"],
+        carry=["trip_id", "first_seen"],
+        bucket=bucket,
+    )
+    gap = seconds_between(F.col("prev_first_seen"), F.col("first_seen"))
+    return paired.where(F.col("prev_first_seen").isNotNull() & (gap < threshold_seconds)).select(
+        "stop_id", "route_id", "trip_id", "prev_trip_id", "first_seen", gap.alias("headway_seconds")
+    )

@@ -88,3 +88,13 @@ def observed_headways(spark: SparkSession, tables: str) -> DataFrame:
 def segment_travel_times(spark: SparkSession, tables: str) -> DataFrame:
     """Approximate median and 90th percentile travel time between consecutive stops."""
     return visits.segment_travel_times(visits.observed_stop_visits(feed_trip_rows(spark, tables)))
+
+
+def dwell_times(spark: SparkSession, tables: str) -> DataFrame:
+    """How long trains stood at each platform, per route."""
+    return visits.dwell_times(visits.observed_stop_visits(feed_trip_rows(spark, tables)))
+
+
+def route_bunching(spark: SparkSession, tables: str) -> DataFrame:
+    """Consecutive trains of one route at a platform less than two minutes apart."""
+    return visits.route_bunching(visits.observed_stop_visits(feed_trip_rows(spark, tables)))
