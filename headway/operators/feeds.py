@@ -146,21 +146,19 @@ def distinct_trips_per_window(
     HyperLogLog++ estimate with ``relative_error``, a single aggregation that
     suits very wide windows.
     """
-    keyed = landed.select(
-        "feed_id",
-        partition_key(floor_time("last_generated", width_seconds, origin)).alias("partition_key"),
-        "trip_id",
-    )
+    keyed = landed.select("feed_id", floor_time("last_generated", width_seconds, origin).alias("_ws"), "trip_id")
     if sketch:
-        return keyed.groupBy("feed_id", "partition_key").agg(
+        counted = keyed.groupBy("feed_id", "_ws").agg(
             F.approx_count_distinct("trip_id", relative_error).alias("approx_trips"),
             F.count(F.lit(1)).alias("n_rows"),
         )
-    per_trip = keyed.groupBy("feed_id", "partition_key", "trip_id").agg(F.count(F.lit(1)).alias("_n"))
-    return per_trip.groupBy("feed_id", "partition_key").agg(
-        F.count("trip_id").alias("approx_trips"),
-        F.sum("_n").cast("long").alias("n_rows"),
-    )
+    else:
+        per_trip = keyed.groupBy("feed_id", "_ws", "trip_id").agg(F.count(F.lit(1)).alias("_n"))
+        counted = per_trip.groupBy("feed_id", "_ws").agg(
+            F.count("trip_id").alias("approx_trips"),
+            F.sum("_n").cast("long").alias("n_rows"),
+        )
+    return counted.select("feed_id", partition_key(F.col("_ws")).alias("partition_key"), "approx_trips", "n_rows")
 
 
 def service_hourly_rollup(trips: DataFrame) -> DataFrame:

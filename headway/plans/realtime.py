@@ -7,7 +7,6 @@ lazy DataFrame; nothing is collected.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from headway.operators import current, realtime, staging
 from headway.plans.common import feed_trip_rows, landed, newest_feed_time, trip_rows

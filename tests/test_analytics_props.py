@@ -126,3 +126,34 @@ def test_sliced_sessions_equal_plain_sessions(spark):
     flagged = df.withColumn("_s", F.when(prev.isNull() | ((F.col("ts") - prev).cast("long") > 600), F.col("ts")))
     want = flagged.withColumn("session_start", F.max("_s").over(w.rowsBetween(Window.unboundedPreceding, 0))).drop("_s")
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_lateness_forecast_follows_a_linear_trend(spark):
+    from headway.operators.lateness import lateness_forecast
+    from tests.rows import landed, trip, update
+
+    # Invented trip: its terminal prediction slips 10 seconds per minute of snapshot time.
+    sched = dt.datetime(2026, 1, 5, 9, 0)
+    rows = []
+    for minute in range(6):
+        lg = dt.datetime(2026, 1, 5, 8, 30) + dt.timedelta(minutes=minute)
+        terminal = sched + dt.timedelta(seconds=60 + 10 * minute)
+        rows.append(trip(trip_id="050000_1..N", last_generated=lg, updates=[update("A1N", lg), update("Z9N", terminal)]))
+    trips = landed(spark, rows).withColumnRenamed("last_generated", "updated_at")
+    schedule_trips = spark.createDataFrame(
+        [("W-Wkd-1_050000_1..N", "1", "Weekday", "Z", 0, "1.N")],
+        "trip_id string, route_id string, service_id string, trip_headsign string, direction_id int, shape_id string",
+    )
+    stop_times = spark.createDataFrame(
+        [("W-Wkd-1_050000_1..N", "08:10:00", "08:10:00", "A1N", 1), ("W-Wkd-1_050000_1..N", "09:00:00", "09:00:00", "Z9N", 2)],
+        "trip_id string, arrival_time string, departure_time string, stop_id string, stop_sequence int",
+    )
+    out = lateness_forecast(trips, schedule_trips, stop_times).collect()
+    assert len(out) == 1
+    row = out[0]
+    assert row["current_lateness_seconds"] == 110
+    assert row["n_observations"] == 6
+    assert abs(row["trend_seconds_per_minute"] - 10.0) < 1e-6
+    # The line at the predicted terminal arrival (09:01:50), 26 min 50 s after the newest snapshot.
+    expected = 110 + 10 * (26 + 50 / 60)
+    assert abs(row["forecast_lateness_seconds"] - expected) <= 1
