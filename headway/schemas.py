@@ -54,6 +54,21 @@ LANDING_SCHEMA = T.StructType(
     ]
 )
 
+# One feed snapshot as a single record: the feed, its generation time and
+# every trip entity it lists (the nested landing layout).
+SNAPSHOT_SCHEMA = T.StructType(
+    [
+        T.StructField("feed_id", T.StringType()),
+        T.StructField("last_generated", T.TimestampNTZType()),
+        T.StructField(
+            "trips",
+            T.ArrayType(
+                T.StructType([*TRIP_FIELDS.fields, T.StructField("stop_time_updates", T.ArrayType(STOP_TIME_UPDATE))])
+            ),
+        ),
+    ]
+)
+
 # Columns that identify the content of a trip entity within a snapshot.
 CONTENT_COLUMNS: list[str] = ["last_generated", *TRIP_COLUMNS, "stop_time_updates"]
 
@@ -140,6 +155,13 @@ STATIC_MEMBERS: dict[str, tuple[str, T.StructType]] = {
     "raw_stop_times": ("stop_times.txt", STOP_TIMES_SCHEMA),
 }
 
+# Every schedule member this library reads, for loading a whole archive.
+SCHEDULE_MEMBERS: dict[str, tuple[str, T.StructType]] = {
+    **STATIC_MEMBERS,
+    "raw_schedule_trips": ("trips.txt", TRIPS_SCHEMA),
+    "raw_shapes": ("shapes.txt", SHAPES_SCHEMA),
+}
+
 TABLE_SCHEMAS: dict[str, T.StructType] = {
     "feed_trips": LANDING_SCHEMA,
     "stops": STOPS_SCHEMA,

@@ -111,3 +111,36 @@ def test_repeated_landings_count_once(spark):
     other_feed = dict(base, feed_id="X")
     out = realtime.distinct_trip_rows(landed(spark, [base, base, again, other_feed]))
     assert out.count() == 1
+
+
+def test_nested_snapshots_flatten_to_entities(spark, scratch):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from headway.schemas import LANDING_SCHEMA, TRIP_COLUMNS
+    from headway.sources import scan_nested_snapshots
+
+    rows = landed(spark, [trip(trip_id="a", updates=[update("x", at(1))]), trip(trip_id="b", updates=None)])
+    nested = rows.groupBy("feed_id", "last_generated").agg(
+        F.sort_array(F.collect_list(F.struct(*TRIP_COLUMNS, "stop_time_updates"))).alias("trips")
+    )
+    empty = spark.createDataFrame([("A", at(2))], "feed_id string, last_generated timestamp_ntz").withColumn(
+        "trips", F.array().cast(nested.schema["trips"].dataType)
+    )
+    path = os.path.join(scratch, "snapshots")
+    nested.unionByName(empty).write.json(path)
+    out = scan_nested_snapshots(spark, path, feeds=None)
+    assert out.schema == LANDING_SCHEMA
+    got = sorted((r["trip_id"], r["stop_time_updates"] is None) for r in out.collect())
+    assert got == [("a", False), ("b", True)]
+
+
+def test_scan_over_disjoint_feed_lists_adds_up(spark):
+    from headway.sources import scan_snapshots
+    from tests.conftest import tables_dir
+
+    path = tables_dir("odd") + "/feed_trips.parquet"
+    both = scan_snapshots(spark, path, ["1", "A"]).count()
+    assert both == scan_snapshots(spark, path, ["1"]).count() + scan_snapshots(spark, path, ["A"]).count()
+    assert scan_snapshots(spark, path, []).count() == 0
