@@ -76,37 +76,55 @@ def current_positions_stream(
     feeds: Iterable[str] | None = DEFAULT_FEEDS,
     max_files_per_trigger: int | None = None,
     processing_time: str | None = None,
+    late_allowance: str = LATE_ALLOWANCE,
 ) -> StreamingQuery:
     """Maintain the newest known row of every trip as polls stream in.
 
-    Per trip the state is the maximum of (snapshot time, status, location,
-    ...), so a late poll with an older snapshot never replaces a newer one and
-    ties resolve by the greatest status, then location. The key has no event
-    time, so this state grows with the number of distinct trip ids.
+    State is the maximum of (snapshot time, status, location, ...) per trip
+    and day of the snapshot, so a late poll with an older snapshot never
+    replaces a newer one and ties resolve by the greatest status, then
+    location. Keying by day lets the watermark drop a day's state once no
+    poll for it can still land, so state stays bounded by about a day of
+    trips; ``current_positions`` takes the maximum over days.
     """
-    stream = landing_stream(spark, landing, feeds, max_files_per_trigger)
-    newest = stream.groupBy("trip_id").agg(
-        F.max(
-            F.struct(
-                F.col("last_generated").alias("updated_at"),
-                "location_status",
-                "location",
-                "route_id",
-                "direction",
-                "underway",
-            )
-        ).alias("_v")
+    stream = landing_stream(spark, landing, feeds, max_files_per_trigger).withColumn(
+        "_event", event_time("last_generated")
     )
-    out = newest.select(
-        "trip_id",
-        *[F.col("_v")[c].alias(c) for c in ["updated_at", "route_id", "direction", "location", "location_status", "underway"]],
+    newest = (
+        stream.withWatermark("_event", late_allowance)
+        .groupBy("trip_id", F.window("_event", "1 day"))
+        .agg(
+            F.max(
+                F.struct(
+                    F.col("last_generated").alias("updated_at"),
+                    "location_status",
+                    "location",
+                    "route_id",
+                    "direction",
+                    "underway",
+                )
+            ).alias("_v")
+        )
     )
+    out = newest.select("trip_id", "_v")
     return _start(out, sink, checkpoint, processing_time)
 
 
+_POSITION_VALUES = ["updated_at", "location_status", "location", "route_id", "direction", "underway"]
+
+POSITION_VERSIONS_SCHEMA = T.StructType(
+    [
+        T.StructField("trip_id", T.StringType()),
+        T.StructField("_v", T.StructType([POSITIONS_SCHEMA[c] for c in _POSITION_VALUES])),
+    ]
+)
+
+
 def current_positions(spark: SparkSession, sink: str) -> DataFrame:
-    """The current result of ``current_positions_stream``."""
-    return latest_versions(spark, sink, ["trip_id"], POSITIONS_SCHEMA)
+    """The current result of ``current_positions_stream``: per trip, its newest row over all days."""
+    versions = spark.read.schema(with_batch_id(POSITION_VERSIONS_SCHEMA)).parquet(sink)
+    newest = versions.groupBy("trip_id").agg(F.max("_v").alias("_v"))
+    return newest.select("trip_id", *[F.col("_v")[c].alias(c) for c in POSITIONS_SCHEMA.fieldNames() if c != "trip_id"])
 
 
 def window_features_stream(
