@@ -113,15 +113,11 @@ def duplicate_entities(landed: DataFrame) -> DataFrame:
 
     An exact duplicate landing shares ``received_at`` and doubles every count,
     so each trip's count is divided by the number of landings, the least count
-    over the poll's trips. Rows are hash-partitioned once by poll; both the
-    per-trip count and the per-poll minimum then run without another shuffle.
+    over the poll's trips. Counting combines copies map-side first, so a poll
+    landed many times is reduced before it moves; the per-poll minimum then
+    runs over one row per (poll, trip).
     """
-    counted = (
-        landed.select(*POLL, "trip_id")
-        .repartition(*POLL)
-        .groupBy(*POLL, "trip_id")
-        .agg(F.count(F.lit(1)).alias("_n"))
-    )
+    counted = landed.groupBy(*POLL, "trip_id").agg(F.count(F.lit(1)).alias("_n"))
     per_poll = Window.partitionBy(*POLL)
     return (
         counted.withColumn("_landings", F.min("_n").over(per_poll))

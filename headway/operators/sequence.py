@@ -43,14 +43,15 @@ def with_previous(
     tails = tails.withColumn("_prev_last", F.lag("_last").over(slices)).select(
         *[F.col(k).alias(f"_k_{k}") for k in by], F.col("_bucket").alias("_k_bucket"), "_prev_last"
     )
-    heads = b.where(F.col("_rn") == 1).drop(*[prefix + c for c in carry])
+    carried = [prefix + c for c in carry]
+    heads = b.where(F.col("_rn") == 1).drop(*carried)
     cond = F.lit(True)
     for k in by:
         cond = cond & heads[k].eqNullSafe(tails[f"_k_{k}"])
     cond = cond & heads["_bucket"].eqNullSafe(tails["_k_bucket"])
     heads = heads.join(tails, cond, "left")
     heads = heads.select(
-        *[c for c in b.columns if not c.startswith(prefix) or c[len(prefix):] not in carry],
+        *[c for c in b.columns if c not in carried],
         *[F.col("_prev_last")[f"_c_{c}"].alias(prefix + c) for c in carry],
     ).select(*b.columns)
     rest = b.where(F.col("_rn") > 1)

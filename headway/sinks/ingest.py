@@ -44,9 +44,9 @@ def window_rows(
 ) -> DataFrame:
     """Distinct snapshot contents of the feeds in ``[start, end)``, keyed by window.
 
-    Bounds must be window-aligned. Rows are hash-partitioned once by (window,
-    trip); the de-duplication on the snapshot content reuses that partitioning,
-    so the whole ingest needs a single shuffle.
+    Bounds must be window-aligned. The de-duplication combines copies
+    map-side before its shuffle, so even a snapshot landed thousands of times
+    sends at most one copy per map task.
     """
     origin_dt = to_datetime(origin)
     lo = _aligned(start, width_seconds, origin_dt)
@@ -62,7 +62,7 @@ def window_rows(
         *CONTENT_COLUMNS,
         partition_key(floor_time("last_generated", width_seconds, origin_dt)).alias("partition_key"),
     )
-    return keyed.repartition("partition_key", "trip_id").dropDuplicates(["partition_key", *CONTENT_COLUMNS])
+    return keyed.dropDuplicates(["partition_key", *CONTENT_COLUMNS])
 
 
 def ingest_windows(
