@@ -9,7 +9,7 @@ from headway.schemas import RAW_TRIPS_COLUMNS
 from tests.rows import at, landed, trip, update
 
 
-def test_trip_summary_reference_example(spark):
+def test_trip_summary_counts_every_listed_stop(spark):
     rows = landed(spark, [trip(updates=[update("14 St", at(2)), update("Times Sq", at(5))])])
     out = realtime.trip_summary(rows).collect()
     assert len(out) == 1
