@@ -87,3 +87,12 @@ def test_filters_and_columns_reach_the_scan(spark):
 def test_newest_route_side_reads_few_columns(spark):
     plan = _plan(realtime.current_train_locations(spark, tables_dir("sf0.001")))
     assert "ReadSchema: struct<feed_id:string,last_generated:timestamp_ntz,route_id:string>" in plan
+
+
+def test_catalog_lists_every_job_with_a_description():
+    from headway.__main__ import main
+    from headway.plans.catalog import JOBS, describe
+
+    assert len(JOBS) >= 50
+    assert all(describe(name) for name in JOBS)
+    assert main(["--list"]) == 0
