@@ -80,14 +80,17 @@ def current_train_locations(
 def service_snapshot_features(trips: DataFrame) -> DataFrame:
     """Per snapshot time and service: trips listed, underway, alerted and stops left.
 
-    One partial-then-final aggregation; the group (snapshot, route) is bounded
-    by the size of one snapshot, so it never skews.
+    ``trips`` are de-duplicated trip rows, either with their stop lists or as
+    stored ``raw_trips`` (``num_stops_left``). One partial-then-final
+    aggregation; the group (snapshot, route) is bounded by the size of one
+    snapshot, so it never skews.
     """
+    left = F.col("num_stops_left") if "num_stops_left" in trips.columns else stops_left()
     return trips.groupBy(F.col("updated_at"), F.col("route_id").alias("service")).agg(
         F.count(F.lit(1)).alias("n_trips"),
         F.count_if(F.col("underway").eqNullSafe(True)).alias("n_underway"),
         F.count_if(F.col("has_delay_alert").eqNullSafe(True)).alias("n_delay_alerts"),
-        F.coalesce(F.sum(stops_left()), F.lit(0)).cast("long").alias("total_stops_left"),
+        F.coalesce(F.sum(left), F.lit(0)).cast("long").alias("total_stops_left"),
     )
 
 

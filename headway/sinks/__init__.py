@@ -1,6 +1,6 @@
 """Writers: whole-table replacement, window-partitioned ingest and SQL staging views."""
 
-from headway.sinks.ingest import ingest_windows
+from headway.sinks.ingest import ingest_windows, stored_trips, stored_updates
 from headway.sinks.tables import read_partitioned, replace_partitions, replace_table
 from headway.sinks.views import register_raw_tables, register_staging_views, staging_view_counts
 
@@ -12,4 +12,6 @@ __all__ = [
     "replace_partitions",
     "replace_table",
     "staging_view_counts",
+    "stored_trips",
+    "stored_updates",
 ]

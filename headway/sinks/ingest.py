@@ -95,6 +95,31 @@ def ingest_windows(
     return read_partitioned(landed.sparkSession, os.path.join(root, RAW_TRIPS), RAW_TRIPS_SCHEMA)
 
 
-def stored_updates(spark, root: str) -> DataFrame:
-    """``raw_stop_time_updates`` as stored under ``root``."""
-    return read_partitioned(spark, os.path.join(root, RAW_STOP_TIME_UPDATES), RAW_STOP_TIME_UPDATES_SCHEMA)
+def _window_range(df: DataFrame, start, end) -> DataFrame:
+    # Keys are yyyy-MM-dd-HH:mm, so text order is time order and a range on
+    # the key prunes whole window folders before any file is opened.
+    origin = to_datetime(WINDOW_ORIGIN)
+    if start is not None:
+        lo = _aligned(start, WINDOW_SECONDS, origin)
+        df = df.where(F.col("partition_key") >= lo.strftime("%Y-%m-%d-%H:%M"))
+    if end is not None:
+        hi = _aligned(end, WINDOW_SECONDS, origin)
+        df = df.where(F.col("partition_key") < hi.strftime("%Y-%m-%d-%H:%M"))
+    return df
+
+
+def stored_trips(spark, root: str, start=None, end=None) -> DataFrame:
+    """``raw_trips`` as stored under ``root``, limited to windows in ``[start, end)``.
+
+    Rows are already de-duplicated by the ingest, so every trip-row operator
+    (features, current locations, lifecycle, visits) can run on them directly;
+    the window range prunes folders.
+    """
+    return _window_range(read_partitioned(spark, os.path.join(root, RAW_TRIPS), RAW_TRIPS_SCHEMA), start, end)
+
+
+def stored_updates(spark, root: str, start=None, end=None) -> DataFrame:
+    """``raw_stop_time_updates`` as stored under ``root``, limited to windows in ``[start, end)``."""
+    return _window_range(
+        read_partitioned(spark, os.path.join(root, RAW_STOP_TIME_UPDATES), RAW_STOP_TIME_UPDATES_SCHEMA), start, end
+    )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from headway.operators import realtime, windows
 from headway.schemas import RAW_TRIPS_SCHEMA
 from headway.sinks import ingest_windows, read_partitioned, replace_partitions, replace_table
-from tests.rows import landed, trip
+from tests.rows import landed, trip, update
 
 
 def _times(spark, values):
@@ -87,3 +87,23 @@ def test_ingest_is_idempotent_and_rejects_unaligned_bounds(spark, scratch):
     assert len(first) == 3
     with pytest.raises(ValueError):
         ingest_windows(df, scratch, start="2026-01-05 08:01")
+
+
+def test_stored_tables_read_a_window_range_by_folder(spark, scratch):
+    import contextlib
+    import io
+
+    from headway.operators.current import service_snapshot_features
+    from headway.sinks import stored_trips, stored_updates
+
+    base = dt.datetime(2026, 1, 5, 8, 0)
+    rows = [trip(trip_id=f"t{m}", last_generated=base + dt.timedelta(minutes=m), updates=[update("x")]) for m in (0, 6, 12)]
+    ingest_windows(landed(spark, rows), scratch)
+    some = stored_trips(spark, scratch, "2026-01-05 08:05", "2026-01-05 08:15")
+    assert sorted(r["trip_id"] for r in some.collect()) == ["t12", "t6"]
+    assert stored_updates(spark, scratch, "2026-01-05 08:10").count() == 1
+    plan = io.StringIO()
+    with contextlib.redirect_stdout(plan):
+        some.explain()
+    assert "PartitionFilters: [isnotnull(partition_key" in plan.getvalue()
+    assert service_snapshot_features(some).count() == 2
