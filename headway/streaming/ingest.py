@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,12 @@ from headway.streaming.common import landing_stream
 
 
 def rebuild_touched_windows(
-    spark: SparkSession, landing: str, root: str, batch: DataFrame, feeds: Iterable[str] | None = DEFAULT_FEEDS
+    spark: SparkSession,
+    landing: str,
+    root: str,
+    batch: DataFrame,
+    feeds: Iterable[str] | None = DEFAULT_FEEDS,
+    date_column: str | None = None,
 ) -> None:
     """Rebuild every window a micro-batch touched from all polls landed so far.
 
@@ -26,12 +32,20 @@ def rebuild_touched_windows(
     range filter on ``last_generated`` skips unrelated files and row groups)
     and replaced with dynamic partition overwrite. The rebuild is idempotent,
     which makes retried batches and restarts safe without any keyed state.
+
+    When the landing folder is laid out by the date of the snapshot
+    (``<date_column>=yyyy-MM-dd`` folders), naming ``date_column`` limits the
+    re-read to the date folders the touched windows span, so its cost does
+    not grow with the landing history.
     """
     touched = batch.select(floor_time("last_generated").alias("_ws")).where(F.col("_ws").isNotNull()).distinct()
     bounds = touched.agg(F.min("_ws").alias("lo"), F.max("_ws").alias("hi")).first()
     if bounds is None or bounds["lo"] is None:
         return
     landed = spark.read.schema(LANDING_SCHEMA).parquet(landing)
+    if date_column:
+        last_day = (bounds["hi"] + dt.timedelta(seconds=WINDOW_SECONDS - 1)).date()
+        landed = landed.where(F.col(date_column).cast("date").between(bounds["lo"].date(), last_day))
     in_range = landed.where(
         (F.col("last_generated") >= ntz(bounds["lo"]))
         & (F.col("last_generated") < add_seconds(ntz(bounds["hi"]), WINDOW_SECONDS))
@@ -50,6 +64,7 @@ def ingest_stream(
     feeds: Iterable[str] | None = DEFAULT_FEEDS,
     max_files_per_trigger: int | None = None,
     processing_time: str | None = None,
+    date_column: str | None = None,
 ) -> StreamingQuery:
     """Start the streaming ingest of ``landing`` into the tables under ``root``.
 
@@ -57,11 +72,13 @@ def ingest_stream(
     continuously; without it, it processes everything landed so far and stops
     (``availableNow``). The final tables equal the batch ingest of the same
     polls for any split into micro-batches, arrival order or restart.
+    ``date_column`` names the landing folder's date partition column, if any
+    (see ``rebuild_touched_windows``).
     """
     stream = landing_stream(spark, landing, feeds, max_files_per_trigger)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        rebuild_touched_windows(spark, landing, root, batch, feeds)
+        rebuild_touched_windows(spark, landing, root, batch, feeds, date_column)
 
     writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     if processing_time:

@@ -94,3 +94,19 @@ def test_stateful_streams_settle_to_batch_results(spark, scratch):
     deduped = jobs.deduplicated_landings(spark, run(jobs.dedup_landings_stream, "dedup"))
     assert deduped.count() == realtime.distinct_trip_rows(batch_rows, feeds=None, keep_feed=True).count()
     assert deduped.where("received_at > last_generated + interval 1 minute").count() == 0
+
+
+def test_ingest_stream_over_date_folders(spark, scratch):
+    rows = _polls()
+    landing = os.path.join(scratch, "landing")
+    ordered = sorted(rows, key=lambda r: r["received_at"])
+    for n, i in enumerate(range(0, len(ordered), len(ordered) // 3 + 1)):
+        chunk = landed(spark, ordered[i : i + len(ordered) // 3 + 1]).withColumn("landing_date", F.to_date("last_generated"))
+        chunk.coalesce(1).write.mode("append").partitionBy("landing_date").parquet(landing)
+    root = os.path.join(scratch, "stream")
+    ingest_stream(
+        spark, landing, root, os.path.join(scratch, "ckpt"), max_files_per_trigger=1, date_column="landing_date"
+    ).awaitTermination()
+    streamed = read_partitioned(spark, os.path.join(root, "raw_trips"), RAW_TRIPS_SCHEMA)
+    batch = ingest_windows(landed(spark, rows), os.path.join(scratch, "batch"))
+    assert _sorted(streamed) == _sorted(batch)
