@@ -144,3 +144,16 @@ def test_scan_over_disjoint_feed_lists_adds_up(spark):
     both = scan_snapshots(spark, path, ["1", "A"]).count()
     assert both == scan_snapshots(spark, path, ["1"]).count() + scan_snapshots(spark, path, ["A"]).count()
     assert scan_snapshots(spark, path, []).count() == 0
+
+
+def test_scan_snapshots_reads_json_landings_exactly(spark, scratch):
+    import os
+
+    from headway.sources import scan_snapshots
+
+    rows = landed(spark, [trip(trip_id="a", updates=[update("00101N", at(1), at(2)), update("x", None, None)]), trip(trip_id="b", feed_id="X")])
+    path = os.path.join(scratch, "landed-json")
+    rows.write.json(path)
+    back = scan_snapshots(spark, path, ["1"], file_format="json")
+    assert back.schema == rows.schema
+    assert [tuple(r) for r in back.collect()] == [tuple(r) for r in rows.where("feed_id = '1'").collect()]
