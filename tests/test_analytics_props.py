@@ -81,15 +81,21 @@ def test_delay_alert_model_held_out_auc(spark):
     assert auc >= 0.80, auc
 
 
-def test_features_never_read_the_scored_alert(spark):
-    tables = tables_dir("sf0.001")
+def test_features_never_read_alerts_of_the_same_snapshot(spark):
+    tables = tables_dir("odd")
     rows = trip_rows(spark, tables, keep_feed=True)
-    flipped = rows.withColumn("has_delay_alert", ~F.col("has_delay_alert"))
-    cols = [c for c in model.NUMERIC if c not in ("f_prev_alert", "f_prior_alert_share")]
+    times = sorted(r[0] for r in rows.select("updated_at").distinct().collect())
+    chosen = times[len(times) // 2]
+    at_chosen = F.col("updated_at") == F.lit(chosen)
+    flipped = rows.withColumn(
+        "has_delay_alert", F.when(at_chosen, ~F.col("has_delay_alert")).otherwise(F.col("has_delay_alert"))
+    )
     sched = read_table(spark, tables, "trips"), read_table(spark, tables, "stop_times")
-    a = model.alert_features(rows, *sched).select("feed_id", "updated_at", "trip_id", *cols)
-    b = model.alert_features(flipped, *sched).select("feed_id", "updated_at", "trip_id", *cols)
-    assert a.exceptAll(b).count() == 0
+    cols = ["feed_id", "updated_at", "trip_id", *model.NUMERIC]
+    a = model.alert_features(rows, *sched).where(at_chosen).select(*cols)
+    b = model.alert_features(flipped, *sched).where(at_chosen).select(*cols)
+    assert a.count() > 0
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
 def test_bucketed_previous_equals_plain_lag(spark):
