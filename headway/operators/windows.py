@@ -49,9 +49,11 @@ def window_calendar(
     """Every window from ``start`` up to ``end`` with the number of rows in each (0 if empty).
 
     ``end`` defaults to the end of the window holding the newest row. The row
-    counts are one small aggregate (one row per window); the calendar itself is
-    generated from a one-row aggregate of the rows, so nothing is collected to
-    the driver, and the two meet in a join on the window start.
+    counts are one small aggregate (one row per window). The calendar is
+    generated on the executors from a one-row aggregate of the rows, in two
+    levels: first one row per block of windows (a day's worth), spread over
+    tasks, then the windows of each block. No single task or array ever holds
+    the whole calendar, however long the range.
     """
     origin = ntz(to_datetime(start))
     counts = (
@@ -66,9 +68,19 @@ def window_calendar(
         bound = rows.sparkSession.range(1).select(ntz(to_datetime(end)).alias("_end"))
     span = seconds_between(origin, F.col("_end"))
     n = F.when(span > 0, F.ceil(span / width_seconds)).otherwise(F.lit(0)).cast("long")
-    calendar = bound.select(
-        F.explode(F.when(n > 0, F.sequence(F.lit(0).cast("long"), n - 1)).otherwise(F.array().cast("array<bigint>"))).alias("_k")
-    ).select(add_seconds(origin, F.col("_k") * width_seconds).alias("window_start"))
+    per_block = max(1, 86400 // width_seconds)
+    n_blocks = F.ceil(n / per_block).cast("long")
+    blocks = bound.select(
+        n.alias("_n"),
+        F.explode(
+            F.when(n > 0, F.sequence(F.lit(0).cast("long"), n_blocks - 1)).otherwise(F.array().cast("array<bigint>"))
+        ).alias("_block"),
+    ).repartition("_block")
+    first = F.col("_block") * per_block
+    last = F.least(first + per_block, F.col("_n")) - 1
+    calendar = blocks.select(F.explode(F.sequence(first, last)).alias("_k")).select(
+        add_seconds(origin, F.col("_k") * width_seconds).alias("window_start")
+    )
     return calendar.join(counts, "window_start", "left").select(
         partition_key(F.col("window_start")).alias("partition_key"),
         "window_start",

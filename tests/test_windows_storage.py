@@ -107,3 +107,16 @@ def test_stored_tables_read_a_window_range_by_folder(spark, scratch):
         some.explain()
     assert "PartitionFilters: [isnotnull(partition_key" in plan.getvalue()
     assert service_snapshot_features(some).count() == 2
+
+
+def test_calendar_with_explicit_end_and_long_range(spark):
+    df = _times(spark, [dt.datetime(2026, 1, 1, 0, 1)])
+    short = windows.window_calendar(df, end="2026-01-01 00:12")
+    assert [r["partition_key"] for r in short.orderBy("window_start").collect()] == [
+        "2026-01-01-00:00",
+        "2026-01-01-00:05",
+        "2026-01-01-00:10",
+    ]
+    long = windows.window_calendar(df, end="2026-03-01 00:00")
+    assert long.count() == 59 * 288
+    assert long.where("n_rows > 0").count() == 1
