@@ -120,3 +120,35 @@ def test_calendar_with_explicit_end_and_long_range(spark):
     long = windows.window_calendar(df, end="2026-03-01 00:00")
     assert long.count() == 59 * 288
     assert long.where("n_rows > 0").count() == 1
+
+
+def test_staging_views_reflect_later_writes(spark, scratch):
+    import contextlib
+    import io
+
+    from headway.sinks import register_raw_tables, register_staging_views, replace_table
+
+    base = dt.datetime(2026, 1, 5, 8, 0)
+    first = [trip(trip_id="t0", last_generated=base, updates=[update("s1"), update("s2")])]
+    ingest_windows(landed(spark, first), scratch)
+    stops = spark.createDataFrame(
+        [("s1", "One", 40.0, -74.0, 1, None)],
+        "stop_id string, stop_name string, stop_lat double, stop_lon double, location_type int, parent_station string",
+    )
+    replace_table(stops, os.path.join(scratch, "raw_stops"))
+    replace_table(
+        spark.createDataFrame([("X_1_A..N", "08:00:00", "08:00:00", "s1", 1)], "trip_id string, arrival_time string, departure_time string, stop_id string, stop_sequence int"),
+        os.path.join(scratch, "raw_stop_times"),
+    )
+    register_raw_tables(spark, scratch)
+    register_staging_views(spark)
+    assert spark.sql("SELECT count(*) FROM stg_trips").first()[0] == 1
+    named = {r["stop_id"]: r["stop_name"] for r in spark.sql("SELECT * FROM stg_stop_time_updates").collect()}
+    assert named == {"s1": "One", "s2": None}
+    later = [trip(trip_id="t1", last_generated=base + dt.timedelta(minutes=7))]
+    ingest_windows(landed(spark, later), scratch)
+    assert spark.sql("SELECT count(*) FROM stg_trips").first()[0] == 2
+    plan = io.StringIO()
+    with contextlib.redirect_stdout(plan):
+        spark.sql("SELECT * FROM stg_trips").explain()
+    assert "PushedFilters: [EqualNullSafe(underway,true)]" in plan.getvalue()
