@@ -1,4 +1,8 @@
-"""Writers: whole-table replacement, window-partitioned ingest and SQL staging views."""
+"""Writers: whole-table replacement, window-partitioned ingest and SQL staging views.
+
+The one-run build from a schedule archive and landed polls is
+``headway.sinks.warehouse.archive_to_views``.
+"""
 
 from headway.sinks.ingest import ingest_windows, stored_trips, stored_updates
 from headway.sinks.tables import read_partitioned, replace_partitions, replace_table

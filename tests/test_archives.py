@@ -69,3 +69,14 @@ def test_load_static_tables_types_and_replaces(spark, scratch):
     assert [tuple(r) for r in stops] == [("00100", "Two  Spaces ", 40.5, -73.25, 1, None)]
     tables = load_static_tables(spark, path, root)
     assert tables["raw_stop_times"].count() == 2
+
+
+def test_archive_to_views_builds_and_exposes_everything(spark, scratch):
+    from headway.sinks.warehouse import archive_to_views
+    from tests.rows import at, landed, trip, update
+
+    stop_times = "trip_id,arrival_time,departure_time,stop_id,stop_sequence\nW_1_A..N,08:00:00,08:00:00,00100,1\n"
+    path = _zip(scratch, "s.zip", {"stops.txt": STOPS_CSV, "stop_times.txt": stop_times})
+    polls = landed(spark, [trip(updates=[update("00100", at(1)), update("zz", at(3))]), trip(trip_id="idle", underway=False)])
+    counts = {r["view_name"]: r["n_rows"] for r in archive_to_views(spark, path, polls, os.path.join(scratch, "wh")).collect()}
+    assert counts == {"stg_stops": 1, "stg_trips": 1, "stg_route_stops": 1, "stg_stop_time_updates": 2}
