@@ -149,17 +149,27 @@ SHAPES_SCHEMA = T.StructType(
     ]
 )
 
+TRANSFERS_SCHEMA = T.StructType(
+    [
+        T.StructField("from_stop_id", T.StringType()),
+        T.StructField("to_stop_id", T.StringType()),
+        T.StructField("transfer_type", T.IntegerType()),
+        T.StructField("min_transfer_time", T.IntegerType()),
+    ]
+)
+
 # Schedule archive member for each static table, with its stored schema.
 STATIC_MEMBERS: dict[str, tuple[str, T.StructType]] = {
     "raw_stops": ("stops.txt", STOPS_SCHEMA),
     "raw_stop_times": ("stop_times.txt", STOP_TIMES_SCHEMA),
 }
 
-# Every schedule member this library reads, for loading a whole archive.
+# The schedule members the exploration work reads, for loading a whole archive.
 SCHEDULE_MEMBERS: dict[str, tuple[str, T.StructType]] = {
     **STATIC_MEMBERS,
     "raw_schedule_trips": ("trips.txt", TRIPS_SCHEMA),
     "raw_shapes": ("shapes.txt", SHAPES_SCHEMA),
+    "raw_transfers": ("transfers.txt", TRANSFERS_SCHEMA),
 }
 
 TABLE_SCHEMAS: dict[str, T.StructType] = {

@@ -80,3 +80,28 @@ def test_archive_to_views_builds_and_exposes_everything(spark, scratch):
     polls = landed(spark, [trip(updates=[update("00100", at(1)), update("zz", at(3))]), trip(trip_id="idle", underway=False)])
     counts = {r["view_name"]: r["n_rows"] for r in archive_to_views(spark, path, polls, os.path.join(scratch, "wh")).collect()}
     assert counts == {"stg_stops": 1, "stg_trips": 1, "stg_route_stops": 1, "stg_stop_time_updates": 2}
+
+
+def test_whole_schedule_archive_loads_every_member(spark, scratch):
+    from headway.schemas import SCHEDULE_MEMBERS
+
+    members = {
+        "stops.txt": STOPS_CSV,
+        "stop_times.txt": STOP_TIMES_CSV,
+        "trips.txt": "route_id,trip_id,service_id,trip_headsign,direction_id,shape_id\nA,W_1_A..N,Weekday,Far Rock,0,A.N\n",
+        "shapes.txt": "shape_id,shape_pt_sequence,shape_pt_lat,shape_pt_lon\nA.N,0,40.5,-73.25\n",
+        "transfers.txt": "from_stop_id,to_stop_id,transfer_type,min_transfer_time\n00100,00100,2,180\n00100,00200,2,\n",
+    }
+    path = _zip(scratch, "gtfs.zip", members)
+    loaded = load_static_tables(spark, path, os.path.join(scratch, "wh"), SCHEDULE_MEMBERS)
+    assert {name: df.count() for name, df in loaded.items()} == {
+        "raw_stops": 1,
+        "raw_stop_times": 2,
+        "raw_schedule_trips": 1,
+        "raw_shapes": 1,
+        "raw_transfers": 2,
+    }
+    assert [tuple(r) for r in loaded["raw_transfers"].orderBy("to_stop_id").collect()] == [
+        ("00100", "00100", 2, 180),
+        ("00100", "00200", 2, None),
+    ]
