@@ -7,7 +7,7 @@ WITH f AS (
   WHERE rn = 1
 )
 SELECT tr.route_id, tr.direction_id, CAST(f.secs // 3600 AS INTEGER) AS hour, count(*) AS n_starts,
-       3600.0 / count(*) AS mean_headway_seconds
+       CAST(3600 AS DOUBLE) / count(*) AS mean_headway_seconds
 FROM trips tr JOIN f ON f.trip_id = tr.trip_id
 WHERE f.secs IS NOT NULL
 GROUP BY tr.route_id, tr.direction_id, CAST(f.secs // 3600 AS INTEGER)
