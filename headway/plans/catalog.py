@@ -55,6 +55,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "approx_lateness_quantiles": lateness.approx_lateness_quantiles,
     "prediction_drift": lateness.prediction_drift,
     "schedule_adherence": lateness.schedule_adherence,
+    "prediction_accuracy": lateness.prediction_accuracy,
     "lateness_forecast": lateness.lateness_forecast,
     "delay_alert_model": lateness.delay_alert_model,
     "assign_windows": windows.assign_windows,
