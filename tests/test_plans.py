@@ -96,3 +96,13 @@ def test_catalog_lists_every_job_with_a_description():
     assert len(JOBS) >= 50
     assert all(describe(name) for name in JOBS)
     assert main(["--list"]) == 0
+
+
+@pytest.mark.parametrize(
+    "job",
+    [realtime.current_train_locations, realtime.stop_updates_with_stops, schedule.shape_points_with_stations],
+    ids=lambda j: j.__name__,
+)
+def test_small_dimension_tables_are_broadcast_by_size(spark, job):
+    plan = _plan(job(spark, tables_dir("sf0.001")))
+    assert "BroadcastHashJoin" in plan and "BroadcastExchange" in plan
