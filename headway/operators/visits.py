@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from headway.functions.time import floor_time, seconds_between
+from headway.functions.time import SERVICE_DATE, floor_time, ntz, seconds_between, to_datetime
 from headway.operators.sequence import with_previous
 
 DAY_SECONDS = 86400
 
 
-def observed_stop_visits(trips: DataFrame) -> DataFrame:
+def observed_stop_visits(trips: DataFrame, with_direction: bool = False) -> DataFrame:
     """When each train was seen stopped at each platform.
 
     From trip rows with status ``STOPPED_AT`` at a known location: one row per
@@ -19,17 +21,31 @@ def observed_stop_visits(trips: DataFrame) -> DataFrame:
     first and last sighting and the number of distinct snapshots. Both
     aggregation levels combine map-side before their shuffle, so a (trip,
     stop) pair seen in many snapshots is reduced before it moves.
+    ``with_direction`` adds the direction on the earliest sighting (ties:
+    smallest).
     """
     stopped = trips.where(
         (F.col("location_status") == "STOPPED_AT") & F.col("location").isNotNull()
-    ).select("trip_id", F.col("location").alias("stop_id"), "updated_at", "route_id")
-    per_time = stopped.groupBy("trip_id", "stop_id", "updated_at").agg(F.min("route_id").alias("_route"))
-    return per_time.groupBy("trip_id", "stop_id").agg(
-        F.min(F.struct("updated_at", "_route"))["_route"].alias("route_id"),
+    ).select("trip_id", F.col("location").alias("stop_id"), "updated_at", "route_id", "direction")
+    per_time = stopped.groupBy("trip_id", "stop_id", "updated_at").agg(
+        F.min("route_id").alias("_route"), F.min("direction").alias("_direction")
+    )
+    visits = per_time.groupBy("trip_id", "stop_id").agg(
+        F.min(F.struct("updated_at", "_route", "_direction")).alias("_first"),
         F.min("updated_at").alias("first_seen"),
         F.max("updated_at").alias("last_seen"),
         F.count(F.lit(1)).alias("n_snapshots"),
     )
+    extra = [F.col("_first._direction").alias("direction")] if with_direction else []
+    return visits.select(
+        "trip_id",
+        "stop_id",
+        F.col("_first._route").alias("route_id"),
+        "first_seen",
+        "last_seen",
+        "n_snapshots",
+        *extra,
+    )
 
 
 def observed_headways(visits: DataFrame, slice_seconds: int = DAY_SECONDS) -> DataFrame:
@@ -133,3 +149,61 @@ def route_bunching(visits: DataFrame, threshold_seconds: int = 120, slice_second
     return paired.where(F.col("prev_first_seen").isNotNull() & (gap < threshold_seconds)).select(
         "stop_id", "route_id", "trip_id", "prev_trip_id", "first_seen", gap.alias("headway_seconds")
     )
+
+
+def bunching_vs_schedule(
+    visits: DataFrame,
+    scheduled_hourly: DataFrame,
+    fraction: float = 0.5,
+    service_date: dt.date | str = SERVICE_DATE,
+    direction_names: dict[int, str] | None = None,
+    slice_seconds: int = DAY_SECONDS,
+) -> DataFrame:
+    """Consecutive trains of a route and direction at a platform closer than a share of the scheduled headway.
+
+    ``visits`` are stop visits with direction; ``scheduled_hourly`` is
+    ``schedule.scheduled_trips_per_hour``. A visit's clock hour counts from the
+    service date's midnight (24 and above after midnight); its threshold is
+    ``fraction`` of the route's mean scheduled headway in that direction and
+    hour (``direction_names`` maps ``direction_id`` to the realtime direction,
+    default 0 = N, 1 = S). Visits in hours without scheduled starts are not
+    judged. Ordering runs per (platform, route, direction, day) with an exact
+    hand-off. Output ``stop_id, route_id, direction, trip_id, prev_trip_id,
+    first_seen, headway_seconds, scheduled_headway_seconds``.
+    """
+    names = direction_names or {0: "N", 1: "S"}
+    mapping = F.create_map(*[x for k, v in names.items() for x in (F.lit(k), F.lit(v))])
+    headways = scheduled_hourly.select(
+        F.col("route_id").alias("_route"),
+        mapping[F.col("direction_id")].alias("_direction"),
+        F.col("hour").alias("_hour"),
+        F.col("mean_headway_seconds").alias("scheduled_headway_seconds"),
+    )
+    bucket = floor_time("first_seen", slice_seconds, "1970-01-01 00:00:00")
+    paired = with_previous(
+        visits.select("stop_id", "route_id", "direction", "trip_id", "first_seen"),
+        by=["stop_id", "route_id", "direction"],
+        order=["first_seen", "trip_id"],
+        carry=["trip_id", "first_seen"],
+        bucket=bucket,
+    ).where(F.col("prev_first_seen").isNotNull())
+    midnight = ntz(to_datetime(service_date))
+    hour = F.floor(seconds_between(midnight, F.col("first_seen")) / 3600).cast("int")
+    gap = seconds_between(F.col("prev_first_seen"), F.col("first_seen"))
+    judged = paired.withColumn("_visit_hour", hour).withColumn("headway_seconds", gap)
+    joined = judged.join(
+        headways,
+        (judged["route_id"] == headways["_route"])
+        & (judged["direction"] == headways["_direction"])
+        & (judged["_visit_hour"] == headways["_hour"]),
+    )
+    return joined.where(F.col("headway_seconds") < F.col("scheduled_headway_seconds") * fraction).select(
+        "stop_id",
+        "route_id",
+        "direction",
+        "trip_id",
+        "prev_trip_id",
+        "first_seen",
+        "headway_seconds",
+        "scheduled_headway_seconds",
+    )

@@ -50,6 +50,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "segment_travel_times": feeds.segment_travel_times,
     "dwell_times": feeds.dwell_times,
     "route_bunching": feeds.route_bunching,
+    "bunching_vs_schedule": feeds.bunching_vs_schedule,
     "trip_schedule_lateness": lateness.trip_schedule_lateness,
     "route_window_lateness": lateness.route_window_lateness,
     "approx_lateness_quantiles": lateness.approx_lateness_quantiles,

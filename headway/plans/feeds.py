@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from headway.operators import feeds, trips as trip_ops, visits
+from headway.operators import feeds, schedule, trips as trip_ops, visits
 from headway.plans.common import feed_rows, feed_trip_rows, landed, trip_rows
 from headway.sources.tables import read_table
 
@@ -98,3 +98,10 @@ def dwell_times(spark: SparkSession, tables: str) -> DataFrame:
 def route_bunching(spark: SparkSession, tables: str) -> DataFrame:
     """Consecutive trains of one route at a platform less than two minutes apart."""
     return visits.route_bunching(visits.observed_stop_visits(feed_trip_rows(spark, tables)))
+
+
+def bunching_vs_schedule(spark: SparkSession, tables: str) -> DataFrame:
+    """Consecutive trains of a route and direction closer than half the scheduled headway."""
+    seen = visits.observed_stop_visits(feed_trip_rows(spark, tables), with_direction=True)
+    hourly = schedule.scheduled_trips_per_hour(read_table(spark, tables, "trips"), read_table(spark, tables, "stop_times"))
+    return visits.bunching_vs_schedule(seen, hourly)
