@@ -5,8 +5,9 @@ import os
 
 from pyspark.sql import functions as F
 
-from headway.operators import current, feeds, realtime
-from headway.schemas import RAW_TRIPS_SCHEMA
+from headway.functions.time import window_key
+from headway.operators import feeds, realtime
+from headway.schemas import CONTENT_COLUMNS, RAW_TRIPS_SCHEMA
 from headway.sinks import ingest_windows, read_partitioned
 from headway.streaming import ingest_stream, jobs
 from tests.rows import landed, trip, update
@@ -88,12 +89,17 @@ def test_stateful_streams_settle_to_batch_results(spark, scratch):
 
     features = jobs.window_features(spark, run(jobs.window_features_stream, "feat"))
     distinct = realtime.distinct_trip_rows(batch_rows)
-    expected = current.service_snapshot_features(distinct)
-    assert sum(r["n_rows"] for r in features.collect()) == distinct.count() == sum(r["n_trips"] for r in expected.collect())
+    expected = distinct.groupBy(window_key("updated_at").alias("partition_key"), "route_id").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_if(F.col("underway").eqNullSafe(True)).alias("n_underway"),
+        F.count_if(F.col("has_delay_alert").eqNullSafe(True)).alias("n_delay_alerts"),
+    )
+    assert _sorted(features) == _sorted(expected)
 
     deduped = jobs.deduplicated_landings(spark, run(jobs.dedup_landings_stream, "dedup"))
-    assert deduped.count() == realtime.distinct_trip_rows(batch_rows, feeds=None, keep_feed=True).count()
-    assert deduped.where("received_at > last_generated + interval 1 minute").count() == 0
+    firsts = batch_rows.groupBy("feed_id", *CONTENT_COLUMNS).agg(F.min("received_at").alias("received_at"))
+    cols = ["feed_id", "last_generated", "received_at", "trip_id", "route_id"]
+    assert _sorted(deduped.select(*cols)) == _sorted(firsts.select(*cols))
 
 
 def test_ingest_stream_over_date_folders(spark, scratch):
