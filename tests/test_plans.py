@@ -106,3 +106,13 @@ def test_catalog_lists_every_job_with_a_description():
 def test_small_dimension_tables_are_broadcast_by_size(spark, job):
     plan = _plan(job(spark, tables_dir("sf0.001")))
     assert "BroadcastHashJoin" in plan and "BroadcastExchange" in plan
+
+
+def test_command_line_runs_a_job_to_parquet(spark, scratch):
+    import os
+
+    from headway.__main__ import main
+
+    out = os.path.join(scratch, "stations")
+    assert main(["stations", tables_dir("sf0.001"), out]) == 0
+    assert spark.read.parquet(out).count() == realtime.stations(spark, tables_dir("sf0.001")).count()
