@@ -2,10 +2,9 @@
 
 Archives are read with Spark's ``binaryFile`` source, one row per archive,
 and unzipped on executors inside ``mapInArrow``; the driver never sees archive
-bytes. Parallelism is across archives (a member's deflate stream is read
-sequentially); parsed rows leave the task in Arrow batches of bounded size and
-can be repartitioned afterwards. Only the named member is decompressed, and
-only the requested columns are kept.
+bytes. A member's deflate stream is read sequentially, but its text is cut
+into chunks at record boundaries that are parsed by many tasks. Only the
+named member is decompressed, and only the requested columns are kept.
 
 CSV fields are parsed as text, bound to columns by header name (not
 position), and cast afterwards, so ids keep leading zeros and GTFS clock
@@ -25,6 +24,7 @@ from headway.schemas import STATIC_MEMBERS
 from headway.sinks.tables import replace_table
 
 BATCH_ROWS = 50_000
+CHUNK_BYTES = 16 * 1024 * 1024
 
 
 def _archives(spark: SparkSession, path: str) -> DataFrame:
@@ -69,6 +69,7 @@ def archive_csv_scan(
     member: str,
     schema: T.StructType,
     with_archive: bool = False,
+    chunk_bytes: int = CHUNK_BYTES,
 ) -> DataFrame:
     """Read CSV member ``member`` of the archive(s) at ``path`` into ``schema``.
 
@@ -78,6 +79,12 @@ def archive_csv_scan(
     null. Values are cast strictly: text that does not fit a numeric column
     fails the job. A member missing from an archive fails the job with the
     archive and member named. ``with_archive`` adds ``archive_path``.
+
+    Two stages keep a large member from being parsed by one task: the first
+    decompresses the member (a deflate stream is sequential) and cuts its text
+    into chunks of about ``chunk_bytes`` at line ends outside quoted fields
+    (found by quote parity); the chunks are repartitioned and parsed in
+    parallel by the second.
     """
     wanted = [f.name for f in schema.fields]
     text_schema = T.StructType(
@@ -85,19 +92,25 @@ def archive_csv_scan(
     )
     rows_per_batch = BATCH_ROWS
 
-    def parse(batches):
-        import csv
+    def cut(batches):
         import io
         import zipfile
 
         import pyarrow as pa
 
-        arrow_schema = pa.schema([(f, pa.string()) for f in ["archive_path", *wanted]])
+        out_schema = pa.schema(
+            [("archive_path", pa.string()), ("chunk", pa.int64()), ("header", pa.string()), ("body", pa.binary())]
+        )
 
-        def emit(p, columns):
-            data = {"archive_path": [p] * len(columns[0])}
-            data.update(zip(wanted, columns))
-            return pa.RecordBatch.from_pydict(data, schema=arrow_schema)
+        def boundary(buf):
+            # Last line end with an even number of quotes before it: a record boundary.
+            end = buf.rfind(b"\n")
+            quotes = buf.count(b'"', 0, end) if end >= 0 else 0
+            while end >= 0 and quotes % 2:
+                prev = buf.rfind(b"\n", 0, end)
+                quotes -= buf.count(b'"', prev + 1 if prev >= 0 else 0, end)
+                end = prev
+            return end
 
         for batch in batches:
             for p, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
@@ -105,25 +118,66 @@ def archive_csv_scan(
                 if member not in archive.namelist():
                     raise KeyError(f"archive {p} has no member {member}")
                 with archive.open(member) as raw:
-                    reader = csv.reader(io.TextIOWrapper(raw, encoding="utf-8-sig", newline=""))
-                    header = next(reader, None) or []
-                    index = {name.strip(): i for i, name in enumerate(header)}
-                    positions = [index.get(n) for n in wanted]
-                    columns = [[] for _ in wanted]
-                    for record in reader:
-                        if not record:
+                    header = raw.readline().decode("utf-8-sig").rstrip("\r\n")
+                    carry = b""
+                    n = 0
+                    while True:
+                        block = raw.read(chunk_bytes)
+                        buf = carry + block
+                        if not block:
+                            if buf.strip():
+                                yield pa.RecordBatch.from_pydict(
+                                    {"archive_path": [p], "chunk": [n], "header": [header], "body": [buf]}, schema=out_schema
+                                )
+                            break
+                        end = boundary(buf)
+                        if end < 0:
+                            carry = buf
                             continue
-                        width = len(record)
-                        for col, pos in zip(columns, positions):
-                            value = record[pos] if pos is not None and pos < width else None
-                            col.append(value if value != "" else None)
-                        if len(columns[0]) >= rows_per_batch:
-                            yield emit(p, columns)
-                            columns = [[] for _ in wanted]
-                    if columns and columns[0]:
+                        yield pa.RecordBatch.from_pydict(
+                            {"archive_path": [p], "chunk": [n], "header": [header], "body": [buf[: end + 1]]},
+                            schema=out_schema,
+                        )
+                        n += 1
+                        carry = buf[end + 1 :]
+
+    def parse(batches):
+        import csv
+        import io
+
+        import pyarrow as pa
+
+        arrow_schema = pa.schema([(f, pa.string()) for f in ["archive_path", *wanted]])
+
+        def emit(p, columns):
+            data = {"archive_path": [p] * len(columns[0])}
+            data.update(zip(wanted, columns))
+            return pa.RecordBatch.from_pydict(data, schema=arrow_schema)
+
+        for batch in batches:
+            cols = zip(batch.column("archive_path").to_pylist(), batch.column("header").to_pylist(), batch.column("body").to_pylist())
+            for p, header, body in cols:
+                names = next(csv.reader([header]), [])
+                index = {name.strip(): i for i, name in enumerate(names)}
+                positions = [index.get(n) for n in wanted]
+                columns = [[] for _ in wanted]
+                for record in csv.reader(io.StringIO(body.decode("utf-8"), newline="")):
+                    if not record:
+                        continue
+                    width = len(record)
+                    for col, pos in zip(columns, positions):
+                        value = record[pos] if pos is not None and pos < width else None
+                        col.append(value if value != "" else None)
+                    if len(columns[0]) >= rows_per_batch:
                         yield emit(p, columns)
+                        columns = [[] for _ in wanted]
+                if columns[0]:
+                    yield emit(p, columns)
 
-    text = _archives(spark, path).mapInArrow(parse, text_schema)
+    chunks = _archives(spark, path).mapInArrow(
+        cut, "archive_path string, chunk bigint, header string, body binary"
+    )
+    text = chunks.repartition("archive_path", "chunk").mapInArrow(parse, text_schema)
     typed = [
         (F.col(f.name) if isinstance(f.dataType, T.StringType) else strict_cast(F.col(f.name), f.name, f.dataType)).alias(f.name)
         for f in schema.fields

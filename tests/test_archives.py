@@ -105,3 +105,21 @@ def test_whole_schedule_archive_loads_every_member(spark, scratch):
         ("00100", "00100", 2, 180),
         ("00100", "00200", 2, None),
     ]
+
+
+@pytest.mark.parametrize("chunk_bytes", [7, 64, 1 << 20])
+def test_chunked_parse_keeps_quoted_line_breaks(spark, scratch, chunk_bytes):
+    # Made-up stops: quoted names with a comma, a doubled quote and a line break inside quotes.
+    text = (
+        "stop_id,stop_name,stop_lat,stop_lon,location_type,parent_station\r\n"
+        '001,"Alpha, North",40.5,-73.25,1,\r\n'
+        '002,"Say ""hi""",40.5,-73.25,0,001\r\n'
+        '003,"Two\nLines",40.5,-73.25,0,001\r\n'
+        + "".join(f"{i:03d},Plain {i},40.0,-74.0,1,\r\n" for i in range(4, 60))
+    )
+    path = _zip(scratch, "s.zip", {"stops.txt": text})
+    out = archive_csv_scan(spark, path, "stops.txt", STOPS_SCHEMA, chunk_bytes=chunk_bytes).collect()
+    names = {r["stop_id"]: r["stop_name"] for r in out}
+    assert len(out) == 59
+    assert names["001"] == "Alpha, North" and names["002"] == 'Say "hi"' and names["003"] == "Two\nLines"
+    assert names["059"] == "Plain 59"
