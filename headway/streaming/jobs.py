@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from headway.functions.time import WINDOW_SECONDS, add_seconds, floor_time, ntz, partition_key
 from headway.schemas import CONTENT_COLUMNS, DEFAULT_FEEDS, LANDING_SCHEMA, TRIP_COLUMNS
 from headway.streaming.common import event_time, landing_stream
-from headway.streaming.versions import latest_versions, version_writer, with_batch_id
+from headway.streaming.versions import latest_versions, read_versions, version_writer
 
 # How long after its window a poll may still land and be counted.
 LATE_ALLOWANCE = "70 minutes"
@@ -122,7 +122,7 @@ POSITION_VERSIONS_SCHEMA = T.StructType(
 
 def current_positions(spark: SparkSession, sink: str) -> DataFrame:
     """The current result of ``current_positions_stream``: per trip, its newest row over all days."""
-    versions = spark.read.schema(with_batch_id(POSITION_VERSIONS_SCHEMA)).parquet(sink)
+    versions = read_versions(spark, sink, POSITION_VERSIONS_SCHEMA)
     newest = versions.groupBy("trip_id").agg(F.max("_v").alias("_v"))
     return newest.select("trip_id", *[F.col("_v")[c].alias(c) for c in POSITIONS_SCHEMA.fieldNames() if c != "trip_id"])
 
@@ -193,7 +193,7 @@ def dedup_landings_stream(
 def deduplicated_landings(spark: SparkSession, sink: str) -> DataFrame:
     """The current result of ``dedup_landings_stream``: each snapshot content once."""
     keys = ["feed_id", *CONTENT_COLUMNS]
-    versions = spark.read.schema(with_batch_id(LANDING_SCHEMA)).parquet(sink)
+    versions = read_versions(spark, sink, LANDING_SCHEMA)
     firsts = versions.groupBy(*keys).agg(F.min("received_at").alias("received_at"))
     return firsts.select("feed_id", "last_generated", "received_at", *TRIP_COLUMNS, "stop_time_updates")
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,9 +31,20 @@ def with_batch_id(schema: T.StructType) -> T.StructType:
     return T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
 
 
+def read_versions(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Every stored version row with its ``batch_id``; empty if no batch has written yet."""
+    full = with_batch_id(schema)
+    try:
+        return spark.read.schema(full).parquet(path)
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
+        return spark.createDataFrame([], full)
+
+
 def latest_versions(spark: SparkSession, path: str, keys: Sequence[str], schema) -> DataFrame:
     """Per key, the columns of its row in the highest batch (the current result)."""
-    versions = spark.read.schema(with_batch_id(schema)).parquet(path)
+    versions = read_versions(spark, path, schema)
     values = [c for c in schema.fieldNames() if c not in keys and c != "batch_id"]
     newest = versions.groupBy(*keys).agg(F.max(F.struct("batch_id", *values)).alias("_v"))
     return newest.select(*keys, *[F.col("_v")[c].alias(c) for c in values])

@@ -116,3 +116,11 @@ def test_ingest_stream_over_date_folders(spark, scratch):
     streamed = read_partitioned(spark, os.path.join(root, "raw_trips"), RAW_TRIPS_SCHEMA)
     batch = ingest_windows(landed(spark, rows), os.path.join(scratch, "batch"))
     assert _sorted(streamed) == _sorted(batch)
+
+
+def test_readers_of_a_stream_that_never_wrote_are_empty(spark, scratch):
+    missing = os.path.join(scratch, "never-written")
+    assert jobs.quarantined_polls(spark, missing).count() == 0
+    assert jobs.current_positions(spark, missing).count() == 0
+    assert jobs.deduplicated_landings(spark, missing).count() == 0
+    assert jobs.window_features(spark, missing).columns == ["partition_key", "route_id", "n_rows", "n_underway", "n_delay_alerts"]
