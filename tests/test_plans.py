@@ -116,3 +116,26 @@ def test_command_line_runs_a_job_to_parquet(spark, scratch):
     out = os.path.join(scratch, "stations")
     assert main(["stations", tables_dir("sf0.001"), out]) == 0
     assert spark.read.parquet(out).count() == realtime.stations(spark, tables_dir("sf0.001")).count()
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        realtime.current_train_locations,
+        realtime.stop_arrival_board,
+        feeds.trip_lifecycle,
+        feeds.observed_stop_visits,
+        lateness.trip_schedule_lateness,
+        lateness.prediction_drift,
+    ],
+    ids=lambda j: j.__name__,
+)
+def test_reports_that_ignore_repeats_skip_whole_row_deduplication(spark, job):
+    plan = _plan(job(spark, tables_dir("sf0.001")))
+    exchanges = [line for line in plan.splitlines() if "hashpartitioning(" in line]
+    assert exchanges and not any("stop_time_updates" in line for line in exchanges), exchanges
+
+
+def test_counting_reports_deduplicate_whole_rows(spark):
+    plan = _plan(realtime.service_snapshot_features(spark, tables_dir("sf0.001")))
+    assert any("hashpartitioning(" in line and "stop_time_updates" in line for line in plan.splitlines())
