@@ -139,3 +139,14 @@ def test_reports_that_ignore_repeats_skip_whole_row_deduplication(spark, job):
 def test_counting_reports_deduplicate_whole_rows(spark):
     plan = _plan(realtime.service_snapshot_features(spark, tables_dir("sf0.001")))
     assert any("hashpartitioning(" in line and "stop_time_updates" in line for line in plan.splitlines())
+
+
+def test_ingest_combines_copies_before_its_shuffle(spark):
+    from headway.sinks.ingest import window_rows
+    from headway.sources.tables import read_table
+
+    plan = _plan(window_rows(read_table(spark, tables_dir("sf0.001"), "feed_trips")))
+    tree = plan.split("\n\n")[0]
+    # Final aggregate, then the exchange, then the partial aggregate below it.
+    assert tree.count("HashAggregate") == 2 and tree.count("Exchange") == 1
+    assert tree.index("HashAggregate") < tree.index("Exchange") < tree.rindex("HashAggregate")
