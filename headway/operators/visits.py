@@ -157,16 +157,46 @@ def bunching_vs_schedule(
     fraction: float = 0.5,
     service_date: dt.date | str = SERVICE_DATE,
     direction_names: dict[int, str] | None = None,
+) -> DataFrame:
+    """Consecutive trains of a route and direction at a platform closer than ``fraction`` of the scheduled headway."""
+    return _headways_vs_schedule(
+        visits, scheduled_hourly, lambda gap, sched: gap < sched * fraction, service_date, direction_names
+    )
+
+
+def service_gaps(
+    visits: DataFrame,
+    scheduled_hourly: DataFrame,
+    factor: float = 2.0,
+    service_date: dt.date | str = SERVICE_DATE,
+    direction_names: dict[int, str] | None = None,
+) -> DataFrame:
+    """Consecutive trains of a route and direction at a platform more than ``factor`` scheduled headways apart.
+
+    The hour is that of the later train, so a gap is judged against the
+    service scheduled when the waiting ended.
+    """
+    return _headways_vs_schedule(
+        visits, scheduled_hourly, lambda gap, sched: gap > sched * factor, service_date, direction_names
+    )
+
+
+def _headways_vs_schedule(
+    visits: DataFrame,
+    scheduled_hourly: DataFrame,
+    keep,
+    service_date: dt.date | str = SERVICE_DATE,
+    direction_names: dict[int, str] | None = None,
     slice_seconds: int = DAY_SECONDS,
 ) -> DataFrame:
-    """Consecutive trains of a route and direction at a platform closer than a share of the scheduled headway.
+    """Consecutive visits of a route and direction at a platform, kept by ``keep(headway, scheduled)``.
 
     ``visits`` are stop visits with direction; ``scheduled_hourly`` is
     ``schedule.scheduled_trips_per_hour``. A visit's clock hour counts from the
-    service date's midnight (24 and above after midnight); its threshold is
-    ``fraction`` of the route's mean scheduled headway in that direction and
-    hour (``direction_names`` maps ``direction_id`` to the realtime direction,
-    default 0 = N, 1 = S). Visits in hours without scheduled starts are not
+    service date's midnight (24 and above after midnight) and selects the
+    route's mean scheduled headway in that direction and hour
+    (``direction_names`` maps ``direction_id`` to the realtime direction,
+    default 0 = N, 1 = S); visits in hours without scheduled starts are not
     judged. Ordering runs per (platform, route, direction, day) with an exact
     hand-off. Output ``stop_id, route_id, direction, trip_id, prev_trip_id,
     first_seen, headway_seconds, scheduled_headway_seconds``.
@@ -197,7 +227,7 @@ def bunching_vs_schedule(
         & (judged["direction"] == headways["_direction"])
         & (judged["_visit_hour"] == headways["_hour"]),
     )
-    return joined.where(F.col("headway_seconds") < F.col("scheduled_headway_seconds") * fraction).select(
+    return joined.where(keep(F.col("headway_seconds"), F.col("scheduled_headway_seconds"))).select(
         "stop_id",
         "route_id",
         "direction",

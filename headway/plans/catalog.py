@@ -51,6 +51,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "dwell_times": feeds.dwell_times,
     "route_bunching": feeds.route_bunching,
     "bunching_vs_schedule": feeds.bunching_vs_schedule,
+    "service_gaps": feeds.service_gaps,
     "trip_schedule_lateness": lateness.trip_schedule_lateness,
     "route_window_lateness": lateness.route_window_lateness,
     "approx_lateness_quantiles": lateness.approx_lateness_quantiles,

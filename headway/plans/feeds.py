@@ -105,3 +105,10 @@ def bunching_vs_schedule(spark: SparkSession, tables: str) -> DataFrame:
     seen = visits.observed_stop_visits(feed_trip_rows(spark, tables), with_direction=True)
     hourly = schedule.scheduled_trips_per_hour(read_table(spark, tables, "trips"), read_table(spark, tables, "stop_times"))
     return visits.bunching_vs_schedule(seen, hourly)
+
+
+def service_gaps(spark: SparkSession, tables: str) -> DataFrame:
+    """Consecutive trains of a route and direction more than twice the scheduled headway apart."""
+    seen = visits.observed_stop_visits(feed_trip_rows(spark, tables), with_direction=True)
+    hourly = schedule.scheduled_trips_per_hour(read_table(spark, tables, "trips"), read_table(spark, tables, "stop_times"))
+    return visits.service_gaps(seen, hourly)
