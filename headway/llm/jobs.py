@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from headway.llm import language, mixing, neardup, packing, personal
+from headway.llm import chat, html, language, mixing, neardup, neighbours, packing, perplexity, personal, quality
 from headway.llm.common import use_checkpoints
 from headway.sources.tables import read_table
 
@@ -63,6 +63,59 @@ def mixed_documents(spark: SparkSession, tables: str) -> DataFrame:
     return found.withColumn("kept", mixing.drawn(F.col("probability"), "doc_id", "text_hash")).drop("text_hash")
 
 
+def supervised_quality(spark: SparkSession, tables: str) -> DataFrame:
+    """Quality features of every document and the verdict of weak supervision.
+
+    Texts under 50 words, or with more than half of their words in repeated
+    three-word windows, fail outright.
+    """
+    found = quality.judge(read_table(spark, tables, "documents"))
+    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return found.select(
+        "doc_id", *counts, failed.alias("base_failed"), (~failed & (F.col("p_good") >= 0.5)).alias("kept"), "votes", "p_good"
+    )
+
+
+def page_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """Main text of every web page."""
+    found = html.extract(read_table(spark, tables, "pages").select("page_id", "url", "html"))
+    return found.select("page_id", "url", F.col("main_text").alias("text"), F.length("main_text").cast("long").alias("n_chars"))
+
+
+def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth embedding."""
+    vectors = read_table(spark, tables, "embeddings").select("vec_id", "embedding")
+    return neighbours.nearest(vectors, vectors.where(F.col("vec_id") % 50 == 0), count=5, factor=1.1)
+
+
+def formatted_conversations(turns: DataFrame) -> DataFrame:
+    """Conversations given as one row per turn (``conv_id, turn, role, text``), formatted and read back.
+
+    Turns of equal number are ordered by role and text. The digests are taken from
+    the formatted text, not from the input.
+    """
+    told = F.struct("turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("content"))
+    records = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(told)).alias("messages"))
+    done = chat.format_turns(chat.canonical_turns(records, chat.LAYOUTS))
+    back = done.withColumns({"back": chat.read_turns(F.col("formatted")), "loss": chat.loss_text(F.col("formatted"), F.col("loss_spans"))})
+    whole = F.array_join(F.transform("back", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    return back.select(
+        "conv_id",
+        F.size("back").cast("long").alias("n_turns"),
+        F.sha2(whole, 256).alias("turns_sha256"),
+        F.length("loss").cast("long").alias("loss_chars"),
+        F.sha2("loss", 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+    )
+
+
+def language_model_quality(spark: SparkSession, tables: str) -> DataFrame:
+    """Perplexity of every document under a model of the documents labelled good, with per-language thresholds."""
+    trusted = read_table(spark, tables, "labels").where("quality = 1").select("doc_id")
+    return perplexity.score(read_table(spark, tables, "documents"), trusted)
+
+
 # Stages of the corpus pipeline: each takes (spark, docs, tables) and all but the last return documents.
 
 
