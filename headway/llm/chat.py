@@ -196,7 +196,8 @@ def format_turns(records: DataFrame, turns: str = "_turns") -> DataFrame:
 
 def read_turns(formatted: Column) -> Column:
     """Turns (role and text) that a formatted text holds."""
-    pieces = F.slice(F.split(formatted, r"<\|im_start\|>"), 2, 2**31 - 1)
+    split = F.split(formatted, r"<\|im_start\|>")
+    pieces = F.slice(split, F.lit(2), F.size(split) - 1)
 
     def turn(piece: Column) -> Column:
         role = F.substring_index(piece, "\n", 1)

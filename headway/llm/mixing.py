@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from headway.llm.common import checkpointed
 
-# Up to this many cells the table of probabilities goes to every executor.
-BROADCAST_CELLS = 50_000
+# Up to this many cells are fitted in one task, and their probabilities go to every executor.
+# More are shuffled and joined like any other table, with the same result.
+FEW_CELLS = 20_000
 # Topics by what a text contains; the first pattern found decides.
 TOPICS = {
     "legal": r"(?i)\b(?:licen[sc]ed?|copyright|warrant(?:y|ies)|liability)\b",
@@ -86,6 +87,8 @@ def calibrate(
     names = [f"m{i}" for i in range(len(margins))]
     cells = docs.select(*(_key(m).alias(n) for m, n in zip(margins, names)), F.coalesce(F.col(tokens), F.lit(0)).alias("tokens"))
     cells = checkpointed(cells.groupBy(*names).agg(F.sum("tokens").alias("tokens")))
+    if cells.count() <= FEW_CELLS:  # one partition: the many small sums and joins below need no shuffle
+        cells = cells.coalesce(1)
     total = cells.agg(F.sum("tokens")).first()[0] or 0
     for margin, name in zip(margins, names):
         cells = cells.join(_targets(cells.select(name, "tokens"), name, (shares or {}).get(margin, {}), power), name)
@@ -108,7 +111,7 @@ def with_probability(docs: DataFrame, margins: Sequence[str], cells: DataFrame)
     """``docs`` with the ``probability`` of their cell."""
     names = [f"m{i}" for i in range(len(margins))]
     table = cells.select(*(F.col(n).alias(f"_{n}") for n in names), "probability")
-    if cells.count() <= BROADCAST_CELLS:
+    if cells.count() <= FEW_CELLS:
         table = F.broadcast(table)
     keyed = docs.withColumns({f"_{n}": _key(m) for m, n in zip(margins, names)})
     return keyed.join(table, [f"_{n}" for n in names]).drop(*(f"_{n}" for n in names))

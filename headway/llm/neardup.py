@@ -90,7 +90,7 @@ def close_lanes(planes: np.ndarray, queries: np.ndarray, max_distance: int) -> n
     ``queries[p]`` is a fingerprint. Distances are kept as vertical counters.
     After every eighth plane, blocks whose lanes all exceed the distance are dropped.
     """
-    width = int(max_distance).bit_length()
+    width = max(1, int(max_distance).bit_length())
     found = np.zeros(len(queries), np.uint64)
     alive = np.arange(len(queries))
     counters = [np.zeros(len(queries), np.uint64) for _ in range(width)]

@@ -93,7 +93,7 @@ def fit_patterns(histogram: np.ndarray, steps: int = 300) -> list[tuple[tuple[in
 
     ``histogram[n]`` is the number of pieces of length *n*; its last entry is the
     capacity. Accelerated projected gradient steps solve the non-negative least
-    squares problem. Counts are rounded and never use more pieces than there are.
+    squares problem. Counts are rounded down and never use more pieces than there are.
     """
     capacity = len(histogram) - 1
     present = np.flatnonzero(histogram[:capacity])
@@ -120,7 +120,7 @@ def fit_patterns(histogram: np.ndarray, steps: int = 300) -> list[tuple[tuple[in
     left, fitted = histogram.copy(), []
     for i in np.argsort(-repeat, kind="stable"):
         lengths = [int(n) for n in parts[i] if n]
-        times = min(round(repeat[i]), *(int(left[n]) // lengths.count(n) for n in set(lengths)))
+        times = min(int(repeat[i]), *(int(left[n]) // lengths.count(n) for n in set(lengths)))
         if times > 0:
             fitted.append((tuple(lengths), times))
             for n in lengths:

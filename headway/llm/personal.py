@@ -88,7 +88,7 @@ RULES = (
     ),
     Rule(
         "phone",
-        r"(?<![0-9+().-])(?<![0-9+][ .-])(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4}(?![0-9.-])",
+        r"(?<![0-9+().-])(?<![0-9+][ .-])(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4}(?![0-9]|[.-][0-9])",
         score=0.4,
         context="phone|call|tel|mobile|fax",
     ),
