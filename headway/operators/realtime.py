@@ -180,12 +180,18 @@ def union_feeds(*frames: DataFrame) -> DataFrame:
 def strict_cast(column: Column, name: str, data_type: T.DataType) -> Column:
     """Cast that fails the job on a non-null value that does not fit ``data_type``.
 
+    A number with a fraction does not fit an integer column.
+
     Works the same whether or not ANSI mode is on: ``try_cast`` detects the bad
     value and ``raise_error`` stops the task with the column name in the message.
     """
     converted = column.try_cast(data_type)
+    misfit = converted.isNull()
+    if isinstance(data_type, T.IntegralType):
+        number = column.try_cast("double")
+        misfit = misfit | F.coalesce(number != F.floor(number), F.lit(False))
     return F.when(
-        column.isNotNull() & converted.isNull(),
+        column.isNotNull() & misfit,
         F.raise_error(F.concat(F.lit(f"value does not fit {name} {data_type.simpleString()}: "), column.cast("string"))),
     ).otherwise(converted)
 

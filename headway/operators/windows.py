@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from headway.functions.time import (
@@ -45,10 +45,12 @@ def window_calendar(
     width_seconds: int = WINDOW_SECONDS,
     start: dt.datetime | str = WINDOW_ORIGIN,
     end: dt.datetime | str | None = None,
+    newest: Column | None = None,
 ) -> DataFrame:
     """Every window from ``start`` up to ``end`` with the number of rows in each (0 if empty).
 
-    ``end`` defaults to the end of the window holding the newest row. The row
+    ``end`` defaults to the end of the window holding the newest row; ``newest``
+    may give that row's time as a scalar subquery, which spares reading ``rows`` for it. The row
     counts are one small aggregate (one row per window). The calendar is
     generated on the executors from a one-row aggregate of the rows, in two
     levels: first one row per block of windows (a day's worth), spread over
@@ -62,7 +64,10 @@ def window_calendar(
         .groupBy("window_start")
         .agg(F.count(F.lit(1)).alias("n_rows"))
     )
-    if end is None:
+    if end is None and newest is not None:
+        last = add_seconds(floor_time(newest, width_seconds, start), width_seconds)
+        bound = rows.sparkSession.range(1).select(last.alias("_end"))
+    elif end is None:
         bound = rows.agg(add_seconds(floor_time(F.max(column), width_seconds, start), width_seconds).alias("_end"))
     else:
         bound = rows.sparkSession.range(1).select(ntz(to_datetime(end)).alias("_end"))

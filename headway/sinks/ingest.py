@@ -90,11 +90,26 @@ def ingest_windows(
         )
         replace_partitions(trips, os.path.join(root, RAW_TRIPS))
         replace_partitions(updates, os.path.join(root, RAW_STOP_TIME_UPDATES))
+        _clear_windows_without_updates(rows, updates, os.path.join(root, RAW_STOP_TIME_UPDATES))
     finally:
         rows.unpersist()
     return read_partitioned(landed.sparkSession, os.path.join(root, RAW_TRIPS), RAW_TRIPS_SCHEMA)
 
 
+def _clear_windows_without_updates(rows: DataFrame, updates: DataFrame, path: str) -> None:
+    """Replace by an empty table what earlier runs stored for windows of this run that now list no stops.
+
+    Dynamic overwrite only replaces partitions that have new rows. Such windows
+    are rare, and only their keys reach the driver.
+    """
+    spark = rows.sparkSession
+    silent = rows.select("partition_key").distinct().join(updates.select("partition_key").distinct(), "partition_key", "left_anti")
+    stored = read_partitioned(spark, path, RAW_STOP_TIME_UPDATES_SCHEMA).select("partition_key").distinct()
+    for row in stored.join(silent, "partition_key", "left_semi").collect():
+        folder = "partition_key=" + row["partition_key"].replace(":", "%3A")  # as Spark names the folder
+        spark.createDataFrame([], RAW_STOP_TIME_UPDATES_SCHEMA).write.mode("overwrite").parquet(os.path.join(path, folder))
+
+
 def _window_range(df: DataFrame, start, end) -> DataFrame:
     # Keys are yyyy-MM-dd-HH:mm, so text order is time order and a range on
     # the key prunes whole window folders before any file is opened.

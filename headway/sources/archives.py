@@ -63,16 +63,42 @@ def archive_members(spark: SparkSession, path: str) -> DataFrame:
     return _archives(spark, path).mapInArrow(list_members, "archive_name string, member string")
 
 
+def member_columns(spark: SparkSession, path: str, member: str) -> list[str]:
+    """Column names in the header of a CSV member, over all archives at ``path``, in order of first sight."""
+
+    def headers(batches):
+        import csv
+        import io
+        import zipfile
+
+        import pyarrow as pa
+
+        for batch in batches:
+            for p, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
+                archive = zipfile.ZipFile(io.BytesIO(content))
+                if member not in archive.namelist():
+                    raise KeyError(f"archive {p} has no member {member}")
+                with archive.open(member) as raw:
+                    line = raw.readline().decode("utf-8-sig").rstrip("\r\n")
+                names = [name.strip() for name in next(csv.reader([line]), [])]
+                yield pa.RecordBatch.from_pydict({"archive": [p] * len(names), "place": list(range(len(names))), "name": names})
+
+    found = _archives(spark, path).mapInArrow(headers, "archive string, place bigint, name string")
+    first = found.groupBy("name").agg(F.min(F.struct("archive", "place")).alias("at"))
+    return [row["name"] for row in first.orderBy("at").collect()]
+
+
 def archive_csv_scan(
     spark: SparkSession,
     path: str,
     member: str,
-    schema: T.StructType,
+    schema: T.StructType | None = None,
     with_archive: bool = False,
     chunk_bytes: int = CHUNK_BYTES,
 ) -> DataFrame:
     """Read CSV member ``member`` of the archive(s) at ``path`` into ``schema``.
 
+    Without a schema, every column that a header names is read as text.
     Columns are bound by header name; a header may be in any order, start with
     a byte-order mark and use CRLF line ends; quoted fields may hold commas,
     quotes and line breaks. Columns of ``schema`` missing from the header are
@@ -86,6 +112,8 @@ def archive_csv_scan(
     (found by quote parity); the chunks are repartitioned and parsed in
     parallel by the second.
     """
+    if schema is None:
+        schema = T.StructType([T.StructField(name, T.StringType()) for name in member_columns(spark, path, member)])
     wanted = [f.name for f in schema.fields]
     text_schema = T.StructType(
         [T.StructField("archive_path", T.StringType())] + [T.StructField(n, T.StringType()) for n in wanted]

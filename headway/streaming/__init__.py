@@ -7,13 +7,11 @@ from headway.streaming.jobs import (
     late_landings_stream,
     window_features_stream,
 )
-from headway.streaming.versions import latest_versions
 
 __all__ = [
     "current_positions_stream",
     "dedup_landings_stream",
     "ingest_stream",
     "late_landings_stream",
-    "latest_versions",
     "window_features_stream",
 ]

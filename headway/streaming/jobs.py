@@ -1,28 +1,27 @@
-"""Stateful streaming jobs over landed polls, each writing a versioned sink.
-
-Every job aggregates in ``update`` output mode, so a micro-batch emits only
-the keys it changed; ``versions.version_writer`` stores them per batch and
-``versions.latest_versions`` reads the current result. State lives in the
-query's checkpoint and survives restarts. Where the state key holds an event
-time, a watermark lets Spark drop state for times that can no longer change.
+"""Streaming jobs over landed polls, each writing a versioned sink.
+
+Every micro-batch is reduced on its own and stored as one version; the readers
+settle the result over all versions with an operation that does not depend on
+the order of landing: a minimum, a maximum, a sum or a distinct count. So there
+is no state and no watermark, and no row is too late, however far the clocks of
+feeds differ or files land out of order. The checkpoint records which files each
+batch took, so a restarted query goes on with the first new file and a
+replayed batch replaces its own version.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from headway.functions.time import WINDOW_SECONDS, add_seconds, floor_time, ntz, partition_key
+from headway.functions.time import WINDOW_SECONDS, add_seconds, floor_time, partition_key
 from headway.schemas import CONTENT_COLUMNS, DEFAULT_FEEDS, LANDING_SCHEMA, TRIP_COLUMNS
-from headway.streaming.common import event_time, landing_stream
-from headway.streaming.versions import latest_versions, read_versions, version_writer
-
-# How long after its window a poll may still land and be counted.
-LATE_ALLOWANCE = "70 minutes"
+from headway.streaming.common import landing_stream
+from headway.streaming.versions import read_versions, version_writer
 
 POSITIONS_SCHEMA = T.StructType(
     [
@@ -36,13 +35,15 @@ POSITIONS_SCHEMA = T.StructType(
     ]
 )
 
-FEATURES_SCHEMA = T.StructType(
+# Distinct trip rows of a window: ``content`` and ``check`` are two hashes of the row.
+CONTENT_SCHEMA = T.StructType(
     [
         T.StructField("partition_key", T.StringType()),
         T.StructField("route_id", T.StringType()),
-        T.StructField("n_rows", T.LongType()),
-        T.StructField("n_underway", T.LongType()),
-        T.StructField("n_delay_alerts", T.LongType()),
+        T.StructField("content", T.LongType()),
+        T.StructField("check", T.LongType()),
+        T.StructField("underway", T.BooleanType()),
+        T.StructField("alert", T.BooleanType()),
     ]
 )
 
@@ -58,11 +59,13 @@ LATE_SCHEMA = T.StructType(
 )
 
 
-def _start(df: DataFrame, sink: str, checkpoint: str, processing_time: str | None) -> StreamingQuery:
-    writer = (
-        df.writeStream.outputMode("update")
-        .foreachBatch(version_writer(sink))
-        .option("checkpointLocation", checkpoint)
+def _start(
+    stream: DataFrame, reduce: Callable[[DataFrame], DataFrame], sink: str, checkpoint: str, processing_time: str | None
+) -> StreamingQuery:
+    """Write ``reduce`` of every micro-batch as one version of the sink."""
+    write = version_writer(sink)
+    writer = stream.writeStream.foreachBatch(lambda batch, batch_id: write(reduce(batch), batch_id)).option(
+        "checkpointLocation", checkpoint
     )
     writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
     return writer.start()
@@ -76,38 +79,23 @@ def current_positions_stream(
     feeds: Iterable[str] | None = DEFAULT_FEEDS,
     max_files_per_trigger: int | None = None,
     processing_time: str | None = None,
-    late_allowance: str = LATE_ALLOWANCE,
 ) -> StreamingQuery:
     """Maintain the newest known row of every trip as polls stream in.
 
-    State is the maximum of (snapshot time, status, location, ...) per trip
-    and day of the snapshot, so a late poll with an older snapshot never
-    replaces a newer one and ties resolve by the greatest status, then
-    location. Keying by day lets the watermark drop a day's state once no
-    poll for it can still land, so state stays bounded by about a day of
-    trips; ``current_positions`` takes the maximum over days.
+    A batch stores, per trip, its maximum of (snapshot time, status, location, ...),
+    and ``current_positions`` takes the maximum over batches: a late poll with an
+    older snapshot never replaces a newer one, and ties resolve by the greatest
+    status, then location.
     """
-    stream = landing_stream(spark, landing, feeds, max_files_per_trigger).withColumn(
-        "_event", event_time("last_generated")
-    )
-    newest = (
-        stream.withWatermark("_event", late_allowance)
-        .groupBy("trip_id", F.window("_event", "1 day"))
-        .agg(
-            F.max(
-                F.struct(
-                    F.col("last_generated").alias("updated_at"),
-                    "location_status",
-                    "location",
-                    "route_id",
-                    "direction",
-                    "underway",
-                )
-            ).alias("_v")
+
+    def newest(batch: DataFrame) -> DataFrame:
+        values = F.struct(
+            F.col("last_generated").alias("updated_at"), "location_status", "location", "route_id", "direction", "underway"
         )
-    )
-    out = newest.select("trip_id", "_v")
-    return _start(out, sink, checkpoint, processing_time)
+        return batch.groupBy("trip_id").agg(F.max(values).alias("_v"))
+
+    stream = landing_stream(spark, landing, feeds, max_files_per_trigger)
+    return _start(stream, newest, sink, checkpoint, processing_time)
 
 
 _POSITION_VALUES = ["updated_at", "location_status", "location", "route_id", "direction", "underway"]
@@ -121,7 +109,7 @@ POSITION_VERSIONS_SCHEMA = T.StructType(
 
 
 def current_positions(spark: SparkSession, sink: str) -> DataFrame:
-    """The current result of ``current_positions_stream``: per trip, its newest row over all days."""
+    """The current result of ``current_positions_stream``: per trip, its newest row over all batches."""
     versions = read_versions(spark, sink, POSITION_VERSIONS_SCHEMA)
     newest = versions.groupBy("trip_id").agg(F.max("_v").alias("_v"))
     return newest.select("trip_id", *[F.col("_v")[c].alias(c) for c in POSITIONS_SCHEMA.fieldNames() if c != "trip_id"])
@@ -135,32 +123,35 @@ def window_features_stream(
     feeds: Iterable[str] | None = DEFAULT_FEEDS,
     max_files_per_trigger: int | None = None,
     processing_time: str | None = None,
-    late_allowance: str = LATE_ALLOWANCE,
 ) -> StreamingQuery:
     """Per window and route: distinct trip rows, underway rows and alerted rows.
 
-    Repeated landings are dropped by streaming de-duplication on the snapshot
-    content; both the de-duplication and the window counts keep state only
-    until the watermark (newest snapshot time minus ``late_allowance``) passes
-    them, so polls landing up to that late still update their window.
+    A batch stores each distinct row once, as two hashes of its content with what
+    the counts need; ``window_features`` drops what other batches repeat and counts.
     """
-    stream = landing_stream(spark, landing, feeds, max_files_per_trigger).withColumn(
-        "_event", event_time("last_generated")
-    )
-    distinct = stream.withWatermark("_event", late_allowance).dropDuplicates([*CONTENT_COLUMNS, "_event"])
-    counts = distinct.groupBy(F.window("_event", f"{WINDOW_SECONDS} seconds"), "route_id").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_if(F.col("underway").eqNullSafe(True)).alias("n_underway"),
-        F.count_if(F.col("has_delay_alert").eqNullSafe(True)).alias("n_delay_alerts"),
-    )
-    start_ntz = add_seconds(ntz("1970-01-01 00:00:00"), F.unix_seconds(F.col("window.start")))
-    out = counts.select(partition_key(start_ntz).alias("partition_key"), "route_id", "n_rows", "n_underway", "n_delay_alerts")
-    return _start(out, sink, checkpoint, processing_time)
+
+    def rows(batch: DataFrame) -> DataFrame:
+        return batch.select(
+            partition_key(floor_time("last_generated")).alias("partition_key"),
+            "route_id",
+            F.xxhash64(*CONTENT_COLUMNS).alias("content"),
+            F.xxhash64(F.lit(1), *CONTENT_COLUMNS).alias("check"),
+            F.col("underway").eqNullSafe(True).alias("underway"),
+            F.col("has_delay_alert").eqNullSafe(True).alias("alert"),
+        ).distinct()
+
+    stream = landing_stream(spark, landing, feeds, max_files_per_trigger)
+    return _start(stream, rows, sink, checkpoint, processing_time)
 
 
 def window_features(spark: SparkSession, sink: str) -> DataFrame:
     """The current result of ``window_features_stream``."""
-    return latest_versions(spark, sink, ["partition_key", "route_id"], FEATURES_SCHEMA)
+    rows = read_versions(spark, sink, CONTENT_SCHEMA).drop("batch_id").distinct()
+    return rows.groupBy("partition_key", "route_id").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_if("underway").alias("n_underway"),
+        F.count_if("alert").alias("n_delay_alerts"),
+    )
 
 
 def dedup_landings_stream(
@@ -171,23 +162,18 @@ def dedup_landings_stream(
     feeds: Iterable[str] | None = None,
     max_files_per_trigger: int | None = None,
     processing_time: str | None = None,
-    late_allowance: str = LATE_ALLOWANCE,
 ) -> StreamingQuery:
     """Collapse repeated landings of the same snapshot content into one row.
 
     Keyed by feed and snapshot content; the row keeps the least ``received_at``
-    among its copies. State for a snapshot is dropped once the watermark on
-    the snapshot time passes it.
+    among its copies, first within each batch, then over all of them.
     """
-    stream = landing_stream(spark, landing, feeds, max_files_per_trigger).withColumn(
-        "_event", event_time("last_generated")
-    )
-    keys = ["feed_id", *CONTENT_COLUMNS, "_event"]
-    firsts = stream.withWatermark("_event", late_allowance).groupBy(*keys).agg(
-        F.min("received_at").alias("received_at")
-    )
-    out = firsts.select("feed_id", *CONTENT_COLUMNS, "received_at")
-    return _start(out, sink, checkpoint, processing_time)
+
+    def firsts(batch: DataFrame) -> DataFrame:
+        return batch.groupBy("feed_id", *CONTENT_COLUMNS).agg(F.min("received_at").alias("received_at"))
+
+    stream = landing_stream(spark, landing, feeds, max_files_per_trigger)
+    return _start(stream, firsts, sink, checkpoint, processing_time)
 
 
 def deduplicated_landings(spark: SparkSession, sink: str) -> DataFrame:
@@ -210,33 +196,28 @@ def late_landings_stream(
 ) -> StreamingQuery:
     """Flag polls landing at or after the end of their snapshot's window, as they land.
 
-    The test is per row and stateless; only flagged rows reach the per-poll
-    count, so the state holds late polls only, and a watermark on the landing
-    time lets Spark drop it once a poll has fully landed.
+    The test is per row; a batch stores the flagged rows it saw of each poll, and
+    ``quarantined_polls`` adds them up, as a poll's files may fall into several batches.
     """
+
+    def late(batch: DataFrame) -> DataFrame:
+        end = add_seconds(floor_time("last_generated"), WINDOW_SECONDS)
+        flagged = batch.withColumn("_end", end).where(F.col("received_at") >= add_seconds(F.col("_end"), grace_seconds))
+        counts = flagged.groupBy("feed_id", "last_generated", "received_at", "_end").agg(F.count(F.lit(1)).alias("n_rows"))
+        return counts.select(
+            "feed_id",
+            "last_generated",
+            "received_at",
+            partition_key(add_seconds(F.col("_end"), -WINDOW_SECONDS)).alias("partition_key"),
+            (F.col("received_at") - F.col("_end")).cast("long").alias("seconds_late"),
+            "n_rows",
+        )
+
     stream = landing_stream(spark, landing, feeds, max_files_per_trigger)
-    start = floor_time("last_generated")
-    end = add_seconds(start, WINDOW_SECONDS)
-    late = (
-        stream.withColumn("_end", end)
-        .where(F.col("received_at") >= add_seconds(F.col("_end"), grace_seconds))
-        .withColumn("_landed", event_time("received_at"))
-        .withWatermark("_landed", "10 minutes")
-    )
-    counts = late.groupBy("feed_id", "last_generated", "received_at", "_landed", "_end").agg(
-        F.count(F.lit(1)).alias("n_rows")
-    )
-    out = counts.select(
-        "feed_id",
-        "last_generated",
-        "received_at",
-        partition_key(add_seconds(F.col("_end"), -WINDOW_SECONDS)).alias("partition_key"),
-        (F.col("received_at") - F.col("_end")).cast("long").alias("seconds_late"),
-        "n_rows",
-    )
-    return _start(out, sink, checkpoint, processing_time)
+    return _start(stream, late, sink, checkpoint, processing_time)
 
 
 def quarantined_polls(spark: SparkSession, sink: str) -> DataFrame:
     """The quarantine table written by ``late_landings_stream``."""
-    return latest_versions(spark, sink, ["feed_id", "last_generated", "received_at"], LATE_SCHEMA)
+    keys = [c for c in LATE_SCHEMA.fieldNames() if c != "n_rows"]
+    return read_versions(spark, sink, LATE_SCHEMA).groupBy(*keys).agg(F.sum("n_rows").alias("n_rows"))

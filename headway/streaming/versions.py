@@ -1,19 +1,16 @@
-"""A versioned sink for streaming results emitted in update mode.
+"""A versioned sink for streaming results.
 
-Each micro-batch writes the rows it updated into its own ``batch_id=<n>``
-folder with overwrite, so a retried batch replaces its own output and never
-duplicates it. Readers take, per key, the row of the highest batch. Old
-versions can be compacted by rewriting the latest rows as one batch.
+Each micro-batch writes its rows into its own ``batch_id=<n>`` folder with
+overwrite, so a retried batch replaces its own output and never duplicates it.
+Readers combine the rows of all batches.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -41,10 +38,3 @@ def read_versions(spark: SparkSession, path: str, schema: T.StructType) -> DataF
             raise
         return spark.createDataFrame([], full)
 
-
-def latest_versions(spark: SparkSession, path: str, keys: Sequence[str], schema) -> DataFrame:
-    """Per key, the columns of its row in the highest batch (the current result)."""
-    versions = read_versions(spark, path, schema)
-    values = [c for c in schema.fieldNames() if c not in keys and c != "batch_id"]
-    newest = versions.groupBy(*keys).agg(F.max(F.struct("batch_id", *values)).alias("_v"))
-    return newest.select(*keys, *[F.col("_v")[c].alias(c) for c in values])
