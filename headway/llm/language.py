@@ -334,7 +334,8 @@ def _predictor(model):
                 scores[rows] = np.clip(means[np.arange(len(best)), best], 0, 1)
             yield pd.DataFrame({"lang_pred": languages, "score": scores, "n_words": counts})
 
-    return F.pandas_udf(predict, "lang_pred string, score double, n_words long")
+    # Marked so that the planner never evaluates it twice, as it may when a filter uses the result.
+    return F.pandas_udf(predict, "lang_pred string, score double, n_words long").asNondeterministic()
 
 
 def language_column(docs: DataFrame, field: Field | None, text_col: str = "text"):
