@@ -133,6 +133,19 @@ def clock_text(seconds: Column | str) -> Column:
     )
 
 
+def run_date(start_date: Column | str = "start_date", seen: Column | str = "updated_at") -> Column:
+    """Service day of a trip run: its start date or, where that is missing, the day it was seen.
+
+    Trip ids recur every service day, so a run is a trip id and this date.
+    """
+    return F.coalesce(_col(start_date), _col(seen).cast("date"))
+
+
+def at_seconds(day: Column | str, seconds: Column | str) -> Column:
+    """Timestamp ``seconds`` after midnight of the date ``day``."""
+    return add_seconds(_col(day).cast("timestamp_ntz"), _col(seconds))
+
+
 def at_clock(clock: Column | str, service_date: dt.date | str = SERVICE_DATE) -> Column:
     """Timestamp of a GTFS clock value on ``service_date`` (midnight plus the clock)."""
     return add_seconds(ntz(to_datetime(service_date)), clock_seconds(clock))

@@ -94,12 +94,18 @@ def scheduled_service_span(trips: DataFrame, stop_times: DataFrame) -> DataFrame
     )
 
 
-def scheduled_trips_per_hour(trips: DataFrame, stop_times: DataFrame) -> DataFrame:
-    """Trip starts per route, direction and clock hour, with the mean scheduled headway."""
+def scheduled_trips_per_hour(
+    trips: DataFrame, stop_times: DataFrame, by: Sequence[str] = ("route_id", "direction_id")
+) -> DataFrame:
+    """Trip starts per route, direction and clock hour, with the mean scheduled headway.
+
+    ``by`` lists the columns of ``trips`` to group by; with ``service_id`` among
+    them, trips that run on different days are not mixed.
+    """
     starts = trip_starts(stop_times).where(F.col("start_seconds").isNotNull())
-    joined = trips.select("trip_id", "route_id", "direction_id").join(starts, "trip_id")
+    joined = trips.select("trip_id", *by).join(starts, "trip_id")
     return (
-        joined.groupBy("route_id", "direction_id", F.floor(F.col("start_seconds") / 3600).cast("int").alias("hour"))
+        joined.groupBy(*by, F.floor(F.col("start_seconds") / 3600).cast("int").alias("hour"))
         .agg(F.count(F.lit(1)).alias("n_starts"))
         .withColumn("mean_headway_seconds", F.lit(3600.0) / F.col("n_starts"))
     )
@@ -129,9 +135,9 @@ def scheduled_calls(
     """Scheduled calls keyed for matching realtime predictions.
 
     Output ``schedule_trip_id, trip_key, route_id, direction_id, stop_id,
-    stop_sequence, scheduled_arrival``: the key is the text after the first
+    stop_sequence, arrival_seconds, scheduled_arrival``: the key is the text after the first
     underscore of the schedule trip id, and the arrival is ``service_date``
-    midnight plus the clock value.
+    midnight plus the clock value, ``arrival_seconds``.
     """
     base = ntz(to_datetime(service_date))
     t = trips.select(
@@ -144,6 +150,6 @@ def scheduled_calls(
         F.col("trip_id").alias("schedule_trip_id"),
         "stop_id",
         "stop_sequence",
-        add_seconds(base, clock_seconds("arrival_time")).alias("scheduled_arrival"),
-    )
+        clock_seconds("arrival_time").alias("arrival_seconds"),
+    ).withColumn("scheduled_arrival", add_seconds(base, F.col("arrival_seconds")))
     return t.join(st, "schedule_trip_id")

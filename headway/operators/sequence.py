@@ -58,48 +58,28 @@ def with_previous(
     return rest.unionByName(heads).drop("_bucket", "_rn")
 
 
-def sessionize(
-    df: DataFrame,
-    by: Sequence[str],
-    time: str,
-    gap_seconds: int,
-    bucket: Column,
-    name: str = "session_start",
-) -> DataFrame:
-    """Add ``name``: the start time of the session each row belongs to.
+def session_spans(df: DataFrame, by: Sequence[str], time: str, gap_seconds: int, bucket: Column) -> DataFrame:
+    """One row per session: the ``by`` columns, ``session_start``, ``session_end`` and ``n_rows``.
 
     Within each ``by`` group, rows ordered by ``time`` start a new session when
-    the time since the previous row exceeds ``gap_seconds`` (the first row
-    always starts one). Like ``with_previous`` this never puts a whole group
-    in one task: previous times come from ``with_previous``; the latest
-    session start at or before each row is found within its ``bucket`` slice,
-    and rows before the slice's first start inherit the last start of the
-    nearest earlier slice that has one, from a table with one row per
-    (group, slice). ``time`` must not be null and must be distinct within a
-    group (de-duplicate first).
+    more than ``gap_seconds`` passed since the previous row. Rows are first
+    reduced to sessions within their ``bucket``, a slice of ``time`` such as its
+    day, so no task holds a whole group; sessions that go on in the next slice
+    are then joined on a table with a few rows per (group, slice). ``time``
+    must not be null.
     """
     by = list(by)
-    paired = with_previous(df, by, [time], [time], bucket, prefix="_prev_")
-    flagged = paired.withColumn("_bucket", bucket).withColumn(
-        "_start",
-        F.when(
-            F.col(f"_prev_{time}").isNull()
-            | ((F.col(time) - F.col(f"_prev_{time}")).cast("long") > gap_seconds),
-            F.col(time),
-        ),
-    )
-    in_slice = Window.partitionBy(*by, "_bucket").orderBy(time).rowsBetween(Window.unboundedPreceding, 0)
-    flagged = flagged.withColumn("_local", F.max("_start").over(in_slice))
-    summary = flagged.groupBy(*by, "_bucket").agg(F.max("_start").alias("_last_start"))
-    earlier = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    summary = summary.withColumn("_carried", F.last("_last_start", ignorenulls=True).over(earlier)).select(
-        *[F.col(k).alias(f"_k_{k}") for k in by], F.col("_bucket").alias("_k_bucket"), "_carried"
-    )
-    cond = F.lit(True)
-    for k in by:
-        cond = cond & flagged[k].eqNullSafe(summary[f"_k_{k}"])
-    cond = cond & (flagged["_bucket"] == summary["_k_bucket"])
-    joined = flagged.join(summary, cond, "left")
-    return joined.select(
-        *df.columns, F.coalesce(F.col("_local"), F.col("_carried")).alias(name)
-    )
+
+    def starts(order: Window, begin: str, end: str) -> Column:
+        """Start of the session each row belongs to, in ``order``."""
+        before = F.lag(end).over(order)
+        return F.when(before.isNull() | ((F.col(begin) - before).cast("long") > gap_seconds), F.col(begin))
+
+    in_slice = Window.partitionBy(*by, "_bucket").orderBy(time)
+    rows = df.select(*by, time, bucket.alias("_bucket")).withColumn("_new", starts(in_slice, time, time))
+    rows = rows.withColumn("_from", F.max("_new").over(in_slice.rowsBetween(Window.unboundedPreceding, 0)))
+    parts = rows.groupBy(*by, "_bucket", "_from").agg(F.max(time).alias("_to"), F.count(F.lit(1)).alias("_n"))
+    in_group = Window.partitionBy(*by).orderBy("_from")
+    parts = parts.withColumn("_new", starts(in_group, "_from", "_to"))
+    parts = parts.withColumn("session_start", F.max("_new").over(in_group.rowsBetween(Window.unboundedPreceding, 0)))
+    return parts.groupBy(*by, "session_start").agg(F.max("_to").alias("session_end"), F.sum("_n").alias("n_rows"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from headway.functions.ids import after_first_underscore
 from headway.functions.time import SERVICE_DATE, add_seconds, floor_time, ntz, to_datetime
 from headway.operators.schedule import trip_starts
-from headway.operators.sequence import sessionize
+from headway.operators.sequence import session_spans
 
 PRESENCE_GAP = dt.timedelta(minutes=10)
 
@@ -52,15 +52,12 @@ def trip_presence_sessions(landed: DataFrame, gap: dt.timedelta = PRESENCE_GAP)
     Appearances are distinct (trip, snapshot time) pairs. A trip id recurs
     every service day, so its history grows without bound; the session split
     runs per trip and day with an exact hand-off between days
-    (``sequence.sessionize``), never gathering a trip's whole history.
+    (``sequence.session_spans``), never gathering a trip's whole history.
     """
     seen = landed.select("trip_id", "last_generated").where(F.col("last_generated").isNotNull()).distinct()
     day = floor_time("last_generated", 86400, "1970-01-01 00:00:00")
-    sessions = sessionize(seen, ["trip_id"], "last_generated", int(gap.total_seconds()), day)
-    return sessions.groupBy("trip_id", "session_start").agg(
-        F.max("last_generated").alias("session_end"),
-        F.count(F.lit(1)).alias("n_snapshots"),
-    ).select("trip_id", "session_start", "session_end", "n_snapshots")
+    sessions = session_spans(seen, ["trip_id"], "last_generated", int(gap.total_seconds()), day)
+    return sessions.select("trip_id", "session_start", "session_end", F.col("n_rows").alias("n_snapshots"))
 
 
 def schedule_keys(trips: DataFrame) -> DataFrame:

@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
-import datetime as dt
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from headway.functions.time import SERVICE_DATE, floor_time, ntz, seconds_between, to_datetime
+from headway.functions.time import floor_time, run_date, seconds_between
 from headway.operators.sequence import with_previous
 
 DAY_SECONDS = 86400
+# Days of the week (0 is Monday) on which each service of the schedule runs.
+SERVICE_DAYS = {"Weekday": (0, 1, 2, 3, 4), "Saturday": (5,), "Sunday": (6,)}
 
 
-def observed_stop_visits(trips: DataFrame, with_direction: bool = False) -> DataFrame:
+def observed_stop_visits(trips: DataFrame, with_direction: bool = False, per_run: bool = False) -> DataFrame:
     """When each train was seen stopped at each platform.
 
     From trip rows with status ``STOPPED_AT`` at a known location: one row per
@@ -22,15 +24,18 @@ def observed_stop_visits(trips: DataFrame, with_direction: bool = False) -> Data
     aggregation levels combine map-side before their shuffle, so a (trip,
     stop) pair seen in many snapshots is reduced before it moves.
     ``with_direction`` adds the direction on the earliest sighting (ties:
-    smallest).
+    smallest). Trip ids recur every service day: ``per_run`` keeps the visits of
+    different days apart and adds their ``run_date``.
     """
+    keys = ["trip_id", "stop_id", *(["run_date"] if per_run else [])]
+    day = [run_date().alias("run_date")] if per_run else []
     stopped = trips.where(
         (F.col("location_status") == "STOPPED_AT") & F.col("location").isNotNull()
-    ).select("trip_id", F.col("location").alias("stop_id"), "updated_at", "route_id", "direction")
-    per_time = stopped.groupBy("trip_id", "stop_id", "updated_at").agg(
+    ).select("trip_id", F.col("location").alias("stop_id"), "updated_at", "route_id", "direction", *day)
+    per_time = stopped.groupBy(*keys, "updated_at").agg(
         F.min("route_id").alias("_route"), F.min("direction").alias("_direction")
     )
-    visits = per_time.groupBy("trip_id", "stop_id").agg(
+    visits = per_time.groupBy(*keys).agg(
         F.min(F.struct("updated_at", "_route", "_direction")).alias("_first"),
         F.min("updated_at").alias("first_seen"),
         F.max("updated_at").alias("last_seen"),
@@ -38,8 +43,7 @@ def observed_stop_visits(trips: DataFrame, with_direction: bool = False) -> Data
     )
     extra = [F.col("_first._direction").alias("direction")] if with_direction else []
     return visits.select(
-        "trip_id",
-        "stop_id",
+        *keys,
         F.col("_first._route").alias("route_id"),
         "first_seen",
         "last_seen",
@@ -112,7 +116,7 @@ def segment_travel_times(visits: DataFrame, accuracy: int = 10000, slice_seconds
 
 
 def dwell_times(visits: DataFrame) -> DataFrame:
-    """How long trains stood at each platform, per route and stop.
+    """How long trains stood at each platform, per route and stop, from visits per run.
 
     A visit's dwell is its last minus its first ``STOPPED_AT`` sighting (a
     lower bound: polls are tens of seconds apart; one sighting gives 0).
@@ -130,7 +134,7 @@ def dwell_times(visits: DataFrame) -> DataFrame:
 def route_bunching(visits: DataFrame, threshold_seconds: int = 120, slice_seconds: int = DAY_SECONDS) -> DataFrame:
     """Consecutive trains of one route seen stopped at a platform less than a threshold apart.
 
-    Visits of the same route at the same platform are ordered by first
+    Visits per run of the same route at the same platform are ordered by first
     sighting, then trip id; a visit whose predecessor arrived fewer than
     ``threshold_seconds`` earlier is a bunching event. The ordering runs per
     (platform, route, day) with an exact hand-off between days.
@@ -139,9 +143,9 @@ def route_bunching(visits: DataFrame, threshold_seconds: int = 120, slice_second
     """
     bucket = floor_time("first_seen", slice_seconds, "1970-01-01 00:00:00")
     paired = with_previous(
-        visits.select("stop_id", "route_id", "trip_id", "first_seen"),
+        visits.select("stop_id", "route_id", "trip_id", "run_date", "first_seen"),
         by=["stop_id", "route_id"],
-        order=["first_seen", "trip_id"],
+        order=["first_seen", "trip_id", "run_date"],
         carry=["trip_id", "first_seen"],
         bucket=bucket,
     )
@@ -155,12 +159,12 @@ def bunching_vs_schedule(
     visits: DataFrame,
     scheduled_hourly: DataFrame,
     fraction: float = 0.5,
-    service_date: dt.date | str = SERVICE_DATE,
+    service_days: Mapping[str, Sequence[int]] = SERVICE_DAYS,
     direction_names: dict[int, str] | None = None,
 ) -> DataFrame:
     """Consecutive trains of a route and direction at a platform closer than ``fraction`` of the scheduled headway."""
     return _headways_vs_schedule(
-        visits, scheduled_hourly, lambda gap, sched: gap < sched * fraction, service_date, direction_names
+        visits, scheduled_hourly, lambda gap, sched: gap < sched * fraction, service_days, direction_names
     )
 
 
@@ -168,7 +172,7 @@ def service_gaps(
     visits: DataFrame,
     scheduled_hourly: DataFrame,
     factor: float = 2.0,
-    service_date: dt.date | str = SERVICE_DATE,
+    service_days: Mapping[str, Sequence[int]] = SERVICE_DAYS,
     direction_names: dict[int, str] | None = None,
 ) -> DataFrame:
     """Consecutive trains of a route and direction at a platform more than ``factor`` scheduled headways apart.
@@ -177,7 +181,7 @@ def service_gaps(
     service scheduled when the waiting ended.
     """
     return _headways_vs_schedule(
-        visits, scheduled_hourly, lambda gap, sched: gap > sched * factor, service_date, direction_names
+        visits, scheduled_hourly, lambda gap, sched: gap > sched * factor, service_days, direction_names
     )
 
 
@@ -185,16 +189,17 @@ def _headways_vs_schedule(
     visits: DataFrame,
     scheduled_hourly: DataFrame,
     keep,
-    service_date: dt.date | str = SERVICE_DATE,
+    service_days: Mapping[str, Sequence[int]] = SERVICE_DAYS,
     direction_names: dict[int, str] | None = None,
     slice_seconds: int = DAY_SECONDS,
 ) -> DataFrame:
     """Consecutive visits of a route and direction at a platform, kept by ``keep(headway, scheduled)``.
 
-    ``visits`` are stop visits with direction; ``scheduled_hourly`` is
-    ``schedule.scheduled_trips_per_hour``. A visit's clock hour counts from the
-    service date's midnight (24 and above after midnight) and selects the
-    route's mean scheduled headway in that direction and hour
+    ``visits`` are stop visits per run with direction; ``scheduled_hourly`` is
+    ``schedule.scheduled_trips_per_hour`` by ``service_id``, ``route_id`` and
+    ``direction_id``. The later train's run decides what it is judged by: the
+    services that ``service_days`` names for its weekday, and the clock hour
+    counted from midnight of its date (24 and above after midnight)
     (``direction_names`` maps ``direction_id`` to the realtime direction,
     default 0 = N, 1 = S); visits in hours without scheduled starts are not
     judged. Ordering runs per (platform, route, direction, day) with an exact
@@ -203,7 +208,9 @@ def _headways_vs_schedule(
     """
     names = direction_names or {0: "N", 1: "S"}
     mapping = F.create_map(*[x for k, v in names.items() for x in (F.lit(k), F.lit(v))])
+    weekdays = F.create_map(*[x for k, v in service_days.items() for x in (F.lit(k), F.array(*map(F.lit, v)))])
     headways = scheduled_hourly.select(
+        F.explode(weekdays[F.col("service_id")]).alias("_weekday"),
         F.col("route_id").alias("_route"),
         mapping[F.col("direction_id")].alias("_direction"),
         F.col("hour").alias("_hour"),
@@ -211,13 +218,13 @@ def _headways_vs_schedule(
     )
     bucket = floor_time("first_seen", slice_seconds, "1970-01-01 00:00:00")
     paired = with_previous(
-        visits.select("stop_id", "route_id", "direction", "trip_id", "first_seen"),
+        visits.select("stop_id", "route_id", "direction", "trip_id", "run_date", "first_seen"),
         by=["stop_id", "route_id", "direction"],
-        order=["first_seen", "trip_id"],
+        order=["first_seen", "trip_id", "run_date"],
         carry=["trip_id", "first_seen"],
         bucket=bucket,
     ).where(F.col("prev_first_seen").isNotNull())
-    midnight = ntz(to_datetime(service_date))
+    midnight = F.col("run_date").cast("timestamp_ntz")
     hour = F.floor(seconds_between(midnight, F.col("first_seen")) / 3600).cast("int")
     gap = seconds_between(F.col("prev_first_seen"), F.col("first_seen"))
     judged = paired.withColumn("_visit_hour", hour).withColumn("headway_seconds", gap)
@@ -225,7 +232,8 @@ def _headways_vs_schedule(
         headways,
         (judged["route_id"] == headways["_route"])
         & (judged["direction"] == headways["_direction"])
-        & (judged["_visit_hour"] == headways["_hour"]),
+        & (judged["_visit_hour"] == headways["_hour"])
+        & (F.weekday(judged["run_date"]) == headways["_weekday"]),
     )
     return joined.where(keep(F.col("headway_seconds"), F.col("scheduled_headway_seconds"))).select(
         "stop_id",

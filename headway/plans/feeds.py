@@ -92,23 +92,30 @@ def segment_travel_times(spark: SparkSession, tables: str) -> DataFrame:
 
 def dwell_times(spark: SparkSession, tables: str) -> DataFrame:
     """How long trains stood at each platform, per route."""
-    return visits.dwell_times(visits.observed_stop_visits(feed_trip_rows(spark, tables)))
+    return visits.dwell_times(visits.observed_stop_visits(feed_trip_rows(spark, tables), per_run=True))
 
 
 def route_bunching(spark: SparkSession, tables: str) -> DataFrame:
     """Consecutive trains of one route at a platform less than two minutes apart."""
-    return visits.route_bunching(visits.observed_stop_visits(feed_trip_rows(spark, tables)))
+    return visits.route_bunching(visits.observed_stop_visits(feed_trip_rows(spark, tables), per_run=True))
+
+
+def _hourly_by_service(spark: SparkSession, tables: str) -> DataFrame:
+    """Scheduled headways per service, route, direction and hour."""
+    return schedule.scheduled_trips_per_hour(
+        read_table(spark, tables, "trips"), read_table(spark, tables, "stop_times"), by=("service_id", "route_id", "direction_id")
+    )
 
 
 def bunching_vs_schedule(spark: SparkSession, tables: str) -> DataFrame:
     """Consecutive trains of a route and direction closer than half the scheduled headway."""
-    seen = visits.observed_stop_visits(feed_trip_rows(spark, tables), with_direction=True)
-    hourly = schedule.scheduled_trips_per_hour(read_table(spark, tables, "trips"), read_table(spark, tables, "stop_times"))
+    seen = visits.observed_stop_visits(feed_trip_rows(spark, tables), with_direction=True, per_run=True)
+    hourly = _hourly_by_service(spark, tables)
     return visits.bunching_vs_schedule(seen, hourly)
 
 
 def service_gaps(spark: SparkSession, tables: str) -> DataFrame:
     """Consecutive trains of a route and direction more than twice the scheduled headway apart."""
-    seen = visits.observed_stop_visits(feed_trip_rows(spark, tables), with_direction=True)
-    hourly = schedule.scheduled_trips_per_hour(read_table(spark, tables, "trips"), read_table(spark, tables, "stop_times"))
+    seen = visits.observed_stop_visits(feed_trip_rows(spark, tables), with_direction=True, per_run=True)
+    hourly = _hourly_by_service(spark, tables)
     return visits.service_gaps(seen, hourly)

@@ -8,16 +8,16 @@ WITH t AS (
   WHERE feed_id IN ('1', 'A', 'B', 'G', 'J', 'L', 'N', 'SIR')
 ),
 v AS (
-  SELECT trip_id, location AS stop_id, updated_at, min(route_id) AS r
+  SELECT trip_id, coalesce(start_date, CAST(updated_at AS DATE)) AS run_date, location AS stop_id, updated_at, min(route_id) AS r
   FROM t
   WHERE location_status = 'STOPPED_AT' AND location IS NOT NULL
-  GROUP BY trip_id, location, updated_at
+  GROUP BY trip_id, run_date, location, updated_at
 ),
 vis AS (
-  SELECT trip_id, stop_id, max(CASE WHEN rn = 1 THEN r END) AS route_id,
+  SELECT trip_id, run_date, stop_id, max(CASE WHEN rn = 1 THEN r END) AS route_id,
          min(updated_at) AS first_seen, max(updated_at) AS last_seen, count(*) AS n_snapshots
-  FROM (SELECT *, row_number() OVER (PARTITION BY trip_id, stop_id ORDER BY updated_at) AS rn FROM v)
-  GROUP BY trip_id, stop_id
+  FROM (SELECT *, row_number() OVER (PARTITION BY trip_id, run_date, stop_id ORDER BY updated_at) AS rn FROM v)
+  GROUP BY trip_id, run_date, stop_id
 )
 SELECT route_id, stop_id, count(*) AS n_visits,
        avg(epoch(last_seen) - epoch(first_seen)) AS avg_dwell_seconds,

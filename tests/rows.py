@@ -30,6 +30,7 @@ def trip(
     has_delay_alert=False,
     updates=None,
     nyc_train_id="01 0812 242/SFT",
+    start_date=dt.date(2026, 1, 5),
 ):
     return {
         "feed_id": feed_id,
@@ -37,7 +38,7 @@ def trip(
         "received_at": received_at or last_generated + dt.timedelta(seconds=15),
         "trip_id": trip_id,
         "nyc_train_id": nyc_train_id,
-        "start_date": dt.date(2026, 1, 5),
+        "start_date": start_date,
         "route_id": route_id,
         "direction": direction,
         "location": location,

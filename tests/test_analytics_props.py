@@ -115,7 +115,7 @@ def test_bucketed_previous_equals_plain_lag(spark):
 
 
 def test_sliced_sessions_equal_plain_sessions(spark):
-    from headway.operators.sequence import sessionize
+    from headway.operators.sequence import session_spans
 
     rng = random.Random(5)
     base = dt.datetime(2026, 1, 1, 22, 0)
@@ -126,11 +126,12 @@ def test_sliced_sessions_equal_plain_sessions(spark):
             t += dt.timedelta(seconds=rng.choice([30, 60, 90, 400, 700, 3000]))
             data.add((key, t))
     df = spark.createDataFrame(sorted(data), "k string, ts timestamp_ntz")
-    got = sessionize(df, ["k"], "ts", 600, F.date_trunc("day", "ts"))
+    got = session_spans(df, ["k"], "ts", 600, F.date_trunc("day", "ts"))
     w = Window.partitionBy("k").orderBy("ts")
     prev = F.lag("ts").over(w)
     flagged = df.withColumn("_s", F.when(prev.isNull() | ((F.col("ts") - prev).cast("long") > 600), F.col("ts")))
-    want = flagged.withColumn("session_start", F.max("_s").over(w.rowsBetween(Window.unboundedPreceding, 0))).drop("_s")
+    want = flagged.withColumn("session_start", F.max("_s").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    want = want.groupBy("k", "session_start").agg(F.max("ts"), F.count("*"))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
 
 
