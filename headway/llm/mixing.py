@@ -8,15 +8,17 @@ cannot fill stays open, and nothing is repeated.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from headway.llm.common import checkpointed
 
-# Up to this many cells are fitted in one task, and their probabilities go to every executor.
-# More are shuffled and joined like any other table, with the same result.
+# Up to this many cells are fitted in one task, as arrays, and their probabilities go to every
+# executor. More are shuffled and joined like any other table, with the same result.
 FEW_CELLS = 20_000
 # Topics by what a text contains; the first pattern found decides.
 TOPICS = {
@@ -87,24 +89,54 @@ def calibrate(
     names = [f"m{i}" for i in range(len(margins))]
     cells = docs.select(*(_key(m).alias(n) for m, n in zip(margins, names)), F.coalesce(F.col(tokens), F.lit(0)).alias("tokens"))
     cells = checkpointed(cells.groupBy(*names).agg(F.sum("tokens").alias("tokens")))
-    if cells.count() <= FEW_CELLS:  # one partition: the many small sums and joins below need no shuffle
+    few = cells.count() <= FEW_CELLS
+    if few:  # one partition: the small sums and joins below need no shuffle
         cells = cells.coalesce(1)
     total = cells.agg(F.sum("tokens")).first()[0] or 0
     for margin, name in zip(margins, names):
         cells = cells.join(_targets(cells.select(name, "tokens"), name, (shares or {}).get(margin, {}), power), name)
     cells = checkpointed(cells.withColumn("probability", F.lit(float(keep))))
-    for _ in range(rounds if total else 0):
+    fit = _fit_in_one_task if few else _fit_by_joins
+    return fit(cells, names, keep * total, rounds if total else 0, tolerance).select(*names, "tokens", "probability")
+
+
+def _fit_in_one_task(cells: DataFrame, names: Sequence[str], kept: float, rounds: int, tolerance: float) -> DataFrame:
+    """Proportional fitting of few cells: all rounds in one task."""
+
+    def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found = list(batches)
+        if not found:
+            return
+        table = pd.concat(found, ignore_index=True)
+        tokens, probability = table["tokens"].to_numpy(float), table["probability"].to_numpy(float)
+        margins = [(pd.factorize(table[n])[0], table[f"{n}_share"].to_numpy(float)) for n in names]
+        for _ in range(rounds):
+            before = probability
+            for value, share in margins:
+                held = np.bincount(value, tokens * probability)[value]
+                ratio = np.where(held > 0, share * kept / np.where(held > 0, held, 1), 1.0)
+                probability = np.minimum(1.0, probability * ratio)
+            if np.abs(probability - before).max() <= tolerance:
+                break
+        yield table.assign(probability=probability)
+
+    return checkpointed(cells.coalesce(1).mapInPandas(fit, cells.schema))
+
+
+def _fit_by_joins(cells: DataFrame, names: Sequence[str], kept: float, rounds: int, tolerance: float) -> DataFrame:
+    """The same fitting for any number of cells: a sum and a join per margin and round."""
+    for _ in range(rounds):
         fitted = cells.withColumn("_was", F.col("probability"))
         for name in names:
             held = fitted.groupBy(name).agg(F.sum(F.col("tokens") * F.col("probability")).alias("_held"))
-            ratio = F.when(F.col("_held") > 0, F.col(f"{name}_share") * keep * total / F.col("_held")).otherwise(1.0)
+            ratio = F.when(F.col("_held") > 0, F.col(f"{name}_share") * kept / F.col("_held")).otherwise(1.0)
             fitted = fitted.join(held, name).withColumn("probability", F.least(F.lit(1.0), F.col("probability") * ratio)).drop("_held")
         fitted = checkpointed(fitted)
         change = fitted.agg(F.max(F.abs(F.col("probability") - F.col("_was")))).first()[0]
         cells = fitted.drop("_was")
         if change <= tolerance:
             break
-    return cells.select(*names, "tokens", "probability")
+    return cells
 
 
 def with_probability(docs: DataFrame, margins: Sequence[str], cells: DataFrame) -> DataFrame:
