@@ -55,7 +55,7 @@ def distinct_trip_rows(
     )
 
 
-def to_raw_trips(rows: DataFrame, time_column: str = "updated_at", keep: Sequence[str] = ()) -> DataFrame:
+def to_raw_trips(rows: DataFrame, time_column: str = "updated_at", keep: Sequence[Column | str] = ()) -> DataFrame:
     """Project trip entities to the 16 ``raw_trips`` columns in their fixed order.
 
     Columns named in ``keep`` follow them unchanged.

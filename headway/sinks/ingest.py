@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from headway.functions.time import WINDOW_ORIGIN, WINDOW_SECONDS, floor_time, ntz, partition_key, to_datetime
-from headway.operators.realtime import endpoint_stop_updates, to_raw_trips
+from headway.operators.realtime import endpoint_stop_updates, endpoint_updates, to_raw_trips
 from headway.schemas import (
     CONTENT_COLUMNS,
     DEFAULT_FEEDS,
@@ -79,14 +79,15 @@ def ingest_windows(
     prediction of each. Both are written with dynamic partition overwrite, so
     only windows present in this run are replaced: rerunning changes nothing
     and other windows are untouched. The de-duplicated rows feed both writes
-    from one persisted scan. Returns ``raw_trips`` as stored.
+    from one persisted scan, which keeps only the ends of each stop list. Returns ``raw_trips`` as stored.
     """
-    rows = window_rows(landed, start, end, feeds).persist(StorageLevel.MEMORY_AND_DISK)
+    snap = window_rows(landed, start, end, feeds).withColumnRenamed("last_generated", "updated_at")
+    ends = endpoint_updates().alias("stop_time_updates")
+    rows = to_raw_trips(snap, keep=["partition_key", ends]).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        snap = rows.withColumnRenamed("last_generated", "updated_at")
-        trips = to_raw_trips(snap, keep=["partition_key"])
+        trips = rows.drop("stop_time_updates")
         updates = endpoint_stop_updates(
-            snap, with_position=False, time_column="updated_at", keep=["partition_key"]
+            rows, with_position=False, time_column="updated_at", keep=["partition_key"]
         )
         replace_partitions(trips, os.path.join(root, RAW_TRIPS))
         replace_partitions(updates, os.path.join(root, RAW_STOP_TIME_UPDATES))
