@@ -170,7 +170,7 @@ def find_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     # All patterns but the first need a digit, so most texts are searched only once or twice.
     needs = {"email": F.contains(text, F.lit("@"))}
-    any_digit = text.rlike("[0-9]{2}")
+    any_digit = text.rlike("[0-9]")
     none = F.array().cast("array<string>")
     values = {
         f"_v{i}": F.when(needs.get(r.kind, any_digit), F.regexp_extract_all(text, F.lit(r.pattern), F.lit(0))).otherwise(none)

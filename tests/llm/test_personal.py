@@ -47,6 +47,13 @@ def test_plain_spans_match_the_patterns(spark):
     assert {r["doc_id"]: r["spans"] for r in found} == {i: plain(t) for i, t in enumerate(TEXTS)}
 
 
+def test_lone_digits_are_searched_too(spark):
+    # Made up for the test: no text has two digits in a row.
+    texts = ["use 8.8.8.8 as resolver", "card 4 1 1 1 1 1 1 1 1 1 1 1 1 1 1 1", "call +4 9 3 0 1 2 3 4 5 6 7"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    assert [r["text"] for r in personal.redact(docs).orderBy("doc_id").collect()] == ["use [IP] as resolver", "card [CARD]", "call [PHONE]"]
+
+
 def test_rules_add_spans_next_to_other_digits(spark):
     text = "call +1 (269) 555-3296 4524132264652876, or phone 212-555-0187. IBAN GB82 WEST 1234 5698 7654 32, GB83 WEST 1234 5698 7654 32"
     (row,) = personal.find_personal_data(spark.createDataFrame([(text,)], "text string")).collect()
