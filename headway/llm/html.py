@@ -11,13 +11,14 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Lines in a window, and the text length at which a window without a marked article surges.
+# Lines in a window, and the text length at which a window surges.
 WINDOW = 3
 SURGE = 80
 
@@ -38,6 +39,7 @@ _BLOCKS = frozenset(
 )
 _PARTS = frozenset("article aside body div footer form header main nav section table".split())
 _ASIDE = frozenset("nav footer aside form button menu dialog head".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Names that sites give to parts that are no article.
 _ASIDE_NAME = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notices?|alert|popup|modal|overlay|newsletter"
@@ -48,49 +50,73 @@ _ASIDE_NAME = re.compile(
 _NAMES = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 
 
-def page_lines(page: str) -> tuple[list[str], list[int], list[bool]]:
-    """Lines of a page, the length of their text outside links, and whether an article or main element holds them.
+@dataclass
+class Part:
+    """An element that its tag or name sets apart from the article, unless it turns out to hold it."""
 
-    Parts that their element or name sets apart from the article become ``WINDOW``
-    blank lines, as does the edge of an article; other edges between parts one.
+    parent: int
+    named: bool  # by its name alone
+    in_article: int  # level of the place where it opens
+    wraps: bool  # may be the wrapper of a whole article
+    titled: bool = False
+    headed: bool = False
+
+
+@dataclass
+class Line:
+    """A block of text: the length that counts, that of its links, whether an article (2) or main (1) element
+    holds it, and the innermost part it is in. Lines without text are gaps."""
+
+    text: str
+    size: int
+    linked: int
+    level: int
+    part: int
+
+
+def page_lines(page: str) -> tuple[list[Line], list[Part]]:
+    """All lines of a page and its parts; the first part is the page itself.
+
+    The edge of an article becomes ``WINDOW`` gaps, other edges between parts one.
     """
-    lines: list[str] = []
-    sizes: list[int] = []
-    inside: list[bool] = []
+    lines: list[Line] = []
+    parts = [Part(0, False, 0, True)]
     words: list[str] = []
     linked = 0
     open_tags: list[str] = []
-    aside_at: int | None = None  # depth of the element that hides what it holds
-    articles = links = 0
+    open_parts = [(-1, 0)]  # depth and number of the parts around the current place
+    articles = mains = links = 0
+
+    def level() -> int:
+        return 2 if articles else 1 if mains else 0
 
-    def blank(count: int) -> None:
-        lines.extend([""] * count)
-        sizes.extend([0] * count)
-        inside.extend([articles > 0] * count)
+    def gap(count: int) -> None:
+        lines.extend([Line("", 0, 0, level(), open_parts[-1][1])] * count)
 
     def end_line() -> None:
         nonlocal linked
         line = " ".join("".join(words).split())
         if line:
-            lines.append(line)
-            sizes.append(max(0, len(line) - linked))
-            inside.append(articles > 0)
+            # The page says where its article is: links count as text there.
+            size = len(line) if level() else max(0, len(line) - linked)
+            lines.append(Line(line, size, linked, level(), open_parts[-1][1]))
         words.clear()
         linked = 0
 
     def leave(depth: int) -> None:
         """Close all elements from ``depth`` on."""
-        nonlocal aside_at, articles, links
-        for tag in reversed(open_tags[depth:]):
-            articles -= tag in ("article", "main") and aside_at is None
+        nonlocal articles, mains, links
+        for tag in open_tags[depth:]:
+            articles -= tag == "article"
+            mains -= tag == "main"
             links -= tag == "a"
         del open_tags[depth:]
-        if aside_at is not None and aside_at >= depth:
-            aside_at = None
+        while open_parts[-1][0] >= depth:
+            open_parts.pop()
 
     def text(part: str) -> None:
         nonlocal linked
-        if aside_at is None and part:
+        if part:
             part = html.unescape(part)
             words.append(part)
             linked += len(part) * (links > 0)
@@ -112,12 +138,14 @@ def page_lines(page: str) -> tuple[list[str], list[int], list[bool]]:
                 depth = len(open_tags) - 1 - open_tags[::-1].index(tag)
                 # A stray closing tag of running text does not close the part around it.
                 if tag in _PARTS or not _PARTS.intersection(open_tags[depth:]):
-                    hidden, article = aside_at is not None, articles
+                    marked = articles + mains
+                    if open_parts[-1][0] >= depth:
+                        end_line()  # parts need not be blocks
                     leave(depth)
-                    if hidden and aside_at is None or articles < article:
-                        blank(WINDOW)
-                    elif tag in _PARTS and not hidden:
-                        blank(1)
+                    if articles + mains < marked:
+                        gap(WINDOW)
+                    elif tag in _PARTS:
+                        gap(1)
             continue
         if tag in _VOID or token["attributes"].endswith("/"):
             continue
@@ -127,56 +155,96 @@ def page_lines(page: str) -> tuple[list[str], list[int], list[bool]]:
                 leave(depth)
         names = " ".join("".join(found) for found in _NAMES.findall(token["attributes"])) if "=" in token["attributes"] else ""
         marked = tag in ("article", "main")
-        aside = tag in _ASIDE or tag == "header" and not articles or tag not in ("html", "body") and not marked and bool(_ASIDE_NAME.search(names))
+        by_tag = tag in _ASIDE or tag == "header" and not level()
+        named = not by_tag and tag not in ("html", "body") and not marked and bool(_ASIDE_NAME.search(names))
+        if by_tag or named:
+            end_line()
+            parts.append(Part(open_parts[-1][1], named, level(), named or tag == "form"))
+            open_parts.append((len(open_tags), len(parts) - 1))
         open_tags.append(tag)
         links += tag == "a"
-        if aside_at is None:
-            if aside:
-                end_line()
-                blank(WINDOW)
-                aside_at = len(open_tags) - 1
-            elif marked:
-                blank(WINDOW)
-                articles += 1
-            elif tag in _PARTS:
-                blank(1)
+        around = parts[open_parts[-1][1]]
+        around.titled |= tag in ("h1", "main") or tag == "article" and around is parts[0]
+        around.headed |= tag in _HEADINGS
+        if marked:
+            gap(WINDOW)
+            articles += tag == "article"
+            mains += tag == "main"
+        elif tag in _PARTS:
+            gap(1)
     text(page[at:])
     end_line()
-    return lines, sizes, inside
+    return lines, parts
 
 
-def surges(sizes: np.ndarray, least: int) -> np.ndarray:
-    """Mark the lines between each surge and the dive after it.
+def hidden_parts(lines: list[Line], parts: list[Part]) -> list[bool]:
+    """Which parts are no article.
 
-    A window's sum is the text length of ``WINDOW`` lines. A stretch of windows with
-    text counts when one of them reaches ``least``; it begins at its first line with
-    text and dives where a whole window holds none.
+    The part with most text of its own holds the article, where text in a part set
+    apart counts a tenth unless the page's title or main element is there. Neither it
+    nor what is around it is hidden. Inside an article a name alone hides nothing:
+    the part must also be mostly links, or have no heading and too little text to surge.
+    """
+    size, whole = [0] * len(parts), [0] * len(parts)
+    linked = [0] * len(parts)
+    for line in lines:
+        size[line.part] += line.size
+        whole[line.part] += len(line.text)
+        linked[line.part] += line.linked
+    weight = [n if p.titled else n / 10 if p.wraps else 0 for n, p in zip(size, parts)]
+    weight[0] = max(size[0], SURGE * parts[0].titled)
+    holder = weight.index(max(weight))
+    around = {0}
+    while holder:
+        around.add(holder)
+        holder = parts[holder].parent
+    # Where a main element holds articles, the rest of it is no article.
+    article = 2 if any(line.level == 2 and line.part in around for line in lines) else 1
+    hidden = [False] * len(parts)
+    for i, part in enumerate(parts):
+        if i in around:
+            continue
+        agreed = 2 * linked[i] > whole[i] or size[i] < SURGE and not part.headed
+        hidden[i] = hidden[part.parent] or not part.named or part.in_article < article or agreed
+    return hidden
+
+
+def surges(sizes: np.ndarray) -> list[tuple[int, int, int]]:
+    """Stretches of lines from a surge to the dive after it: first line, end, and highest window sum.
+
+    A window's sum is the text length of ``WINDOW`` lines. A stretch begins at its
+    first line with text and dives where a whole window holds none.
     """
-    kept = np.zeros(len(sizes), bool)
-    if not len(sizes):
-        return kept
-    sums = np.convolve(sizes, np.ones(WINDOW, np.int64))[WINDOW - 1 :]  # of each line and those after it
     full = np.flatnonzero(sizes)
     if not len(full):
-        return kept
-    for stretch in np.split(full, np.flatnonzero(np.diff(full) > WINDOW) + 1):
-        if sums[stretch[0] : stretch[-1] + 1].max() >= least:
-            kept[stretch[0] : stretch[-1] + 1] = True
-    return kept
+        return []
+    sums = np.convolve(sizes, np.ones(WINDOW, np.int64))[WINDOW - 1 :]  # of each line and those after it
+    stretches = np.split(full, np.flatnonzero(np.diff(full) > WINDOW) + 1)
+    return [(int(s[0]), int(s[-1]) + 1, int(sums[s[0] : s[-1] + 1].max())) for s in stretches]
 
 
 def main_text(page: str | None) -> str:
-    """The article of a page, one block of text a line; empty if there is none."""
-    lines, sizes, inside = page_lines(page or "")
-    length, marked = np.array(sizes, np.int64), np.array(inside, bool)
-    if marked.any() and any(line for line, there in zip(lines, inside) if there):
-        # The page says where its article is: all text there counts, links included.
-        kept = surges(np.where(marked, [len(line) for line in lines], 0), 1) & marked
-    else:
-        kept = surges(length, SURGE)
-        if not kept.any() and length.any():
-            kept = surges(length, int(np.convolve(length, np.ones(WINDOW, np.int64)).max()))
-    return "\n".join(line for line, keep in zip(lines, kept) if keep and line)
+    """The article of a page, one block of text a line; empty if there is none.
+
+    Where article or main elements hold text, that is the article; elsewhere the stretches that surge.
+    """
+    lines, parts = page_lines(page or "")
+    hidden = hidden_parts(lines, parts)
+    shown: list[Line] = []
+    for line in lines:
+        if not hidden[line.part]:
+            shown.append(line)
+        elif line.text:
+            shown.extend([Line("", 0, 0, 0, 0)] * WINDOW)
+    sizes = np.array([line.size for line in shown], np.int64)
+    found = surges(sizes)
+    if not found:
+        return ""
+    if any(line.level and line.text for line in shown):
+        return "\n".join(line.text for line in shown if line.level and line.text)
+    least = min(SURGE, max(height for _, _, height in found))
+    kept = [line.text for start, end, height in found if height >= least for line in shown[start:end] if line.text]
+    return "\n".join(kept)
 
 
 def extract(pages: DataFrame, html_col: str = "html") -> DataFrame:

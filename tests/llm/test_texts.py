@@ -66,6 +66,22 @@ def test_main_text(page):
     assert html.main_text(page) == PAGES[page]
 
 
+LONG = ("word " * 60).strip()
+
+
+@pytest.mark.parametrize("tag", ["div class='content has-sidebar'", "form id=page", "div class=no-sidebar"])
+@pytest.mark.parametrize("body", [f"<article><h1>T</h1><p>{LONG}</p></article>", f"<div><h1>T</h1><p>{LONG}</p></div>"])
+def test_wrappers_do_not_hide_the_article(tag, body):
+    page = f"<body><{tag}>{body}<div class=sidebar>Links</div></{tag.split()[0]}><footer>End</footer></body>"
+    assert html.main_text(page) == f"T\n{LONG}"
+
+
+@pytest.mark.parametrize("name", ["side-effects", "related-work", "discussion"])
+def test_names_alone_hide_no_section_of_an_article(name):
+    page = f"<article><h1>T</h1><p>{LONG}</p><section id={name}><h2>S</h2><p>Rare.</p></section><div class=related><a href=x>{LONG}</a></div></article>"
+    assert html.main_text(page) == f"T\n{LONG}\nS\nRare."
+
+
 def test_extract_keeps_rows_and_columns(spark):
     pages = spark.createDataFrame([(1, "<p>a</p>", "u"), (1, "<p>a</p>", "u"), (None, None, None)], "page_id long, html string, text string")
     out = html.extract(pages)
