@@ -226,7 +226,10 @@ def surges(sizes: np.ndarray) -> list[tuple[int, int, int]]:
 def main_text(page: str | None) -> str:
     """The article of a page, one block of text a line; empty if there is none.
 
-    Where article or main elements hold text, that is the article; elsewhere the stretches that surge.
+    The stretch with most text is the core of the article. Others belong to it if
+    they surge too. Article and main elements are a hint: with the core in one, any
+    text there belongs to it, and text on the other side of its edge only if it
+    surges at least half as high as the core.
     """
     lines, parts = page_lines(page or "")
     hidden = hidden_parts(lines, parts)
@@ -240,10 +243,16 @@ def main_text(page: str | None) -> str:
     found = surges(sizes)
     if not found:
         return ""
-    if any(line.level and line.text for line in shown):
-        return "\n".join(line.text for line in shown if line.level and line.text)
-    least = min(SURGE, max(height for _, _, height in found))
-    kept = [line.text for start, end, height in found if height >= least for line in shown[start:end] if line.text]
+    core = max(found, key=lambda s: max(sizes[s[0] : s[1]].sum(), SURGE * (shown[s[0]].level > 0)))
+    level = shown[core[0]].level
+    kept = []
+    for stretch in found:
+        start, end, height = stretch
+        there = shown[start].level
+        same = there > 0 if level == 2 else there == level
+        least = max(SURGE, core[2] / 2) if not same else 1 if level else SURGE
+        if stretch == core or height >= least:
+            kept.extend(line.text for line in shown[start:end] if line.text)
     return "\n".join(kept)
 
 

@@ -82,6 +82,13 @@ def test_names_alone_hide_no_section_of_an_article(name):
     assert html.main_text(page) == f"T\n{LONG}\nS\nRare."
 
 
+def test_window_sums_find_a_body_outside_article_elements():
+    teasers = "<article><h3>Next</h3><p>" + "tease " * 20 + "</p></article>"
+    body = f"<div><h1>T</h1><p>{LONG}</p><p>{LONG}</p></div>"
+    assert html.main_text(f"<body>{body}<div>{teasers * 3}</div></body>") == f"T\n{LONG}\n{LONG}"
+    assert html.main_text(f"<body><main>{body}{teasers * 3}</main></body>") == f"T\n{LONG}\n{LONG}"
+
+
 def test_extract_keeps_rows_and_columns(spark):
     pages = spark.createDataFrame([(1, "<p>a</p>", "u"), (1, "<p>a</p>", "u"), (None, None, None)], "page_id long, html string, text string")
     out = html.extract(pages)
