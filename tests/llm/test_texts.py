@@ -127,6 +127,17 @@ def test_strange_text_has_high_perplexity(spark):
     assert all(r["kept"] for r in perplexity.score(docs, trusted.limit(0)).collect())
 
 
+def test_one_odd_trusted_text_lets_no_others_through(spark):
+    rng = random.Random(3)
+    rows = [(i, prose(rng, WORDS["en"], 80), "en") for i in range(300)]
+    # Made up for the test: junk, one piece of it trusted.
+    rows += [(i, " ".join("".join(rng.choice("zqxjkv#9@|") for _ in range(6)) for _ in range(60)), "en") for i in range(300, 320)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    trusted = spark.createDataFrame([(i,) for i in range(301)], "doc_id long")
+    kept = {r["doc_id"]: r["kept"] for r in perplexity.score(docs, trusted).collect()}
+    assert not any(kept[i] for i in range(300, 320)) and sum(kept[i] for i in range(300)) >= 295
+
+
 def plain_marginals(scores, starts, transitions, start):
     """Every chain's label probabilities by summing over all label sequences step by step, in logarithms."""
     out, k = [], scores.shape[1]
