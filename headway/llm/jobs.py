@@ -120,9 +120,12 @@ def language_model_quality(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Documents that have a language, with ``lang`` set to it; texts without any letter go."""
+    """All documents with a letter in their text, with ``lang`` set to its language.
+
+    Where no document says its language there is nothing to learn from, and ``lang`` is ``und``.
+    """
     field = language.train(docs)
-    return language.with_language(docs, field).where(F.col("lang") != language.UNDETERMINED)
+    return language.with_language(docs.where(F.col("text").rlike(r"\p{L}")), field)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

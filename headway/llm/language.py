@@ -14,13 +14,16 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 UNDETERMINED = "und"
-# The sample the field is fitted on: documents a language, and their longest text.
+# The sample the field is fitted on: documents a language, and the longest text taken whole.
 SAMPLE_PER_LANGUAGE = 300
 SAMPLE_MAX_CHARS = 8000
+# Longer texts take part with so many pieces, spread evenly, of so many characters.
+EXCERPT_PIECES = 4
+EXCERPT_CHARS = 500
 NGRAM_SIZES = (2, 3, 4)
 TABLE_BITS = 16
 LEXICON_MIN_COUNT = 5
@@ -297,24 +300,33 @@ def label_documents(field: Field, texts: list[str]) -> tuple[np.ndarray, np.ndar
     return means, counts
 
 
+def excerpt(text: Column) -> Column:
+    """A short text whole; pieces of a longer one, or what follows its first letter if they have none."""
+    starts = [(F.length(text) * (i / EXCERPT_PIECES)).cast("int") + 1 for i in range(EXCERPT_PIECES)]
+    pieces = F.concat_ws(" ", *(F.substring(text, start, F.lit(EXCERPT_CHARS)) for start in starts))
+    first = F.regexp_extract(text, rf"(?s)\p{{L}}.{{0,{EXCERPT_CHARS}}}", 0)
+    return F.when(F.length(text) <= SAMPLE_MAX_CHARS, text).when(pieces.rlike(r"\p{L}"), pieces).otherwise(first)
+
+
 def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", per_language: int = SAMPLE_PER_LANGUAGE) -> Field | None:
     """Fit a field to a bounded sample of labelled documents.
 
     About ``per_language`` documents of each language take part, chosen by a hash of
-    the text, of those with ``SAMPLE_MAX_CHARS`` characters at most. Null texts and
-    null languages are left out. ``None`` if nothing can be learned.
+    the text; of texts over ``SAMPLE_MAX_CHARS`` characters it learns from excerpts.
+    Null texts and null languages are left out. ``None`` if nothing can be learned.
     """
     usable = docs.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where(
-        F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}") & (F.length("text") <= SAMPLE_MAX_CHARS)
+        F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
     )
     counts = {r["lang"]: r["n"] for r in usable.groupBy("lang").agg(F.count("*").alias("n")).collect()}
     if not counts:
         return None
     drawn = F.pmod(F.xxhash64("text", F.lit(11)), F.lit(1_000_000)) / 1_000_000
     share = F.create_map(*(F.lit(x) for lang, n in counts.items() for x in (lang, per_language / n)))
-    sample = usable.where(drawn < share[F.col("lang")]).limit(3 * per_language * len(counts)).collect()
+    part = excerpt(F.col("text")).alias("text")
+    sample = usable.where(drawn < share[F.col("lang")]).select(part, "lang").limit(3 * per_language * len(counts)).collect()
     if not sample:
-        sample = usable.limit(per_language).collect()
+        sample = usable.select(part, "lang").limit(per_language).collect()
     return fit_field([r["text"] for r in sample], [r["lang"] for r in sample])
 
 

@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from headway.llm import html, language, perplexity, quality
+from headway.llm import html, jobs, language, perplexity, quality
 
 
 def plain_features(text):
@@ -179,3 +179,19 @@ def test_languages_on_held_out_texts(spark):
     assert got == {1: "und", 2: "und", 3: "und", None: "en", 5: "en"}
     assert language.train(docs.limit(0)) is None
     assert {r["lang_pred"] for r in language.identify(held, None).collect()} == {"und"}
+
+
+def test_languages_of_long_texts_are_learned(spark):
+    rng = random.Random(5)
+    rows = [(i, prose(rng, WORDS["en"], 40), "en") for i in range(40)]
+    rows += [(i, prose(rng, WORDS["de"], 3000), "de") for i in range(40, 60)]
+    rows += [(60, " " * 9000 + "über" + " " * 900, "de")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    for part in (docs, docs.where("doc_id >= 40")):
+        found = jobs.keep_known_languages(spark, part, "")
+        assert sorted((r["doc_id"], r["lang"]) for r in found.collect()) == sorted((r["doc_id"], r["lang"]) for r in part.collect())
+
+
+def test_documents_stay_where_none_has_a_language(spark):
+    docs = spark.createDataFrame([(1, "some text", None), (2, "12 !?", None), (3, None, None)], "doc_id long, text string, lang string")
+    assert [tuple(r) for r in jobs.keep_known_languages(spark, docs, "").collect()] == [(1, "some text", "und")]
