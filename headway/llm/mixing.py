@@ -20,11 +20,11 @@ from headway.llm.common import checkpointed
 # Up to this many cells are fitted in one task, as arrays, and their probabilities go to every
 # executor. More are shuffled and joined like any other table, with the same result.
 FEW_CELLS = 20_000
-# Topics by what a text contains; the first pattern found decides.
+# Topics by what a text contains; the first pattern found decides. Redacted contacts count like others.
 TOPICS = {
     "legal": r"(?i)\b(?:licen[sc]ed?|copyright|warrant(?:y|ies)|liability)\b",
     "tables": r" \| ",
-    "contacts": r"@[A-Za-z0-9-]+\.|\+[0-9]",
+    "contacts": r"@[A-Za-z0-9-]+\.|\+[0-9]|\[(?:EMAIL|PHONE)\]",
 }
 
 

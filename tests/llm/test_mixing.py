@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from headway.llm import mixing
+from headway.llm import mixing, personal
 
 SCHEMA = "source string, lang string, tokens long"
 
@@ -26,3 +26,12 @@ def test_few_and_many_cells_are_fitted_alike(spark, monkeypatch):
 
 def test_no_documents_give_no_cells(spark):
     assert fitted(spark.createDataFrame([], SCHEMA)) == {}
+
+
+def test_redacted_contacts_keep_their_topic(spark):
+    # Made up for the test.
+    texts = ["write to a.b@c.example", "call +49 30 1234567", "call me", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    for rows in (docs, personal.redact(docs)):
+        found = rows.select("doc_id", mixing.topic(rows["text"]).alias("topic")).orderBy("doc_id").collect()
+        assert [r["topic"] for r in found] == ["contacts", "contacts", "prose", "prose"]
