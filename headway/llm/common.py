@@ -7,6 +7,8 @@ import tempfile
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from headway.plans.common import shared_folder
+
 
 def use_checkpoints(spark: SparkSession) -> None:
     """Make sure the session has a checkpoint folder that every executor reaches.
@@ -31,6 +33,18 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written once as Parquet to the checkpoint folder and read from there.
+
+    Like ``checkpointed``, but later joins see its real size. A checkpoint keeps the size
+    estimated for its plan, which loops of joins multiply without end.
+    """
+    use_checkpoints(df.sparkSession)
+    path = shared_folder(df.sparkSession, "stored")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Connected components of an undirected graph given as rows ``(a long, b long)``.
 
@@ -39,24 +53,25 @@ def connected_components(links: DataFrame) -> DataFrame:
     minimum per node, combined before the shuffle, and a join back to the links,
     so a node with very many links is split like any skewed join. The number of
     rounds grows with the logarithm of the longest chain. Each round is
-    checkpointed.
+    written to the checkpoint folder.
 
     Output ``node long, component long``: one row per linked node, with the
     smallest node of its component. No links give no rows.
     """
-    edges = checkpointed(
+    edges = stored(
         links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     )
     state = _state(edges)
     while state[0]:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
+        # Written first: only then can the join split a node with very many links.
+        least = stored(both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low")))
         large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        large = checkpointed(large.where("a <> b").distinct())
-        least = large.groupBy("a").agg(F.min("b").alias("low"))
+        large = stored(large.where("a <> b").distinct())
+        least = stored(large.groupBy("a").agg(F.min("b").alias("low")))
         small = large.join(least, "a")
         small = small.select(F.inline(F.array(F.struct("a", F.col("low").alias("b")), F.struct(F.col("b").alias("a"), F.col("low").alias("b")))))
-        edges = checkpointed(small.where("a <> b").distinct())
+        edges = stored(small.where("a <> b").distinct())
         before, state = state, _state(edges)
         if state == before:
             break

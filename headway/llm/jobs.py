@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from headway.llm import chat, html, language, mixing, neardup, neighbours, packing, perplexity, personal, quality
+from headway.llm import chat, clusters, html, jaccard, language, mixing, neardup, neighbours, packing, perplexity, personal, phrases, quality
 from headway.llm.common import use_checkpoints
 from headway.sources.tables import read_table
 
@@ -116,6 +116,22 @@ def language_model_quality(spark: SparkSession, tables: str) -> DataFrame:
     return perplexity.score(read_table(spark, tables, "documents"), trusted)
 
 
+def vector_clusters(spark: SparkSession, tables: str) -> DataFrame:
+    """Cluster of every embedding of 64 components: 16 centroids, three rounds, whole numbers."""
+    return clusters.clustered(read_table(spark, tables, "embeddings").select("vec_id", "embedding"), count=16, components=64, rounds=3)
+
+
+def similar_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Groups of documents that share at least 90 % of their distinct three-word shingles."""
+    return jaccard.similar_documents(read_table(spark, tables, "documents"), shingle_words=3, percent=90)
+
+
+def phrase_collocations(spark: SparkSession, tables: str) -> DataFrame:
+    """The 2000 strongest phrases of two and three words in each language."""
+    counts = phrases.phrase_counts(read_table(spark, tables, "documents"), max_words=3, least=10)
+    return phrases.collocations(counts, top=2000, absorbed_percent=50)
+
+
 # Stages of the corpus pipeline: each takes (spark, docs, tables) and all but the last return documents.
 
 
