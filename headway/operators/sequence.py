@@ -1,8 +1,8 @@
-"""Ordered "previous row" lookups that stay balanced when one key is very hot."""
+"""Lookups of the previous row and of the next event that stay balanced when one key is very hot."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -83,3 +83,38 @@ def session_spans(df: DataFrame, by: Sequence[str], time: str, gap_seconds: int,
     parts = parts.withColumn("_new", starts(in_group, "_from", "_to"))
     parts = parts.withColumn("session_start", F.max("_new").over(in_group.rowsBetween(Window.unboundedPreceding, 0)))
     return parts.groupBy(*by, "session_start").agg(F.max("_to").alias("session_end"), F.sum("_n").alias("n_rows"))
+
+
+def with_next(
+    rows: DataFrame,
+    events: DataFrame,
+    by: Sequence[str],
+    time: str,
+    carry: Sequence[str] = (),
+    strictly: bool = True,
+    bucket: Callable[[Column], Column] = lambda at: at.cast("date"),
+) -> DataFrame:
+    """``rows`` with ``next``: the earliest event of the same ``by`` values after the row's ``time``.
+
+    ``next`` is a struct of ``time`` and the ``carry`` columns of the event, null if none
+    follows. Unless ``strictly``, an event at the same time counts. Null keys match each other.
+    No pairs are built: rows and events are sorted together, in slices of time
+    given by ``bucket``. A row without a later event in its slice takes the first event
+    of the nearest later slice that has one, found on one row per key and slice.
+    """
+    by = list(by)
+    told = events.select(*by, F.col(time).alias("_at"), F.struct(time, *carry).alias("_event"))
+    asked = rows.select(*by, F.col(time).alias("_at"), F.struct(*rows.columns).alias("_row"))
+    both = told.unionByName(asked, allowMissingColumns=True).withColumn("_slice", bucket(F.col("_at")))
+    is_event = F.col("_row").isNull()
+    turn = is_event.asc() if strictly else is_event.desc()
+    later_first = Window.partitionBy(*by, "_slice").orderBy(F.desc("_at"), turn, F.desc("_event"))
+    both = both.withColumn("_found", F.last("_event", ignorenulls=True).over(later_first.rowsBetween(Window.unboundedPreceding, 0)))
+    slices = both.groupBy(*by, "_slice").agg(F.min("_event").alias("_first"))
+    beyond = Window.partitionBy(*by).orderBy(F.desc("_slice")).rowsBetween(Window.unboundedPreceding, -1)
+    slices = slices.select(*(F.col(k).alias(f"_k_{k}") for k in [*by, "_slice"]), F.min("_first").over(beyond).alias("_beyond"))
+    same = F.lit(True)
+    for k in [*by, "_slice"]:
+        same = same & F.col(k).eqNullSafe(F.col(f"_k_{k}"))
+    answered = both.where(F.col("_row").isNotNull()).join(slices, same)
+    return answered.select("_row.*", F.coalesce("_found", "_beyond").alias("next"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from headway.functions.time import floor_time, run_date, seconds_between
-from headway.operators.sequence import with_previous
+from headway.operators.sequence import with_next, with_previous
 
 DAY_SECONDS = 86400
 # Days of the week (0 is Monday) on which each service of the schedule runs.
@@ -245,3 +245,27 @@ def _headways_vs_schedule(
         "headway_seconds",
         "scheduled_headway_seconds",
     )
+
+
+def transfer_walk_times(landed: DataFrame, stops: DataFrame) -> DataFrame:
+    """Time from one train's stop at a station to a connecting route's next departure there.
+
+    A visit is a run seen stopped at a platform, from its first to its last sighting.
+    Output per station and pair of different routes: ``n_transfers`` (visits with a later
+    departure of the other route on any platform), ``min_seconds`` and
+    ``median_seconds``. Repeated landings change nothing.
+    """
+    stopped = landed.where((F.col("location_status") == "STOPPED_AT") & F.col("location").isNotNull() & F.col("route_id").isNotNull())
+    visits = stopped.groupBy("route_id", "start_date", "trip_id", "location").agg(
+        F.min("last_generated").alias("arrives"), F.max("last_generated").alias("departs")
+    )
+    parents = stops.select(F.col("stop_id").alias("location"), "parent_station")
+    visits = visits.join(parents, "location", "left").withColumn("station_id", F.coalesce("parent_station", "location"))
+    departures = visits.select("station_id", F.col("route_id").alias("to_route"), F.col("departs").alias("at")).distinct()
+    routes = departures.select("station_id", "to_route").distinct()
+    waiting = visits.select("station_id", F.col("route_id").alias("from_route"), F.col("arrives").alias("at")).join(routes, "station_id")
+    found = with_next(waiting.where("from_route <> to_route"), departures, ["station_id", "to_route"], "at").where("next IS NOT NULL")
+    found = found.withColumn("seconds", seconds_between("at", "next.at"))
+    return found.groupBy("station_id", "from_route", "to_route").agg(
+        F.count("*").alias("n_transfers"), F.min("seconds").alias("min_seconds"), F.median("seconds").alias("median_seconds")
+    )

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from headway.plans import feeds, lateness, realtime, schedule, storage, windows
+from headway.plans import feeds, lateness, realtime, schedule, storage, timetable, windows
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "scan_snapshots": realtime.scan_snapshots,
@@ -66,6 +66,14 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "replace_partitions": storage.replace_partitions,
     "ingest_windows": storage.ingest_windows,
     "staging_views": storage.staging_views,
+    "actual_stop_times": timetable.actual_stop_times,
+    "segment_speeds": timetable.segment_speeds,
+    "service_scorecard": timetable.service_scorecard,
+    "earliest_arrivals": timetable.earliest_arrivals,
+    "transfer_walk_times": timetable.transfer_walk_times,
+    "service_trend_features": timetable.service_trend_features,
+    "arrival_correction_model": timetable.arrival_correction_model,
+    "train_position_history": timetable.train_position_history,
 }
 
 

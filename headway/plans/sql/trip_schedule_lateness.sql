@@ -18,9 +18,10 @@ n AS (
 ),
 c AS (
   SELECT tr.trip_id AS schedule_trip_id, CASE WHEN strpos(tr.trip_id, '_') > 0 THEN substr(tr.trip_id, strpos(tr.trip_id, '_') + 1) END AS trip_key, st.stop_id,
-         TIMESTAMP '2026-01-05 00:00:00' + to_seconds(CASE WHEN regexp_matches(st.arrival_time, '^\s*(\d{1,3}):(\d{2}):(\d{2})\s*$') THEN CAST(regexp_extract(st.arrival_time, '^\s*(\d{1,3}):(\d{2}):(\d{2})\s*$', 1) AS INTEGER) * 3600 + CAST(regexp_extract(st.arrival_time, '^\s*(\d{1,3}):(\d{2}):(\d{2})\s*$', 2) AS INTEGER) * 60 + CAST(regexp_extract(st.arrival_time, '^\s*(\d{1,3}):(\d{2}):(\d{2})\s*$', 3) AS INTEGER) END) AS scheduled_arrival
+         max(TIMESTAMP '2026-01-05 00:00:00' + to_seconds(CASE WHEN regexp_matches(st.arrival_time, '^\s*(\d{1,3}):(\d{2}):(\d{2})\s*$') THEN CAST(regexp_extract(st.arrival_time, '^\s*(\d{1,3}):(\d{2}):(\d{2})\s*$', 1) AS INTEGER) * 3600 + CAST(regexp_extract(st.arrival_time, '^\s*(\d{1,3}):(\d{2}):(\d{2})\s*$', 2) AS INTEGER) * 60 + CAST(regexp_extract(st.arrival_time, '^\s*(\d{1,3}):(\d{2}):(\d{2})\s*$', 3) AS INTEGER) END)) AS scheduled_arrival
   FROM trips tr JOIN stop_times st ON st.trip_id = tr.trip_id
   WHERE strpos(tr.trip_id, '_') > 0
+  GROUP BY ALL
 )
 SELECT n.trip_id, n.stop_id, c.schedule_trip_id, n.route_id, n.updated_at,
        n.arrival AS predicted_arrival, c.scheduled_arrival,

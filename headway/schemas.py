@@ -158,6 +158,31 @@ TRANSFERS_SCHEMA = T.StructType(
     ]
 )
 
+# Stored timetables and positions of runs, by service date.
+ACTUAL_STOP_TIMES_SCHEMA = T.StructType(
+    [
+        T.StructField("feed_id", T.StringType()),
+        T.StructField("start_date", T.DateType()),
+        T.StructField("trip_id", T.StringType()),
+        T.StructField("stop_id", T.StringType()),
+        T.StructField("stop_order", T.IntegerType()),
+        T.StructField("arrival", T.TimestampNTZType()),
+        T.StructField("departure", T.TimestampNTZType()),
+    ]
+)
+POSITION_HISTORY_SCHEMA = T.StructType(
+    [
+        T.StructField("feed_id", T.StringType()),
+        T.StructField("start_date", T.DateType()),
+        T.StructField("trip_id", T.StringType()),
+        T.StructField("valid_from", T.TimestampNTZType()),
+        T.StructField("valid_to", T.TimestampNTZType()),
+        T.StructField("location", T.StringType()),
+        T.StructField("location_status", T.StringType()),
+        T.StructField("snapshots", T.ArrayType(T.TimestampNTZType())),
+    ]
+)
+
 # Schedule archive member for each static table, with its stored schema.
 STATIC_MEMBERS: dict[str, tuple[str, T.StructType]] = {
     "raw_stops": ("stops.txt", STOPS_SCHEMA),
@@ -178,4 +203,5 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
     "stop_times": STOP_TIMES_SCHEMA,
     "trips": TRIPS_SCHEMA,
     "shapes": SHAPES_SCHEMA,
+    "transfers": TRANSFERS_SCHEMA,
 }

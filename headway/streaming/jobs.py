@@ -130,12 +130,14 @@ def window_features_stream(
     the counts need; ``window_features`` drops what other batches repeat and counts.
     """
 
+    empty = [F.col(c).isNull() for c in CONTENT_COLUMNS]  # a hash alone skips nulls
+
     def rows(batch: DataFrame) -> DataFrame:
         return batch.select(
             partition_key(floor_time("last_generated")).alias("partition_key"),
             "route_id",
-            F.xxhash64(*CONTENT_COLUMNS).alias("content"),
-            F.xxhash64(F.lit(1), *CONTENT_COLUMNS).alias("check"),
+            F.xxhash64(*CONTENT_COLUMNS, *empty).alias("content"),
+            F.xxhash64(F.lit(1), *CONTENT_COLUMNS, *empty).alias("check"),
             F.col("underway").eqNullSafe(True).alias("underway"),
             F.col("has_delay_alert").eqNullSafe(True).alias("alert"),
         ).distinct()
