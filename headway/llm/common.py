@@ -7,7 +7,7 @@ import tempfile
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from headway.plans.common import shared_folder
+from headway.sinks import folders
 
 
 def use_checkpoints(spark: SparkSession) -> None:
@@ -34,15 +34,9 @@ def checkpointed(df: DataFrame) -> DataFrame:
 
 
 def stored(df: DataFrame) -> DataFrame:
-    """``df`` written once as Parquet to the checkpoint folder and read from there.
-
-    Like ``checkpointed``, but later joins see its real size. A checkpoint keeps the size
-    estimated for its plan, which loops of joins multiply without end.
-    """
+    """``df`` written once to the checkpoint folder and read from there with its real size."""
     use_checkpoints(df.sparkSession)
-    path = shared_folder(df.sparkSession, "stored")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return folders.stored(df)
 
 
 def connected_components(links: DataFrame) -> DataFrame:

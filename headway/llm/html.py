@@ -25,7 +25,7 @@ SURGE = 80
 # Comments, whole elements whose content is no text, declarations, and tags with their attributes.
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|noscript|template|textarea|title|iframe|svg|math|select|object|audio|video|canvas)\b[^>]*+>.*?(?:</(?P=raw)\s*+>|\Z)"
+    r"|<(?P<raw>script|style|noscript|template|textarea|title|iframe|svg|annotation|select|object|audio|video|canvas)\b[^>]*+>.*?(?:</(?P=raw)\s*+>|\Z)"
     r"|<(?P<close>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>(?:\"[^\"]*+\"|'[^']*+'|[^\"'>])*+)(?:>|\Z)"
     r"|</?[a-z][^>]*+(?:>|\Z)"
     r"|<[!?/][^>]*+(?:>|\Z)",
@@ -47,6 +47,12 @@ _ASIDE_NAME = re.compile(
     r"|breadcrumbs?|pagination|pager|footer|header|masthead|topbar|toolbar|share|sharing|social|related|recommended|widget|search)(?:$|[\s_-])",
     re.I,
 )
+# Of those, names of parts that never belong to an article, and words that may stand beside them.
+_FOREIGN = frozenset(
+    "ad ads advert adverts advertisement advertising banner sponsor sponsored promo promotion cookie cookies consent notice notices popup modal"
+    " newsletter subscribe signup comment comments commentlist respond replies disqus".split()
+)
+_PLAIN = frozenset("area bar block body bottom box container content inner item items left list main middle outer panel right section thread top unit widget wrap wrapper".split())
 _NAMES = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 
 
@@ -56,6 +62,7 @@ class Part:
 
     parent: int
     named: bool  # by its name alone
+    foreign: bool  # a name that no part of an article has
     in_article: int  # level of the place where it opens
     wraps: bool  # may be the wrapper of a whole article
     titled: bool = False
@@ -74,13 +81,22 @@ class Line:
     part: int
 
 
+def is_foreign(names: str) -> bool:
+    """Whether a name, as ``comments`` or ``cookie-notice-box``, says nothing but that the part is no article."""
+    for name in names.lower().split():
+        words = [word for word in re.split(r"[-_\d]+", name) if word]
+        if _FOREIGN.intersection(words) and _FOREIGN.union(_PLAIN).issuperset(words):
+            return True
+    return False
+
+
 def page_lines(page: str) -> tuple[list[Line], list[Part]]:
     """All lines of a page and its parts; the first part is the page itself.
 
     The edge of an article becomes ``WINDOW`` gaps, other edges between parts one.
     """
     lines: list[Line] = []
-    parts = [Part(0, False, 0, True)]
+    parts = [Part(0, False, False, 0, True)]
     words: list[str] = []
     linked = 0
     open_tags: list[str] = []
@@ -90,8 +106,14 @@ def page_lines(page: str) -> tuple[list[Line], list[Part]]:
     def level() -> int:
         return 2 if articles else 1 if mains else 0
 
-    def gap(count: int) -> None:
-        lines.extend([Line("", 0, 0, level(), open_parts[-1][1])] * count)
+    edge = ""
+
+    def gap(count: int, side: str = "") -> None:
+        """Blank lines; nested elements that open or close at the same place have one edge together."""
+        nonlocal edge
+        if not side or side != edge or lines and lines[-1].text:
+            lines.extend([Line("", 0, 0, level(), open_parts[-1][1])] * count)
+        edge = side
 
     def end_line() -> None:
         nonlocal linked
@@ -145,7 +167,7 @@ def page_lines(page: str) -> tuple[list[Line], list[Part]]:
                     if articles + mains < marked:
                         gap(WINDOW)
                     elif tag in _PARTS:
-                        gap(1)
+                        gap(1, "end")
             continue
         if tag in _VOID or token["attributes"].endswith("/"):
             continue
@@ -159,7 +181,7 @@ def page_lines(page: str) -> tuple[list[Line], list[Part]]:
         named = not by_tag and tag not in ("html", "body") and not marked and bool(_ASIDE_NAME.search(names))
         if by_tag or named:
             end_line()
-            parts.append(Part(open_parts[-1][1], named, level(), named or tag == "form"))
+            parts.append(Part(open_parts[-1][1], named, named and is_foreign(names), level(), named or tag == "form"))
             open_parts.append((len(open_tags), len(parts) - 1))
         open_tags.append(tag)
         links += tag == "a"
@@ -171,7 +193,7 @@ def page_lines(page: str) -> tuple[list[Line], list[Part]]:
             articles += tag == "article"
             mains += tag == "main"
         elif tag in _PARTS:
-            gap(1)
+            gap(1, "start")
     text(page[at:])
     end_line()
     return lines, parts
@@ -182,8 +204,9 @@ def hidden_parts(lines: list[Line], parts: list[Part]) -> list[bool]:
 
     The part with most text of its own holds the article, where text in a part set
     apart counts a tenth unless the page's title or main element is there. Neither it
-    nor what is around it is hidden. Inside an article a name alone hides nothing:
-    the part must also be mostly links, or have no heading and too little text to surge.
+    nor what is around it is hidden. Inside an article a
+    name such as ``related`` alone hides nothing: the part must also be mostly links, or have
+    no heading and too little text to surge. Comments, adverts and notices are hidden anywhere.
     """
     size, whole = [0] * len(parts), [0] * len(parts)
     linked = [0] * len(parts)
@@ -205,7 +228,7 @@ def hidden_parts(lines: list[Line], parts: list[Part]) -> list[bool]:
         if i in around:
             continue
         agreed = 2 * linked[i] > whole[i] or size[i] < SURGE and not part.headed
-        hidden[i] = hidden[part.parent] or not part.named or part.in_article < article or agreed
+        hidden[i] = hidden[part.parent] or not part.named or part.foreign or part.in_article < article or agreed
     return hidden
 
 

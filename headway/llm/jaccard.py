@@ -25,6 +25,8 @@ from headway.llm.common import connected_components, stored
 # Counters of shingles by hash: they only rank shingles by frequency, so clashes cost time, never links.
 SLOT_BITS = 20
 BLOCK_SLOTS = 4096
+# Bits that tell which documents are needed whole (8 MB for 2^26).
+KEY_BITS = 26
 _MIX = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)
 
 
@@ -147,7 +149,10 @@ class _Verifier:
         side = lambda name: self.sets.select(F.col("set").alias(name), *(F.col(c).alias(f"{c}_{name}") for c in ("second", "third")))
         near = pairs.join(side("a"), "a").join(side("b"), "b")
         near = stored(near.where(F.arrays_overlap("second_a", "second_b") & F.arrays_overlap("third_a", "third_b")).select("a", "b"))
-        wanted = near.select(F.explode(F.array("a", "b")).alias("set")).distinct().join(self.sets.select("set", "row_key", "digest"), "set")
+        if near.isEmpty():
+            return near
+        wanted = near.select(F.explode(F.array("a", "b")).alias("set")).distinct()
+        wanted = stored(wanted.join(self.sets.select("set", "row_key", "digest"), "set"))
         whole = stored(self._whole_sets(wanted))
         side = lambda name: whole.select(F.col("set").alias(name), F.col("tokens").alias(f"tokens_{name}"))
         both = near.join(side("a"), "a").join(side("b"), "b")
@@ -156,19 +161,30 @@ class _Verifier:
         return stored(both.where(100 * shared >= self.percent * union).select("a", "b"))
 
     def _whole_sets(self, wanted: DataFrame) -> DataFrame:
-        """Tokens of the wanted sets, from the text of one document each."""
-        size = self.shingle_words
+        """Tokens of the wanted sets, from the text of one document each.
+
+        A bitmap of fixed size tells tasks which documents may be wanted, so that only the
+        sets of those are shuffled, never all texts.
+        """
+        size, bits = self.shingle_words, 1 << KEY_BITS
+        slot = F.pmod("row_key", F.lit(bits))
+        bitmaps = wanted.groupBy(F.shiftright(slot, 15).alias("block")).agg(F.bitmap_construct_agg(slot.bitwiseAND(F.lit(32767))).alias("bits"))
+        table = np.zeros((bits >> 15, 4096), np.uint8)
+        for row in bitmaps.collect():  # 4096 bytes a block
+            table[row["block"]] = np.frombuffer(row["bits"], np.uint8)
+        shared = self.docs.sparkSession.sparkContext.broadcast(table.reshape(-1))
 
         def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                sets = shingle_sets(batch.column(2), size)
-                same = [xxhash.xxh3_128_digest(s.tobytes()) == d for s, d in zip(sets, batch.column(1).to_pylist())]
+                at = batch.column(0).to_numpy(zero_copy_only=False) % bits
+                found = batch.filter(pa.array(shared.value[at >> 3] >> (at & 7).astype(np.uint8) & 1 == 1))
+                sets = shingle_sets(found.column(1), size)
+                digests = pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary())
                 lists = pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))
-                found = pa.RecordBatch.from_arrays([batch.column(0), lists], ["set", "tokens"])
-                yield found.filter(pa.array(same, pa.bool_()))
+                yield pa.RecordBatch.from_arrays([found.column(0), digests, lists], ["row_key", "digest", "tokens"])
 
-        texts = self.docs.join(wanted, "row_key").select("set", "digest", "text")
-        return texts.mapInArrow(tokens, "set long, tokens array<long>").dropDuplicates(["set"])
+        found = self.docs.select("row_key", "text").mapInArrow(tokens, "row_key long, digest binary, tokens array<long>")
+        return found.join(wanted, ["row_key", "digest"]).select("set", "tokens").dropDuplicates(["set"])
 
 
 def _pairs(left: DataFrame, right: DataFrame, percent: int, *conditions: Column) -> DataFrame:

@@ -156,11 +156,13 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, tables: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """A sample of the documents whose tokens follow the target shares."""
-    rows = docs.withColumns({"_topic": mixing.topic(F.col("text")), "_tokens": mixing.count_words(F.col("text"))})
-    margins = ("source", "lang", "_topic")
-    cells = mixing.calibrate(rows, margins, "_tokens", SHARES)
-    found = mixing.with_probability(rows, margins, cells)
-    return found.where(mixing.drawn(F.col("probability"), "doc_id", "text")).select(*docs.columns)
+    text = F.col("text")
+    rows = docs.select(
+        F.struct(*docs.columns).alias("row"), "source", "lang", mixing.topic(text).alias("topic"), mixing.count_words(text).alias("tokens")
+    )
+    cells = mixing.calibrate(rows, MARGINS, "tokens", SHARES)
+    found = mixing.with_probability(rows, MARGINS, cells)
+    return found.where(mixing.drawn(F.col("probability"), "row.doc_id", "row.text")).select("row.*")
 
 
 def pack_corpus(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from headway.llm.common import stored
+
 UNDETERMINED = "und"
 # The sample the field is fitted on: documents a language, and the longest text taken whole.
 SAMPLE_PER_LANGUAGE = 300
@@ -311,23 +313,24 @@ def excerpt(text: Column) -> Column:
 def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", per_language: int = SAMPLE_PER_LANGUAGE) -> Field | None:
     """Fit a field to a bounded sample of labelled documents.
 
-    About ``per_language`` documents of each language take part, chosen by a hash of
-    the text; of texts over ``SAMPLE_MAX_CHARS`` characters it learns from excerpts.
-    Null texts and null languages are left out. ``None`` if nothing can be learned.
+    About ``per_language`` different texts of each language take part (all, if it has fewer),
+    chosen by a hash. However often a text is repeated, it is learned once, so copies
+    neither hide a language nor crowd out other texts. Of texts over ``SAMPLE_MAX_CHARS`` characters
+    it learns from excerpts. Null texts and null languages are left out. ``None`` if
+    nothing can be learned.
     """
     usable = docs.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where(
         F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
     )
-    counts = {r["lang"]: r["n"] for r in usable.groupBy("lang").agg(F.count("*").alias("n")).collect()}
-    if not counts:
-        return None
-    drawn = F.pmod(F.xxhash64("text", F.lit(11)), F.lit(1_000_000)) / 1_000_000
-    share = F.create_map(*(F.lit(x) for lang, n in counts.items() for x in (lang, per_language / n)))
-    part = excerpt(F.col("text")).alias("text")
-    sample = usable.where(drawn < share[F.col("lang")]).select(part, "lang").limit(3 * per_language * len(counts)).collect()
-    if not sample:
-        sample = usable.select(part, "lang").limit(per_language).collect()
-    return fit_field([r["text"] for r in sample], [r["lang"] for r in sample])
+    usable = usable.withColumn("hash", F.xxhash64("text"))
+    different = stored(usable.select("lang", "hash").distinct())
+    counts = different.groupBy("lang").agg((F.lit(float(per_language)) / F.count("*")).alias("share"))
+    drawn = F.pmod(F.xxhash64("hash", F.lit(11)), F.lit(1_000_000)) / 1_000_000
+    chosen = different.join(counts, "lang").where(drawn < F.col("share")).select("lang", "hash")
+    # A bounded number of hashes for each language, so every executor can hold them.
+    sample = usable.join(F.broadcast(chosen), ["lang", "hash"]).groupBy("lang", "hash").agg(F.min(excerpt(F.col("text"))).alias("text"))
+    sample = sample.orderBy("lang", "hash").collect()
+    return fit_field([r["text"] for r in sample], [r["lang"] for r in sample]) if sample else None
 
 
 def _predictor(model):

@@ -93,8 +93,9 @@ def calibrate(
     if few:  # one partition: the small sums and joins below need no shuffle
         cells = cells.coalesce(1)
     total = cells.agg(F.sum("tokens")).first()[0] or 0
+    summed = cells
     for margin, name in zip(margins, names):
-        cells = cells.join(_targets(cells.select(name, "tokens"), name, (shares or {}).get(margin, {}), power), name)
+        cells = cells.join(_targets(summed.select(name, "tokens"), name, (shares or {}).get(margin, {}), power), name)
     cells = checkpointed(cells.withColumn("probability", F.lit(float(keep))))
     fit = _fit_in_one_task if few else _fit_by_joins
     return fit(cells, names, keep * total, rounds if total else 0, tolerance).select(*names, "tokens", "probability")
@@ -140,12 +141,15 @@ def _fit_by_joins(cells: DataFrame, names: Sequence[str], kept: float, rounds: i
 
 
 def with_probability(docs: DataFrame, margins: Sequence[str], cells: DataFrame) -> DataFrame:
-    """``docs`` with the ``probability`` of their cell."""
+    """``docs`` with the ``probability`` of their cell, in place of a column of that name.
+
+    Null values of a margin are a value of their own. No documents give no rows.
+    """
     names = [f"m{i}" for i in range(len(margins))]
     table = cells.select(*(F.col(n).alias(f"_{n}") for n in names), "probability")
     if cells.count() <= FEW_CELLS:
         table = F.broadcast(table)
-    keyed = docs.withColumns({f"_{n}": _key(m) for m, n in zip(margins, names)})
+    keyed = docs.drop("probability").withColumns({f"_{n}": _key(m) for m, n in zip(margins, names)})
     return keyed.join(table, [f"_{n}" for n in names]).drop(*(f"_{n}" for n in names))
 
 

@@ -292,5 +292,5 @@ def drop_near_duplicates(
     found = near_duplicates(docs, shingle_words, max_distance, id_col, text_col)
     first = found.where(F.col(id_col).eqNullSafe(F.col("component_id")))
     kept = checkpointed(first.groupBy("component").agg(F.min("row_key").alias("_row_key")).select("_row_key"))
-    keyed = docs.withColumn("_row_key", F.xxhash64(F.col(id_col), F.col(text_col)))
-    return keyed.join(kept, "_row_key", "left_semi").dropDuplicates(["_row_key"]).drop("_row_key")
+    keyed = docs.select(F.struct(*docs.columns).alias("_row"), F.xxhash64(F.col(id_col), F.col(text_col)).alias("_row_key"))
+    return keyed.join(kept, "_row_key", "left_semi").dropDuplicates(["_row_key"]).select("_row.*")

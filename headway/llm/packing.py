@@ -26,6 +26,8 @@ from headway.llm.common import checkpointed
 END_OF_DOCUMENT = 2
 # Parts into which the pieces of one length are ranked, so that a frequent length has no single task.
 RANK_PARTS = 64
+# Parts of the fitted repeat counts that a plan may use.
+PATTERN_SHARES = (1, 0.9, 0.7, 0.4, 0)
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPECIAL = {"<|endoftext|>": 50256}
 
@@ -165,14 +167,25 @@ def best_fit(histogram: np.ndarray) -> list[tuple[tuple[int, ...], int]]:
 
 
 def packing_plan(histogram: np.ndarray) -> list[tuple[tuple[int, ...], int]]:
-    """Contents of all sequences: tuples of lengths, each with the number of sequences that hold it."""
+    """Contents of all sequences: tuples of lengths, each with the number of sequences that hold it.
+
+    Exact patterns can use up the short lengths that would fill gaps later. So parts of the
+    fitted repeat counts are tried too, down to none, and the plan with fewest sequences wins.
+    """
+    plans = [_fitted_plan(histogram, share) for share in PATTERN_SHARES]
+    return min(plans, key=lambda plan: sum(times for _, times in plan))
+
+
+def _fitted_plan(histogram: np.ndarray, share: float) -> list[tuple[tuple[int, ...], int]]:
+    """Plan that uses each fitted pattern for ``share`` of its repeats and packs the rest by best fit."""
     left, plan = histogram.astype(np.int64).copy(), []
-    while fitted := fit_patterns(left):
+    while share and (fitted := fit_patterns(left)):
+        fitted = [(lengths, int(times * share)) for lengths, times in fitted if int(times * share)]
         plan += fitted
         for lengths, times in fitted:
             for length in lengths:
                 left[length] -= times
-        if sum(times for _, times in fitted) < 16:
+        if share < 1 or sum(times for _, times in fitted) < 16:
             break
     return plan + best_fit(left)
 
@@ -196,10 +209,14 @@ def pack(pieces: DataFrame, capacity: int = 1024, length_col: str = "length") ->
 
     Lengths lie between 1 and ``capacity``. The pieces of a sequence follow each other
     without gaps from offset 0. All rows and columns are kept; what a row carries
-    is shuffled once, so pass digests or keys rather than long texts. No rows
-    give no rows.
+    is shuffled once, so pass digests or keys rather than long texts. A piece of full
+    length has a sequence of its own and is not shuffled. Columns named like the new
+    ones are replaced. No rows give no rows.
     """
+    pieces = pieces.drop("sequence_id", "offset")
     numbered = checkpointed(pieces.withColumn("_row", F.monotonically_increasing_id()))
+    whole = numbered.where(F.col(length_col) == capacity)
+    numbered = numbered.where(F.col(length_col) != capacity)
     numbered = numbered.withColumn("_part", F.col("_row") % RANK_PARTS)
     counts = numbered.groupBy(F.col(length_col).alias("_n"), F.col("_part").alias("_p")).count()
     earlier = Window.partitionBy("_n").orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
@@ -207,7 +224,8 @@ def pack(pieces: DataFrame, capacity: int = 1024, length_col: str = "length") ->
     histogram = np.zeros(capacity + 1, np.int64)
     for row in counts.groupBy("_n").agg(F.sum("count").alias("count")).collect():  # one row a length
         histogram[row["_n"]] = row["count"]
-    found = pieces.sparkSession.sparkContext.broadcast(slots(packing_plan(histogram), capacity))
+    plan = packing_plan(histogram)
+    found = pieces.sparkSession.sparkContext.broadcast(slots(plan, capacity))
 
     @F.pandas_udf("sequence_id long, offset long")
     def place(length: pd.Series, rank: pd.Series) -> pd.DataFrame:
@@ -227,7 +245,8 @@ def pack(pieces: DataFrame, capacity: int = 1024, length_col: str = "length") ->
     # At most capacity x RANK_PARTS rows, so every executor can hold them.
     ranked = ranked.join(F.broadcast(counts), (F.col(length_col) == F.col("_n")) & (F.col("_part") == F.col("_p")))
     ranked = ranked.withColumn("_slot", place(F.col(length_col), F.col("_before") + F.col("_rank")))
-    return ranked.select(*pieces.columns, "_slot.sequence_id", "_slot.offset")
+    whole = whole.select(*pieces.columns, (F.col("_row") + sum(times for _, times in plan)).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
+    return ranked.select(*pieces.columns, "_slot.sequence_id", "_slot.offset").unionByName(whole)
 
 
 def sequences(packed: DataFrame) -> DataFrame:

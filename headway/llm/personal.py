@@ -202,8 +202,9 @@ def redact(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
     Overlapping spans become one. Null texts stay null; other columns and all rows stay.
     """
-    found = find_personal_data(docs, text_col)
-    text = F.col(text_col)
+    # The row travels as one value, so that no column of its own can clash.
+    found = find_personal_data(docs.select(F.struct(*docs.columns).alias("_row"), F.col(text_col).alias("_text")), "_text")
+    text = F.col("_text")
 
     def cut(state: Column, span: Column) -> Column:
         kept = F.substring(text, state["at"] + 1, span["start"] - state["at"])
@@ -217,4 +218,5 @@ def redact(docs: DataFrame, text_col: str = "text") -> DataFrame:
     clean = F.aggregate(
         "_spans", start, cut, lambda s: F.concat(F.array_join(s["parts"], ""), F.substring(text, s["at"] + 1, F.length(text)))
     )
-    return found.withColumn(text_col, F.when(F.size("_spans") > 0, clean).otherwise(text)).drop("_plain", "_spans")
+    redacted = F.when(F.size("_spans") > 0, clean).otherwise(text)
+    return found.select(*((redacted if name == text_col else F.col("_row")[name]).alias(name) for name in docs.columns))

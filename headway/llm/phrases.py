@@ -24,9 +24,11 @@ from headway.llm.common import stored
 
 UNKNOWN_LANGUAGE = "und"
 # Text that a task counts at a time, and text whose phrases share a bucket on average.
-CHUNK_BYTES = 16 << 20
-BUCKET_BYTES = 32 << 20
+CHUNK_BYTES = 4 << 20
+BUCKET_BYTES = 16 << 20
 LEAST_BUCKETS = 64
+# Phrases that a bucket sorts at a time.
+SORTED_ROWS = 1 << 19
 # Parts in which the best phrases of a language are first sought.
 TOP_PARTS = 256
 _BREAKS = "[.,;:!?\n\x0b\x0c\r]"
@@ -113,14 +115,15 @@ def _count_chunks(max_words: int, buckets: int):
         rows, counts = _chunk_phrases(ids, max_words)
         hashes = np.fromiter(map(xxhash.xxh64_intdigest, words.to_pylist()), np.uint64, len(words))
         hashes = np.r_[hashes, np.uint64(0)]  # for -1
-        mixed = (hashes[rows] * factors).sum(axis=1, dtype=np.uint64)
+        mixed = sum(hashes[rows[:, i]] * factor for i, factor in enumerate(factors))
         bucket = ((mixed ^ mixed >> np.uint64(31)) % np.uint64(buckets)).astype(np.int32)
         order = np.argsort(bucket, kind="stable")
         for part in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1):
-            used, local = np.unique(rows[part], return_inverse=True)
-            ended = int(used[0] < 0)
-            local = (local.reshape(-1, max_words) - ended).astype("<i4")
-            yield int(bucket[part[0]]), lang, words.take(pa.array(used[ended:])), local.tobytes(), counts[part].astype("<i8").tobytes()
+            used = np.zeros(len(words) + 1, bool)
+            used[rows[part]] = True
+            used[-1] = False  # where -1 points to
+            local = np.where(used, np.cumsum(used, dtype=np.int32) - 1, -1).astype("<i4")[rows[part]]
+            yield int(bucket[part[0]]), lang, words.filter(pa.array(used[:-1])), local.tobytes(), counts[part].astype("<i4").tobytes()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -135,7 +138,7 @@ def _count_chunks(max_words: int, buckets: int):
                         [
                             pa.array(found[0], pa.int32()),
                             pa.array(found[1], pa.string()),
-                            pa.array([w.to_pylist() for w in found[2]], pa.list_(pa.string())),
+                            pa.ListArray.from_arrays(np.cumsum([0, *map(len, found[2])], dtype=np.int32), pa.concat_arrays(found[2])),
                             pa.array(found[3], pa.binary()),
                             pa.array(found[4], pa.binary()),
                         ],
@@ -148,6 +151,11 @@ def _count_chunks(max_words: int, buckets: int):
 def _frequent(max_words: int, least: int):
     """Body of a bucket: phrases counted by many chunks in, frequent phrases with their total out."""
 
+    def heavy(rows: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        order, starts, ends = equal_partitions(np.ascontiguousarray(rows.T), weights, least)
+        before = np.r_[0, np.cumsum(weights[order], dtype=np.int64)]
+        return rows[order[starts]], before[ends] - before[starts]
+
     def merge(table: pa.Table) -> pa.Table:
         out = []
         for lang in pc.unique(table["lang"]).to_pylist():
@@ -158,12 +166,10 @@ def _frequent(max_words: int, least: int):
             base = np.cumsum(np.r_[0, pc.list_value_length(lists).to_numpy(zero_copy_only=False)])
             rows = [np.frombuffer(p, "<i4").reshape(-1, max_words) for p in part["phrases"].to_pylist()]
             rows = np.concatenate([ids[np.where(r >= 0, r + b, -1)] for r, b in zip(rows, base)])
-            weights = np.concatenate([np.frombuffer(c, "<i8") for c in part["counts"].to_pylist()])
-            order, starts, ends = equal_partitions(list(rows.T), weights, least)
-            if not len(starts):
-                continue
-            before = np.r_[0, np.cumsum(weights[order])]
-            found, totals = rows[order[starts]], before[ends] - before[starts]
+            weights = np.concatenate([np.frombuffer(c, "<i4") for c in part["counts"].to_pylist()])
+            turns = 1 + len(rows) // SORTED_ROWS
+            found, totals = zip(*(heavy(rows[turn], weights[turn]) for turn in (rows[:, 0] % turns == i for i in range(turns))))
+            found, totals = np.concatenate(found), np.concatenate(totals)
             size = (found >= 0).sum(axis=1)
             for n in np.unique(size):
                 here = size == n

@@ -39,6 +39,15 @@ def test_plan_uses_every_length_once_and_fills_sequences():
     assert total(plan) <= total(packing.best_fit(histogram)) + 2
 
 
+@pytest.mark.parametrize("seed", range(6))
+def test_plan_needs_no_more_sequences_than_best_fit(seed):
+    rng = np.random.default_rng(seed)
+    total = lambda groups: sum(times for _, times in groups)
+    for lengths in (rng.integers(1, 65, 3000), rng.integers(20, 65, 3000), np.minimum(64, rng.geometric(0.05, 3000)), rng.choice([17, 23, 31, 40], 3000)):
+        histogram = np.bincount(lengths, minlength=65)
+        assert total(packing.packing_plan(histogram)) <= total(packing.best_fit(histogram))
+
+
 @pytest.mark.parametrize("lengths", [[], [3], [64] * 5, [33] * 7, [1] * 200, [40, 30, 20, 10, 5]])
 def test_best_fit_places_everything(lengths):
     histogram = np.bincount(np.array(lengths, int), minlength=65)

@@ -82,6 +82,27 @@ def test_names_alone_hide_no_section_of_an_article(name):
     assert html.main_text(page) == f"T\n{LONG}\nS\nRare."
 
 
+@pytest.mark.parametrize(
+    "part",
+    [
+        f"<div class='comments'>{LONG}</div>",
+        f"<div class='advert'>{LONG}</div>",
+        f"<div class='cookie-notice box'>{LONG}</div>",
+        f"<section id='comments'><h3>Comments</h3><p>{LONG}</p><p>{LONG}</p></section>",
+        f"<div id='comment-list-2'><h3>3 replies</h3>{LONG}</div>",
+    ],
+)
+def test_comments_adverts_and_notices_inside_an_article_go(part):
+    assert html.main_text(f"<article><h1>T</h1><p>{LONG}</p>{part}<p>End.</p></article>") == f"T\n{LONG}\nEnd."
+
+
+def test_short_blocks_in_nested_elements_and_formulas_stay():
+    nested = "<div><div><p>The end.</p></div></div>"
+    assert html.main_text(f"<body><div><div><h1>T</h1><p>{LONG}</p></div></div>{nested}</body>") == f"T\n{LONG}\nThe end."
+    formula = "<p>So <math><mi>x</mi><mo>=</mo><mn>2</mn></math> holds.</p>"
+    assert html.main_text(f"<article><p>{LONG}</p>{formula}</article>") == f"{LONG}\nSo x=2 holds."
+
+
 def test_window_sums_find_a_body_outside_article_elements():
     teasers = "<article><h3>Next</h3><p>" + "tease " * 20 + "</p></article>"
     body = f"<div><h1>T</h1><p>{LONG}</p><p>{LONG}</p></div>"
@@ -192,6 +213,16 @@ def test_languages_of_long_texts_are_learned(spark):
         assert sorted((r["doc_id"], r["lang"]) for r in found.collect()) == sorted((r["doc_id"], r["lang"]) for r in part.collect())
 
 
+def test_copies_of_one_text_neither_hide_a_language_nor_crowd_out_others(spark):
+    rng = random.Random(6)
+    rows = [(prose(rng, WORDS["en"], 40), "en") for _ in range(60)] + [(prose(rng, WORDS["de"], 40), "de")] * 3000
+    copied = [(prose(rng, WORDS["fr"], 40), "fr")] * 3000 + [(prose(rng, WORDS["fr"], 40), "fr") for _ in range(30)]
+    field = language.train(spark.createDataFrame(rows + copied, "text string, lang string"), per_language=50)
+    tests = [(lang, prose(rng, WORDS[lang], 40)) for lang in ("en", "de", "fr") for _ in range(5)]
+    found = language.identify(spark.createDataFrame(tests, "doc_id string, text string"), field)
+    assert all(r["doc_id"] == r["lang_pred"] for r in found.collect())
+
+
 def test_documents_stay_where_none_has_a_language(spark):
     docs = spark.createDataFrame([(1, "some text", None), (2, "12 !?", None), (3, None, None)], "doc_id long, text string, lang string")
     assert [tuple(r) for r in jobs.keep_known_languages(spark, docs, "").collect()] == [(1, "some text", "und")]
