@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -106,6 +107,20 @@ def _chunk_phrases(ids: np.ndarray, max_words: int) -> tuple[np.ndarray, np.ndar
     return np.concatenate(rows), np.concatenate(counts)
 
 
+def packed_rows(rows: np.ndarray, counts: np.ndarray) -> tuple[bytes, bytes]:
+    """Rows of word numbers (from -1) and their counts, sorted and compressed column by column."""
+    order = np.lexsort(rows.T[::-1])
+    columns = np.ascontiguousarray(rows[order].T) + 1
+    pack = zstandard.ZstdCompressor(level=1).compress
+    return tuple(pack(bytes([kind.itemsize]) + values.astype(kind).tobytes()) for values in (columns, counts[order]) for kind in [np.min_scalar_type(values.max())])
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    """Numbers of one part of ``packed_rows``."""
+    plain = zstandard.ZstdDecompressor().decompress(data)
+    return np.frombuffer(plain, f"u{plain[0]}", offset=1)
+
+
 def _count_chunks(max_words: int, buckets: int):
     """Task body: texts with their language in, counted phrases by bucket out."""
     factors = np.array([2 * xxhash.xxh64_intdigest(str(i), 5) % 2**64 | 1 for i in range(max_words)], np.uint64)
@@ -122,10 +137,11 @@ def _count_chunks(max_words: int, buckets: int):
             used = np.zeros(len(words) + 1, bool)
             used[rows[part]] = True
             used[-1] = False  # where -1 points to
-            local = np.where(used, np.cumsum(used, dtype=np.int32) - 1, -1).astype("<i4")[rows[part]]
-            yield int(bucket[part[0]]), lang, words.filter(pa.array(used[:-1])), local.tobytes(), counts[part].astype("<i4").tobytes()
+            local = np.where(used, np.cumsum(used, dtype=np.int32) - 1, -1)[rows[part]]
+            yield int(bucket[part[0]]), lang, words.filter(pa.array(used[:-1])), *packed_rows(local, counts[part])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pack = zstandard.ZstdCompressor(level=1).compress
         for batch in batches:
             table = pa.table(batch.columns, ["lang", "text"])
             for lang in pc.unique(table["lang"]).to_pylist():
@@ -134,11 +150,13 @@ def _count_chunks(max_words: int, buckets: int):
                 edges = np.r_[0, np.flatnonzero(np.diff(turn)) + 1, len(texts)]
                 for a, b in zip(edges, edges[1:]):
                     found = list(zip(*dealt(lang, texts[a:b])))
+                    lists = pa.ListArray.from_arrays(np.cumsum([0, *map(len, found[2])], dtype=np.int32), pa.concat_arrays(found[2]))
+                    lines = pc.binary_join(lists, "\n").cast(pa.binary()).to_pylist()
                     yield pa.RecordBatch.from_arrays(
                         [
                             pa.array(found[0], pa.int32()),
                             pa.array(found[1], pa.string()),
-                            pa.ListArray.from_arrays(np.cumsum([0, *map(len, found[2])], dtype=np.int32), pa.concat_arrays(found[2])),
+                            pa.array(map(pack, lines), pa.binary()),
                             pa.array(found[3], pa.binary()),
                             pa.array(found[4], pa.binary()),
                         ],
@@ -160,13 +178,14 @@ def _frequent(max_words: int, least: int):
         out = []
         for lang in pc.unique(table["lang"]).to_pylist():
             part = table.filter(pc.equal(table["lang"], lang))
-            lists = part["words"].combine_chunks()
+            lines = pa.array([zstandard.ZstdDecompressor().decompress(w) for w in part["words"].to_pylist()], pa.binary()).cast(pa.string())
+            lists = pc.split_pattern(lines, "\n")
             words = lists.flatten().dictionary_encode()
             ids = np.r_[words.indices.to_numpy(zero_copy_only=False).astype(np.int32), np.int32(-1)]
             base = np.cumsum(np.r_[0, pc.list_value_length(lists).to_numpy(zero_copy_only=False)])
-            rows = [np.frombuffer(p, "<i4").reshape(-1, max_words) for p in part["phrases"].to_pylist()]
+            rows = [unpacked(p).reshape(max_words, -1).T.astype(np.int64) - 1 for p in part["phrases"].to_pylist()]
             rows = np.concatenate([ids[np.where(r >= 0, r + b, -1)] for r, b in zip(rows, base)])
-            weights = np.concatenate([np.frombuffer(c, "<i4") for c in part["counts"].to_pylist()])
+            weights = np.concatenate([unpacked(c).astype(np.int64) for c in part["counts"].to_pylist()])
             turns = 1 + len(rows) // SORTED_ROWS
             found, totals = zip(*(heavy(rows[turn], weights[turn]) for turn in (rows[:, 0] % turns == i for i in range(turns))))
             found, totals = np.concatenate(found), np.concatenate(totals)
@@ -196,7 +215,7 @@ def phrase_counts(docs: DataFrame, max_words: int = 3, least: int = 10, text_col
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(LEAST_BUCKETS, size // BUCKET_BYTES)
     counted = texts.mapInArrow(
-        _count_chunks(max_words, buckets), "bucket int, lang string, words array<string>, phrases binary, counts binary"
+        _count_chunks(max_words, buckets), "bucket int, lang string, words binary, phrases binary, counts binary"
     )
     return counted.groupBy("bucket").applyInArrow(_frequent(max_words, least), "lang string, phrase string, size int, count long")
 
