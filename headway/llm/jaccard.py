@@ -17,14 +17,17 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from headway.llm.common import connected_components, stored
 
 # Counters of shingles by hash: they only rank shingles by frequency, so clashes cost time, never links.
-SLOT_BITS = 20
-BLOCK_SLOTS = 4096
+SLOT_BITS = 22
+BLOCK_SLOTS = 1 << 16
+# Texts that a task turns into sets at a time.
+TEXTS = 1000
 # Bits that tell which documents are needed whole (8 MB for 2^26).
 KEY_BITS = 26
 _MIX = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)
@@ -58,6 +61,13 @@ def shingle_sets(texts: pa.Array, shingle_words: int = 3) -> list[np.ndarray]:
     return sets
 
 
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``TEXTS``, so that few sets are held at once."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, TEXTS):
+            yield batch.slice(at, TEXTS)
+
+
 def _slots(tokens: np.ndarray) -> np.ndarray:
     return (tokens >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
 
@@ -67,28 +77,26 @@ def shingle_frequencies(docs: DataFrame, shingle_words: int, text_col: str) -> n
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1 << SLOT_BITS, np.int64)
-        for batch in batches:
-            found = shingle_sets(batch.column(0), shingle_words)
-            if found:
-                counts += np.bincount(_slots(np.concatenate(found)), minlength=len(counts))
+        for batch in _parts(batches):
+            np.add.at(counts, _slots(np.concatenate(shingle_sets(batch.column(0), shingle_words))), 1)
         yield from blocks(dict(enumerate(counts.reshape(-1, BLOCK_SLOTS))))
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for block, counts in zip(*(column.to_pylist() for column in batch.columns)):
-                sums[block] = sums.get(block, 0) + np.frombuffer(counts, np.int64)
+                sums[block] = sums.get(block, 0) + np.frombuffer(zstandard.ZstdDecompressor().decompress(counts), np.int64)
         yield from blocks(sums)
 
     def blocks(counts: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
-        columns = [pa.array(list(counts), pa.int32()), pa.array([c.tobytes() for c in counts.values()], pa.binary())]
+        columns = [pa.array(list(counts), pa.int32()), pa.array([zstandard.ZstdCompressor(level=1).compress(c.tobytes()) for c in counts.values()], pa.binary())]
         yield pa.RecordBatch.from_arrays(columns, ["block", "counts"])
 
     kind = "block int, counts binary"
     summed = docs.select(F.col(text_col).cast("string")).mapInArrow(count, kind).repartition("block").mapInArrow(add, kind)
-    table = np.zeros(((1 << SLOT_BITS) // BLOCK_SLOTS, BLOCK_SLOTS), np.int64)
-    for row in summed.collect():  # 8 bytes a slot
-        table[row["block"]] = np.frombuffer(row["counts"], np.int64)
+    table = np.zeros(((1 << SLOT_BITS) // BLOCK_SLOTS, BLOCK_SLOTS), np.uint32)
+    for row in summed.collect():  # a fixed number of slots
+        table[row["block"]] = np.minimum(np.frombuffer(zstandard.ZstdDecompressor().decompress(row["counts"]), np.int64), 2**32 - 1)
     return table.reshape(-1)
 
 
@@ -102,7 +110,7 @@ def _sketches(shingle_words: int, percent: int, frequencies):
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = frequencies.value
-        for batch in batches:
+        for batch in _parts(batches):
             sets = shingle_sets(batch.column(batch.num_columns - 1), shingle_words)
             prefixes = [[], [], []]
             for tokens in sets:
@@ -175,7 +183,7 @@ class _Verifier:
         shared = self.docs.sparkSession.sparkContext.broadcast(table.reshape(-1))
 
         def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in _parts(batches):
                 at = batch.column(0).to_numpy(zero_copy_only=False) % bits
                 found = batch.filter(pa.array(shared.value[at >> 3] >> (at & 7).astype(np.uint8) & 1 == 1))
                 sets = shingle_sets(found.column(1), size)
