@@ -44,7 +44,7 @@ def ingest_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def store_all(spark: SparkSession, tables_dir: str, root: str) -> None:
     """Store the four raw tables under ``root``: realtime by window, schedule whole."""
-    ingest.ingest_windows(landed(spark, tables_dir), root)
+    ingest.store_windows(landed(spark, tables_dir), root)
     tables.replace_table(read_table(spark, tables_dir, "stops"), os.path.join(root, "raw_stops"))
     tables.replace_table(read_table(spark, tables_dir, "stop_times"), os.path.join(root, "raw_stop_times"))
 

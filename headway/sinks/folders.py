@@ -36,7 +36,18 @@ def named_folders(spark: SparkSession, path: str, prefix: str) -> list[str]:
     return [name[len(prefix) :] for name in names if name.startswith(prefix)]
 
 
+def folder_exists(spark: SparkSession, folder: str) -> bool:
+    """Whether there is a file or folder of this name."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return where.getFileSystem(spark._jsc.hadoopConfiguration()).exists(where)
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether the write that made ``folder`` came to its end."""
-    mark = spark._jvm.org.apache.hadoop.fs.Path(folder, "_SUCCESS")
-    return mark.getFileSystem(spark._jsc.hadoopConfiguration()).exists(mark)
+    return folder_exists(spark, os.path.join(folder, "_SUCCESS"))
+
+
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    """Size of all files in ``folder``."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return where.getFileSystem(spark._jsc.hadoopConfiguration()).getContentSummary(where).getLength()

@@ -18,6 +18,7 @@ from headway.schemas import (
     RAW_STOP_TIME_UPDATES_SCHEMA,
     RAW_TRIPS_SCHEMA,
 )
+from headway.sinks.folders import folder_exists
 from headway.sinks.tables import read_partitioned, replace_partitions
 
 RAW_TRIPS = "raw_trips"
@@ -72,14 +73,26 @@ def ingest_windows(
     end: dt.datetime | str | None = None,
     feeds: Iterable[str] | None = DEFAULT_FEEDS,
 ) -> DataFrame:
+    """``store_windows``, then ``raw_trips`` as stored, with the windows of all runs."""
+    store_windows(landed, root, start, end, feeds)
+    return read_partitioned(landed.sparkSession, os.path.join(root, RAW_TRIPS), RAW_TRIPS_SCHEMA)
+
+
+def store_windows(
+    landed: DataFrame,
+    root: str,
+    start: dt.datetime | str | None = None,
+    end: dt.datetime | str | None = None,
+    feeds: Iterable[str] | None = DEFAULT_FEEDS,
+) -> None:
     """Turn landed snapshots into both realtime tables, stored by five-minute window.
 
     Repeated landings of a snapshot count once. ``raw_trips`` gets one row per
     distinct trip entity; ``raw_stop_time_updates`` the first and last stop
     prediction of each. Both are written with dynamic partition overwrite, so
     only windows present in this run are replaced: rerunning changes nothing
-    and other windows are untouched. The de-duplicated rows feed both writes
-    from one persisted scan, which keeps only the ends of each stop list. Returns ``raw_trips`` as stored.
+    and other windows are neither read nor listed. The de-duplicated rows feed both writes
+    from one persisted scan, which keeps only the ends of each stop list.
     """
     snap = window_rows(landed, start, end, feeds).withColumnRenamed("last_generated", "updated_at")
     ends = endpoint_updates().alias("stop_time_updates")
@@ -94,21 +107,20 @@ def ingest_windows(
         _clear_windows_without_updates(rows, updates, os.path.join(root, RAW_STOP_TIME_UPDATES))
     finally:
         rows.unpersist()
-    return read_partitioned(landed.sparkSession, os.path.join(root, RAW_TRIPS), RAW_TRIPS_SCHEMA)
 
 
 def _clear_windows_without_updates(rows: DataFrame, updates: DataFrame, path: str) -> None:
     """Replace by an empty table what earlier runs stored for windows of this run that now list no stops.
 
     Dynamic overwrite only replaces partitions that have new rows. Such windows
-    are rare, and only their keys reach the driver.
+    are rare: only their keys reach the driver, and only their folders are looked at.
     """
     spark = rows.sparkSession
     silent = rows.select("partition_key").distinct().join(updates.select("partition_key").distinct(), "partition_key", "left_anti")
-    stored = read_partitioned(spark, path, RAW_STOP_TIME_UPDATES_SCHEMA).select("partition_key").distinct()
-    for row in stored.join(silent, "partition_key", "left_semi").collect():
-        folder = "partition_key=" + row["partition_key"].replace(":", "%3A")  # as Spark names the folder
-        spark.createDataFrame([], RAW_STOP_TIME_UPDATES_SCHEMA).write.mode("overwrite").parquet(os.path.join(path, folder))
+    for row in silent.collect():
+        folder = os.path.join(path, "partition_key=" + row["partition_key"].replace(":", "%3A"))  # as Spark names the folder
+        if folder_exists(spark, folder):
+            spark.createDataFrame([], RAW_STOP_TIME_UPDATES_SCHEMA).write.mode("overwrite").parquet(folder)
 
 
 def _window_range(df: DataFrame, start, end) -> DataFrame:

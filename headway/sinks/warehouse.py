@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from headway.sinks.ingest import ingest_windows
+from headway.sinks.ingest import store_windows
 from headway.sinks.views import register_raw_tables, register_staging_views, staging_view_counts
 from headway.sources.archives import load_static_tables
 
@@ -20,7 +20,7 @@ def archive_to_views(spark: SparkSession, archive: str, landed: DataFrame, root:
     rows it returns.
     """
     load_static_tables(spark, archive, root)
-    ingest_windows(landed, root)
+    store_windows(landed, root)
     register_raw_tables(spark, root)
     names = register_staging_views(spark)
     return staging_view_counts(spark, names).withColumn("n_rows", F.col("n_rows").cast("long"))

@@ -5,6 +5,7 @@ from headway.streaming.jobs import (
     current_positions_stream,
     dedup_landings_stream,
     late_landings_stream,
+    merge_results,
     window_features_stream,
 )
 
@@ -13,5 +14,6 @@ __all__ = [
     "dedup_landings_stream",
     "ingest_stream",
     "late_landings_stream",
+    "merge_results",
     "window_features_stream",
 ]

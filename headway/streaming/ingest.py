@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import datetime as dt
+import os
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from headway.functions.time import WINDOW_SECONDS, add_seconds, floor_time, ntz
 from headway.schemas import DEFAULT_FEEDS, LANDING_SCHEMA
-from headway.sinks.ingest import ingest_windows
+from headway.sinks.ingest import store_windows
 from headway.streaming.common import landing_stream
 
 
@@ -35,17 +35,18 @@ def rebuild_touched_windows(
 
     When the landing folder is laid out by the date of the snapshot
     (``<date_column>=yyyy-MM-dd`` folders), naming ``date_column`` limits the
-    re-read to the date folders the touched windows span, so its cost does
-    not grow with the landing history.
+    re-read to the date folders of the touched windows: no others are even listed,
+    so its cost does not grow with the landing history.
     """
     touched = batch.select(floor_time("last_generated").alias("_ws")).where(F.col("_ws").isNotNull()).distinct()
     bounds = touched.agg(F.min("_ws").alias("lo"), F.max("_ws").alias("hi")).first()
     if bounds is None or bounds["lo"] is None:
         return
-    landed = spark.read.schema(LANDING_SCHEMA).parquet(landing)
-    if date_column:
-        last_day = (bounds["hi"] + dt.timedelta(seconds=WINDOW_SECONDS - 1)).date()
-        landed = landed.where(F.col(date_column).cast("date").between(bounds["lo"].date(), last_day))
+    paths = [landing]
+    if date_column:  # a window never passes midnight
+        days = touched.select(F.col("_ws").cast("date").cast("string").alias("day")).distinct().collect()
+        paths = [os.path.join(landing, f"{date_column}={row['day']}") for row in days]
+    landed = spark.read.schema(LANDING_SCHEMA).parquet(*paths)
     in_range = landed.where(
         (F.col("last_generated") >= ntz(bounds["lo"]))
         & (F.col("last_generated") < add_seconds(ntz(bounds["hi"]), WINDOW_SECONDS))
@@ -53,7 +54,7 @@ def rebuild_touched_windows(
     rows = in_range.join(
         touched, floor_time(in_range["last_generated"]) == touched["_ws"], "left_semi"
     )
-    ingest_windows(rows, root, feeds=feeds)
+    store_windows(rows, root, feeds=feeds)
 
 
 def ingest_stream(

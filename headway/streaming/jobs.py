@@ -7,11 +7,16 @@ is no state and no watermark, and no row is too late, however far the clocks of
 feeds differ or files land out of order. The checkpoint records which files each
 batch took, so a restarted query goes on with the first new file and a
 replayed batch replaces its own version.
+
+Every ``merge_every`` batches the stream merges what earlier ones stored, by the same
+operation, so that reading costs what the result holds and not what has landed. Where
+``merge_every`` is None, ``merge_results`` does the same as a job of its own.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +26,9 @@ from pyspark.sql.streaming import StreamingQuery
 from headway.functions.time import WINDOW_SECONDS, add_seconds, floor_time, partition_key
 from headway.schemas import CONTENT_COLUMNS, DEFAULT_FEEDS, LANDING_SCHEMA, TRIP_COLUMNS
 from headway.streaming.common import landing_stream
-from headway.streaming.versions import read_versions, version_writer
+from headway.streaming.versions import merge_versions, read_versions, write_version
+
+MERGE_EVERY = 16
 
 POSITIONS_SCHEMA = T.StructType(
     [
@@ -59,18 +66,59 @@ LATE_SCHEMA = T.StructType(
 )
 
 
+class Result(NamedTuple):
+    """What a sink stores: its columns, and how rows of several batches become one set."""
+
+    schema: T.StructType
+    combine: Callable[[DataFrame], DataFrame]
+
+
+def _first_landings(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("feed_id", *CONTENT_COLUMNS).agg(F.min("received_at").alias("received_at"))
+
+
+def _polls(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*(c for c in LATE_SCHEMA.fieldNames() if c != "n_rows")).agg(F.sum("n_rows").alias("n_rows"))
+
+
+WINDOW_ROWS = Result(CONTENT_SCHEMA, DataFrame.distinct)
+FIRST_LANDINGS = Result(LANDING_SCHEMA, _first_landings)
+LATE_POLLS = Result(LATE_SCHEMA, _polls)
+
+
 def _start(
-    stream: DataFrame, reduce: Callable[[DataFrame], DataFrame], sink: str, checkpoint: str, processing_time: str | None
+    stream: DataFrame,
+    reduce: Callable[[DataFrame], DataFrame],
+    result: Result,
+    sink: str,
+    checkpoint: str,
+    processing_time: str | None,
+    merge_every: int | None,
 ) -> StreamingQuery:
-    """Write ``reduce`` of every micro-batch as one version of the sink."""
-    write = version_writer(sink)
-    writer = stream.writeStream.foreachBatch(lambda batch, batch_id: write(reduce(batch), batch_id)).option(
-        "checkpointLocation", checkpoint
-    )
+    """Write ``reduce`` of every micro-batch as one version of the sink and merge versions now and then."""
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        write_version(reduce(batch), sink, batch_id)
+        if merge_every and (batch_id + 1) % merge_every == 0:
+            merge_results(batch.sparkSession, sink, result)
+
+    writer = stream.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint)
     writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
     return writer.start()
 
 
+def _settled(spark: SparkSession, sink: str, result: Result) -> DataFrame:
+    return result.combine(read_versions(spark, sink, result.schema))
+
+
+def merge_results(spark: SparkSession, sink: str, result: Result) -> bool:
+    """Merge what several batches stored in ``sink``, which keeps the given ``result``; False if there was nothing to do.
+
+    No reader's rows change, and a merge that stopped midway can simply be run again.
+    """
+    return merge_versions(spark, sink, result.schema, result.combine)
+
+
 def current_positions_stream(
     spark: SparkSession,
     landing: str,
@@ -79,6 +127,7 @@ def current_positions_stream(
     feeds: Iterable[str] | None = DEFAULT_FEEDS,
     max_files_per_trigger: int | None = None,
     processing_time: str | None = None,
+    merge_every: int | None = MERGE_EVERY,
 ) -> StreamingQuery:
     """Maintain the newest known row of every trip as polls stream in.
 
@@ -95,7 +144,7 @@ def current_positions_stream(
         return batch.groupBy("trip_id").agg(F.max(values).alias("_v"))
 
     stream = landing_stream(spark, landing, feeds, max_files_per_trigger)
-    return _start(stream, newest, sink, checkpoint, processing_time)
+    return _start(stream, newest, POSITIONS, sink, checkpoint, processing_time, merge_every)
 
 
 _POSITION_VALUES = ["updated_at", "location_status", "location", "route_id", "direction", "underway"]
@@ -108,10 +157,12 @@ POSITION_VERSIONS_SCHEMA = T.StructType(
 )
 
 
+POSITIONS = Result(POSITION_VERSIONS_SCHEMA, lambda rows: rows.groupBy("trip_id").agg(F.max("_v").alias("_v")))
+
+
 def current_positions(spark: SparkSession, sink: str) -> DataFrame:
     """The current result of ``current_positions_stream``: per trip, its newest row over all batches."""
-    versions = read_versions(spark, sink, POSITION_VERSIONS_SCHEMA)
-    newest = versions.groupBy("trip_id").agg(F.max("_v").alias("_v"))
+    newest = _settled(spark, sink, POSITIONS)
     return newest.select("trip_id", *[F.col("_v")[c].alias(c) for c in POSITIONS_SCHEMA.fieldNames() if c != "trip_id"])
 
 
@@ -123,6 +174,7 @@ def window_features_stream(
     feeds: Iterable[str] | None = DEFAULT_FEEDS,
     max_files_per_trigger: int | None = None,
     processing_time: str | None = None,
+    merge_every: int | None = MERGE_EVERY,
 ) -> StreamingQuery:
     """Per window and route: distinct trip rows, underway rows and alerted rows.
 
@@ -143,12 +195,12 @@ def window_features_stream(
         ).distinct()
 
     stream = landing_stream(spark, landing, feeds, max_files_per_trigger)
-    return _start(stream, rows, sink, checkpoint, processing_time)
+    return _start(stream, rows, WINDOW_ROWS, sink, checkpoint, processing_time, merge_every)
 
 
 def window_features(spark: SparkSession, sink: str) -> DataFrame:
     """The current result of ``window_features_stream``."""
-    rows = read_versions(spark, sink, CONTENT_SCHEMA).drop("batch_id").distinct()
+    rows = _settled(spark, sink, WINDOW_ROWS)
     return rows.groupBy("partition_key", "route_id").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_if("underway").alias("n_underway"),
@@ -164,6 +216,7 @@ def dedup_landings_stream(
     feeds: Iterable[str] | None = None,
     max_files_per_trigger: int | None = None,
     processing_time: str | None = None,
+    merge_every: int | None = MERGE_EVERY,
 ) -> StreamingQuery:
     """Collapse repeated landings of the same snapshot content into one row.
 
@@ -171,19 +224,13 @@ def dedup_landings_stream(
     among its copies, first within each batch, then over all of them.
     """
 
-    def firsts(batch: DataFrame) -> DataFrame:
-        return batch.groupBy("feed_id", *CONTENT_COLUMNS).agg(F.min("received_at").alias("received_at"))
-
     stream = landing_stream(spark, landing, feeds, max_files_per_trigger)
-    return _start(stream, firsts, sink, checkpoint, processing_time)
+    return _start(stream, _first_landings, FIRST_LANDINGS, sink, checkpoint, processing_time, merge_every)
 
 
 def deduplicated_landings(spark: SparkSession, sink: str) -> DataFrame:
     """The current result of ``dedup_landings_stream``: each snapshot content once."""
-    keys = ["feed_id", *CONTENT_COLUMNS]
-    versions = read_versions(spark, sink, LANDING_SCHEMA)
-    firsts = versions.groupBy(*keys).agg(F.min("received_at").alias("received_at"))
-    return firsts.select("feed_id", "last_generated", "received_at", *TRIP_COLUMNS, "stop_time_updates")
+    return _settled(spark, sink, FIRST_LANDINGS).select("feed_id", "last_generated", "received_at", *TRIP_COLUMNS, "stop_time_updates")
 
 
 def late_landings_stream(
@@ -195,6 +242,7 @@ def late_landings_stream(
     grace_seconds: int = 0,
     max_files_per_trigger: int | None = None,
     processing_time: str | None = None,
+    merge_every: int | None = MERGE_EVERY,
 ) -> StreamingQuery:
     """Flag polls landing at or after the end of their snapshot's window, as they land.
 
@@ -216,10 +264,9 @@ def late_landings_stream(
         )
 
     stream = landing_stream(spark, landing, feeds, max_files_per_trigger)
-    return _start(stream, late, sink, checkpoint, processing_time)
+    return _start(stream, late, LATE_POLLS, sink, checkpoint, processing_time, merge_every)
 
 
 def quarantined_polls(spark: SparkSession, sink: str) -> DataFrame:
     """The quarantine table written by ``late_landings_stream``."""
-    keys = [c for c in LATE_SCHEMA.fieldNames() if c != "n_rows"]
-    return read_versions(spark, sink, LATE_SCHEMA).groupBy(*keys).agg(F.sum("n_rows").alias("n_rows"))
+    return _settled(spark, sink, LATE_POLLS)

@@ -9,7 +9,7 @@ from headway.functions.time import window_key
 from headway.operators import feeds, realtime
 from headway.schemas import CONTENT_COLUMNS, RAW_TRIPS_SCHEMA
 from headway.sinks import ingest_windows, read_partitioned
-from headway.streaming import ingest_stream, jobs
+from headway.streaming import ingest_stream, jobs, versions
 from tests.rows import landed, trip, update
 
 BASE = dt.datetime(2026, 1, 5, 8, 0)
@@ -124,3 +124,43 @@ def test_readers_of_a_stream_that_never_wrote_are_empty(spark, scratch):
     assert jobs.current_positions(spark, missing).count() == 0
     assert jobs.deduplicated_landings(spark, missing).count() == 0
     assert jobs.window_features(spark, missing).columns == ["partition_key", "route_id", "n_rows", "n_underway", "n_delay_alerts"]
+
+
+def test_merging_changes_no_result_and_leaves_few_folders(spark, scratch):
+    rows = sorted(_polls(), key=lambda r: r["received_at"])
+    kept = {
+        "positions": (jobs.current_positions_stream, jobs.POSITIONS, jobs.current_positions),
+        "features": (jobs.window_features_stream, jobs.WINDOW_ROWS, jobs.window_features),
+        "landings": (jobs.dedup_landings_stream, jobs.FIRST_LANDINGS, jobs.deduplicated_landings),
+        "late": (jobs.late_landings_stream, jobs.LATE_POLLS, jobs.quarantined_polls),
+    }
+    landing = os.path.join(scratch, "landing")
+    for part in range(3):
+        _land(spark, rows[part::3], os.path.join(landing, f"part-{part}"), 4)
+        for name, (start, result, read) in kept.items():
+            plain, merged = (os.path.join(scratch, name + end) for end in ("-plain", "-merged"))
+            for sink, every in ((plain, None), (merged, 3)):
+                start(spark, f"{landing}/part-*/*", sink, sink + "-checkpoint", max_files_per_trigger=1, merge_every=every).awaitTermination()
+            before = read(spark, merged)
+            expected = _sorted(read(spark, plain))
+            # A merge that stopped midway left a folder without its last file.
+            spark.createDataFrame([], result.schema).write.parquet(f"{merged}/merged=0-99.stopped{part}")
+            os.remove(f"{merged}/merged=0-99.stopped{part}/_SUCCESS")
+            jobs.merge_results(spark, merged, result)
+            assert _sorted(read(spark, merged)) == expected
+            assert _sorted(before) == expected  # planned before the merge, read after it
+            assert len(versions.live_versions(spark, plain)) == 4 * (part + 1) > len(versions.live_versions(spark, merged))
+    merged = os.path.join(scratch, "positions-merged")
+    live, replaced = versions.live_versions(spark, merged), versions.replaced_versions(spark, merged)
+    assert sum(v.last - v.first + 1 for v in live) == 12
+    assert not {v.path for v in live} & set(replaced) and len(replaced) >= 12 - len(live)
+
+
+def test_a_batch_that_comes_again_after_a_merge_counts_once(spark, scratch):
+    polls = jobs.LATE_POLLS.combine(feeds.late_landings(landed(spark, _polls())))
+    for batch in range(3):
+        versions.write_version(polls, scratch, batch)
+    assert jobs.merge_results(spark, scratch, jobs.LATE_POLLS)
+    versions.write_version(polls, scratch, 2)
+    assert jobs.quarantined_polls(spark, scratch).agg(F.sum("n_rows")).first() == polls.agg(F.sum("n_rows") * 3).first()
+    assert not jobs.merge_results(spark, scratch, jobs.LATE_POLLS)
