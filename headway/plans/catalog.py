@@ -69,6 +69,8 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "actual_stop_times": timetable.actual_stop_times,
     "segment_speeds": timetable.segment_speeds,
     "service_scorecard": timetable.service_scorecard,
+    "journey_times": timetable.journey_times,
+    "validate_schedule": storage.validate_schedule,
     "earliest_arrivals": timetable.earliest_arrivals,
     "transfer_walk_times": timetable.transfer_walk_times,
     "service_trend_features": timetable.service_trend_features,

@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-import os
-import uuid
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headway.operators.realtime import distinct_trip_rows, to_raw_trips
 from headway.schemas import DEFAULT_FEEDS
+from headway.sinks.folders import shared_folder
 from headway.sources.tables import read_table
 
+__all__ = ["feed_rows", "feed_trip_rows", "landed", "newest_feed_time", "raw_trips", "shared_folder", "trip_rows"]
+
 
 def landed(spark: SparkSession, tables: str) -> DataFrame:
     """All landed trip entities (``feed_trips``), every feed, repeats kept."""
@@ -50,16 +50,3 @@ def newest_feed_time(spark: SparkSession, tables: str) -> Column:
     for the de-duplication shuffle.
     """
     return feed_rows(spark, tables).select(F.max("last_generated")).scalar()
-
-
-def shared_folder(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder for one job run inside the cluster's checkpoint folder.
-
-    ``spark.checkpoint.dir`` names storage every executor can reach; a job that
-    writes tables or checkpoints must not fall back to a machine-local folder,
-    so a missing setting is an error.
-    """
-    base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs that write need a shared folder")
-    return os.path.join(base, f"{purpose}-{uuid.uuid4().hex}")

@@ -8,6 +8,7 @@ Spark job's, which keeps the two computations independent.
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
 
@@ -21,5 +22,6 @@ def available() -> list[str]:
 
 
 def load(name: str) -> str:
-    """The reference SQL of job ``name``."""
-    return resources.files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+    """The reference SQL of job ``name``; ``{other}`` in a file stands for the SQL of job ``other``."""
+    text = resources.files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+    return re.sub(r"\{([a-z_]+)\}", lambda other: load(other[1]), text)

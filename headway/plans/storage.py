@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headway.functions.time import window_key
+from headway.operators import validation
 from headway.operators.realtime import flatten_trips
 from headway.plans.common import landed, shared_folder
 from headway.schemas import RAW_TRIPS_SCHEMA, STOPS_SCHEMA
-from headway.sinks import ingest, tables, views
+from headway.sinks import ingest, tables, validated, views
 from headway.sources.tables import read_table
 
 
@@ -56,3 +57,12 @@ def staging_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     views.register_raw_tables(spark, root)
     names = views.register_staging_views(spark)
     return views.staging_view_counts(spark, names).withColumn("n_rows", F.col("n_rows").cast("long"))
+
+
+def validate_schedule(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Check the schedule, store good and bad rows apart, and report the rules broken per trip or stop."""
+    root = shared_folder(spark, "schedule")
+    names = ("stops", "trips", "stop_times", "shapes", "transfers")
+    checked = validation.checked_schedule(**{name: read_table(spark, tables_dir, name) for name in names})
+    validated.store_checked(checked, root)
+    return validation.broken_rules({name: validated.rejected_rows(spark, root, name) for name in validation.SUBJECTS})

@@ -31,6 +31,11 @@ def segment_speeds(spark: SparkSession, tables: str) -> DataFrame:
     return timetable.segment_speeds(_calls(spark, tables), trips, stops, shapes)
 
 
+def journey_times(spark: SparkSession, tables: str) -> DataFrame:
+    """How long riders must allow between two stations on one train, waiting included, by hour."""
+    return journeys.journey_times(_calls(spark, tables), read_table(spark, tables, "stops"))
+
+
 def service_scorecard(
     spark: SparkSession, tables: str, service_date: dt.date | str = SERVICE_DATE, allowance: dt.timedelta = dt.timedelta(minutes=5)
 ) -> DataFrame:

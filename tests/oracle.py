@@ -11,7 +11,7 @@ from collections import Counter
 import duckdb
 from pyspark.sql import Row
 
-TABLES = ("feed_trips", "stops", "stop_times", "trips", "shapes")
+TABLES = ("feed_trips", "stops", "stop_times", "trips", "shapes", "transfers")
 
 
 def _norm(v):
