@@ -70,6 +70,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "segment_speeds": timetable.segment_speeds,
     "service_scorecard": timetable.service_scorecard,
     "journey_times": timetable.journey_times,
+    "delay_incidents": timetable.delay_incidents,
     "validate_schedule": storage.validate_schedule,
     "earliest_arrivals": timetable.earliest_arrivals,
     "transfer_walk_times": timetable.transfer_walk_times,

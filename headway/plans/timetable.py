@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headway.functions.time import SERVICE_DATE, clock_seconds
-from headway.operators import correction, journeys, timetable, trends, visits
+from headway.operators import correction, incidents, journeys, timetable, trends, visits
 from headway.plans.common import feed_rows, shared_folder
 from headway.sinks import history
 from headway.sources.tables import read_table
@@ -36,6 +36,11 @@ def journey_times(spark: SparkSession, tables: str) -> DataFrame:
     return journeys.journey_times(_calls(spark, tables), read_table(spark, tables, "stops"))
 
 
+def delay_incidents(spark: SparkSession, tables: str, gap: dt.timedelta = dt.timedelta(minutes=5)) -> DataFrame:
+    """Disruptions per route: where and when delay alerts began, how long they lasted and how far they spread."""
+    return incidents.delay_incidents(feed_rows(spark, tables), read_table(spark, tables, "stops"), gap)
+
+
 def service_scorecard(
     spark: SparkSession, tables: str, service_date: dt.date | str = SERVICE_DATE, allowance: dt.timedelta = dt.timedelta(minutes=5)
 ) -> DataFrame:
