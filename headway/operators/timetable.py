@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from headway.functions.ids import after_first_underscore
-from headway.functions.time import SERVICE_DATE, add_seconds, at_clock, hour_of, ntz, seconds_between, to_datetime
+from headway.functions.time import SERVICE_DATE, add_seconds, at_clock, epoch_seconds, hour_of, ntz, seconds_between, to_datetime
 
 RUN = ("feed_id", "start_date", "trip_id")
 EARTH_RADIUS_M = 6371000.0
@@ -147,3 +147,47 @@ def service_scorecard(
     return found.groupBy("route_id", hour_of("due").alias("hour")).agg(
         F.count("*").alias("n_scheduled"), F.count("ran").alias("n_ran"), F.count_if(on_time).alias("n_on_time")
     )
+
+
+CELL_M = 1000  # shapes are cut into cells of this length to look points up
+
+
+def train_map(calls: DataFrame, trips: DataFrame, stops: DataFrame, shapes: DataFrame) -> DataFrame:
+    """Where every train was on the map at each full minute, from its first to its last arrival.
+
+    ``calls`` comes from ``actual_stop_times``; where a call lacks its arrival or departure,
+    the other stands in. A train waits at a stop until its departure and then moves evenly
+    along the shape of its route, to be at the next stop on arrival. Runs whose
+    shape is unknown are left out. Output per run and ``minute``: ``lat``, ``lon`` and
+    ``next_stop_name``, null at the last stop.
+
+    Only stretches of the shape in the same cell meet a position, so the cost follows the
+    number of rows and not the length of the shapes.
+    """
+    calls = calls.join(run_shapes(trips), "trip_id").join(stops.select("stop_id", "stop_name"), "stop_id")
+    places = stops_along_shapes(calls, stops, shapes)
+    arrives = epoch_seconds(F.coalesce("arrival", "departure"))
+    calls = calls.join(places, ["shape_id", "stop_id"]).select(
+        *RUN, "shape_id", "stop_order", "stop_name", "along", arrives.alias("arrives"), epoch_seconds(F.coalesce("departure", "arrival")).alias("leaves")
+    )
+    ahead = lambda name: F.lead(name).over(Window.partitionBy(*RUN).orderBy("stop_order"))
+    legs = calls.withColumns({"_next": ahead("arrives"), "_to": ahead("along"), "next_stop_name": ahead("stop_name")})
+    # The leg from a stop lasts until the next arrival; the last stop has the moment of arrival alone.
+    first, last = F.ceil(F.col("arrives") / 60), F.when(F.col("_next").isNull(), F.floor(F.col("arrives") / 60)).otherwise(F.ceil(F.col("_next") / 60) - 1)
+    legs = legs.withColumns({"_first": first, "_last": last}).where("_first <= _last").withColumn("_minute", F.explode(F.sequence("_first", "_last")))
+    gone = (F.col("_minute") * 60 - F.col("leaves")) / (F.col("_next") - F.col("leaves"))
+    moved = F.when((F.col("_minute") * 60 > F.col("leaves")) & F.col("_next").isNotNull(), F.col("along") + (F.col("_to") - F.col("along")) * gone)
+    inside = F.greatest(F.least(moved, F.greatest("along", "_to")), F.least("along", "_to"))
+    legs = legs.withColumn("_at", F.when(moved.isNull(), F.col("along")).otherwise(inside)).withColumn("_cell", F.floor(F.col("_at") / CELL_M))
+
+    after = lambda name: F.lead(name).over(Window.partitionBy("shape_id").orderBy("shape_pt_sequence"))
+    lines = shape_distances(shapes).select(
+        "shape_id", F.col("along").alias("_from"), after("along").alias("_end"), *(F.struct(F.col(c).alias("a"), after(c).alias("b")).alias(c) for c in ("shape_pt_lat", "shape_pt_lon"))
+    )
+    cells = F.sequence(F.floor(F.col("_from") / CELL_M), F.floor(F.coalesce("_end", "_from") / CELL_M))
+    lines = lines.withColumn("_cell", F.explode(cells))
+    found = legs.join(lines, ["shape_id", "_cell"]).where((F.col("_from") <= F.col("_at")) & (F.col("_end").isNull() | (F.col("_at") < F.col("_end"))))
+    share = (F.col("_at") - F.col("_from")) / (F.col("_end") - F.col("_from"))
+    point = lambda c: F.when(F.col("_end").isNull(), F.col(c)["a"]).otherwise(F.col(c)["a"] + (F.col(c)["b"] - F.col(c)["a"]) * share)
+    minute = add_seconds(ntz("1970-01-01"), F.col("_minute") * 60).alias("minute")
+    return found.select(*RUN, minute, "shape_id", point("shape_pt_lat").alias("lat"), point("shape_pt_lon").alias("lon"), "next_stop_name")

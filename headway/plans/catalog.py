@@ -69,6 +69,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "actual_stop_times": timetable.actual_stop_times,
     "segment_speeds": timetable.segment_speeds,
     "service_scorecard": timetable.service_scorecard,
+    "train_map": timetable.train_map,
     "journey_times": timetable.journey_times,
     "delay_incidents": timetable.delay_incidents,
     "validate_schedule": storage.validate_schedule,

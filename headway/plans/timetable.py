@@ -31,6 +31,12 @@ def segment_speeds(spark: SparkSession, tables: str) -> DataFrame:
     return timetable.segment_speeds(_calls(spark, tables), trips, stops, shapes)
 
 
+def train_map(spark: SparkSession, tables: str) -> DataFrame:
+    """Where every train was on the map, minute by minute, with the name of its next stop."""
+    trips, stops, shapes = (read_table(spark, tables, name) for name in ("trips", "stops", "shapes"))
+    return timetable.train_map(_calls(spark, tables), trips, stops, shapes)
+
+
 def journey_times(spark: SparkSession, tables: str) -> DataFrame:
     """How long riders must allow between two stations on one train, waiting included, by hour."""
     return journeys.journey_times(_calls(spark, tables), read_table(spark, tables, "stops"))
