@@ -29,6 +29,8 @@ SLOT_BITS = 22
 BLOCK_SLOTS = 1 << 16
 # Texts that a task turns into sets at a time.
 TEXTS = 1000
+# Pairs whose texts a task compares at a time.
+PAIRS = 200
 # Bits that tell which documents are needed whole (8 MB for 2^26).
 KEY_BITS = 26
 _MIX = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)
@@ -147,6 +149,26 @@ def _alike(left: str, right: str, percent: int) -> Column:
     return ((100 + percent) * shared >= percent * (n + m)) & (100 * F.least(n, m) >= percent * F.greatest(n, m))
 
 
+def _similar_pairs(shingle_words: int, percent: int):
+    """Task body: pairs with both compressed texts in, those that are similar enough out."""
+
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, PAIRS):
+                part = batch.slice(at, PAIRS)
+                left, right, *packed = (column.to_pylist() for column in part.columns)
+                texts = dict(zip(left, packed[0])) | dict(zip(right, packed[1]))
+                unpack = zstandard.ZstdDecompressor().decompress
+                sets = dict(zip(texts, shingle_sets(pa.array([unpack(text).decode() for text in texts.values()], pa.string()), shingle_words)))
+                found = []
+                for a, b in zip(left, right):
+                    shared = len(np.intersect1d(sets[a], sets[b], assume_unique=True))
+                    found.append(100 * shared >= percent * (len(sets[a]) + len(sets[b]) - shared))
+                yield part.select(["a", "b"]).filter(pa.array(found, pa.bool_()))
+
+    return verify
+
+
 class _Verifier:
     """Checks pairs of sets: first by the other orders' prefixes, then on the whole sets."""
 
@@ -162,18 +184,16 @@ class _Verifier:
             return near
         wanted = near.select(F.explode(F.array("a", "b")).alias("set")).distinct()
         wanted = stored(wanted.join(self.sets.select("set", "row_key", "digest"), "set"))
-        whole = stored(self._whole_sets(wanted))
-        side = lambda name: whole.select(F.col("set").alias(name), F.col("tokens").alias(f"tokens_{name}"))
-        both = near.join(side("a"), "a").join(side("b"), "b")
-        shared = F.size(F.array_intersect("tokens_a", "tokens_b")).cast("long")
-        union = F.size("tokens_a") + F.size("tokens_b") - shared
-        return stored(both.where(100 * shared >= self.percent * union).select("a", "b"))
-
-    def _whole_sets(self, wanted: DataFrame) -> DataFrame:
-        """Tokens of the wanted sets, from the text of one document each.
-
-        A bitmap of fixed size tells tasks which documents may be wanted, so that only the
-        sets of those are shuffled, never all texts.
+        whole = stored(self._whole_texts(wanted))
+        side = lambda name: whole.select(F.col("set").alias(name), F.col("packed").alias(f"packed_{name}"))
+        both = near.join(side("a"), "a").join(side("b"), "b").select("a", "b", "packed_a", "packed_b")
+        return stored(both.mapInArrow(_similar_pairs(self.shingle_words, self.percent), "a long, b long"))
+
+    def _whole_texts(self, wanted: DataFrame) -> DataFrame:
+        """Compressed text of one document for each wanted set: a third of the size of its hashes.
+
+        A bitmap of fixed size tells tasks which documents may be wanted, so that only
+        those are shuffled, never all texts.
         """
         size, bits = self.shingle_words, 1 << KEY_BITS
         slot = F.pmod("row_key", F.lit(bits))
@@ -183,17 +203,19 @@ class _Verifier:
             table[row["block"]] = np.frombuffer(row["bits"], np.uint8)
         shared = self.docs.sparkSession.sparkContext.broadcast(table.reshape(-1))
 
-        def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in _parts(batches):
                 at = batch.column(0).to_numpy(zero_copy_only=False) % bits
                 found = batch.filter(pa.array(shared.value[at >> 3] >> (at & 7).astype(np.uint8) & 1 == 1))
                 sets = shingle_sets(found.column(1), size)
                 digests = pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary())
-                lists = pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))
-                yield pa.RecordBatch.from_arrays([found.column(0), digests, lists], ["row_key", "digest", "tokens"])
+                packer = zstandard.ZstdCompressor(level=3)
+                packed = pa.array([packer.compress((text or "").encode()) for text in found.column(1).to_pylist()], pa.binary())
+                yield pa.RecordBatch.from_arrays([found.column(0), digests, packed], ["row_key", "digest", "packed"])
 
-        found = self.docs.select("row_key", "text").mapInArrow(tokens, "row_key long, digest binary, tokens array<long>")
-        return found.join(wanted, ["row_key", "digest"]).select("set", "tokens").dropDuplicates(["set"])
+        found = self.docs.select("row_key", "text").mapInArrow(texts, "row_key long, digest binary, packed binary")
+        # Repeated rows go first, in the partitioning that the join needs anyway.
+        return found.dropDuplicates(["row_key", "digest"]).join(wanted, ["row_key", "digest"]).select("set", "packed")
 
 
 def _pairs(left: DataFrame, right: DataFrame, percent: int, *conditions: Column) -> DataFrame:
