@@ -7,13 +7,13 @@ from headway.llm import mixing, neighbours
 
 
 def test_tree_finds_what_comparing_all_finds(spark, monkeypatch):
-    monkeypatch.setattr(neighbours, "SHARD_ROWS", 300)
-    monkeypatch.setattr(neighbours, "QUERY_BLOCK", 7)
+    monkeypatch.setattr(neighbours, "SHARD_ROWS", 100)
+    monkeypatch.setattr(neighbours, "PIVOTS", 9)
     rng = np.random.default_rng(6)
     vectors = rng.normal(size=(900, 8)) + 3 * rng.normal(size=(12, 8))[rng.integers(0, 12, 900)]
     vectors[100:400] = vectors[100]  # many equal vectors: ties go to the smaller id
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
-    rows += [(2000, None), (2001, [0.0] * 8), (2002, [float("nan")] * 8), (2003, [None] * 8), (None, vectors[0].tolist()), (2004, [1.0, 2.0])]
+    rows += [(2000, None), (2001, [0.0] * 8), (2002, [float("nan")] * 8), (2003, [None] * 8), (None, vectors[0].tolist()), (2004, [1.0, 2.0]), (2050, [2.0, 1.0]), (2100, [1.0])]
     table = spark.createDataFrame(rows + rows[:3], "vec_id long, embedding array<double>").withColumn("rank", F.lit("x"))
     found = neighbours.nearest(table, table.where("vec_id % 50 = 0"), count=5).collect()
     unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
@@ -24,7 +24,9 @@ def test_tree_finds_what_comparing_all_finds(spark, monkeypatch):
         got = sorted((r["rank"], r["vec_id"], r["score"]) for r in found if r["query_id"] == query)
         assert [r[1] for r in got] == want.tolist()
         assert np.allclose([r[2] for r in got], cosine[want])
-    assert len(found) == 5 * 18
+    # Vectors meet only those of their own length.
+    assert [(r["query_id"], r["vec_id"], round(r["score"], 9)) for r in found if r["query_id"] > 900] == [(2050, 2004, 0.8)]
+    assert len(found) == 5 * 18 + 1
     assert neighbours.nearest(table.limit(0), table).count() == 0
 
 
