@@ -31,10 +31,37 @@ def stops_left(updates: Column | str = "stop_time_updates") -> Column:
     return F.when(c.isNull(), F.lit(0)).otherwise(F.size(c)).cast("int")
 
 
+def content_hashes() -> list[Column]:
+    """Two 64-bit hashes, ``_content`` and ``_check``, that together tell landed trip entities apart by ``CONTENT_COLUMNS``.
+
+    A hash skips nulls, so which values are null, also inside the stop list, is hashed with them.
+    """
+    gaps = F.transform(
+        "stop_time_updates",
+        lambda u: F.struct(u.isNull(), u["stop_id"].isNull(), u["arrival"].isNull(), u["departure"].isNull()),
+    )
+    values = [*CONTENT_COLUMNS, *(F.col(c).isNull() for c in CONTENT_COLUMNS), gaps]
+    return [F.xxhash64(*values).alias("_content"), F.xxhash64(F.lit(1), *values).alias("_check")]
+
+
+def last_update() -> Column:
+    """The stop list cut to its last prediction, for jobs that look only at the terminal."""
+    return F.slice("stop_time_updates", -1, 1).alias("stop_time_updates")
+
+
+def arrivals_listed() -> Column:
+    """The stop list without departures, for jobs that look only at predicted arrivals."""
+    return F.transform("stop_time_updates", lambda u: F.struct(u["stop_id"].alias("stop_id"), u["arrival"].alias("arrival"))).alias(
+        "stop_time_updates"
+    )
+
+
 def distinct_trip_rows(
     landed: DataFrame,
     feeds: Iterable[str] | None = DEFAULT_FEEDS,
     keep_feed: bool = False,
+    keep: Sequence[Column | str] | None = None,
+    by: str | None = None,
 ) -> DataFrame:
     """Trip entities of the listed feeds, each snapshot content counted once.
 
@@ -43,11 +70,20 @@ def distinct_trip_rows(
     and a late re-landing all collapse; ``received_at`` (and ``feed_id`` unless
     ``keep_feed``) is ignored. Output: ``updated_at`` (= ``last_generated``),
     the trip columns and ``stop_time_updates``.
+
+    With ``keep``, only ``updated_at`` (after ``feed_id``, if kept) and the columns named there come
+    out, still one row per distinct content. Contents are then told apart by
+    ``content_hashes``, so that whole stop lists do not cross the network. ``by`` names one of these columns for jobs that go
+    on to group by it: rows are brought together by its value, and repeats drop out there.
     """
     df = landed
     if feeds is not None:
         df = df.where(F.col("feed_id").isin(list(feeds)))
-    keys = (["feed_id"] if keep_feed else []) + CONTENT_COLUMNS
+    feed = ["feed_id"] if keep_feed else []
+    if keep is not None:
+        rows = df.select(*feed, F.col("last_generated").alias("updated_at"), *keep, *content_hashes())
+        return (rows.repartition(by) if by else rows).distinct().drop("_content", "_check")
+    keys = feed + CONTENT_COLUMNS
     return (
         df.select(*keys)
         .dropDuplicates(keys)

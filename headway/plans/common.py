@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from headway.operators.realtime import distinct_trip_rows, to_raw_trips
+from headway.operators.realtime import distinct_trip_rows
 from headway.schemas import DEFAULT_FEEDS
 from headway.sinks.folders import shared_folder
 from headway.sources.tables import read_table
 
-__all__ = ["feed_rows", "feed_trip_rows", "landed", "newest_feed_time", "raw_trips", "shared_folder", "trip_rows"]
+__all__ = ["feed_rows", "feed_trip_rows", "landed", "newest_feed_time", "shared_folder", "trip_rows"]
 
 
 def landed(spark: SparkSession, tables: str) -> DataFrame:
@@ -33,14 +35,11 @@ def feed_trip_rows(spark: SparkSession, tables: str) -> DataFrame:
     return feed_rows(spark, tables).withColumnRenamed("last_generated", "updated_at")
 
 
-def trip_rows(spark: SparkSession, tables: str, keep_feed: bool = False) -> DataFrame:
-    """Distinct trip rows of the eight feeds, with their stop lists."""
-    return distinct_trip_rows(landed(spark, tables), DEFAULT_FEEDS, keep_feed=keep_feed)
-
-
-def raw_trips(spark: SparkSession, tables: str) -> DataFrame:
-    """``raw_trips`` as the ingest job stores it (distinct rows of the eight feeds)."""
-    return to_raw_trips(trip_rows(spark, tables))
+def trip_rows(
+    spark: SparkSession, tables: str, keep_feed: bool = False, keep: Sequence[Column | str] | None = None, by: str | None = None
+) -> DataFrame:
+    """Distinct trip rows of the eight feeds, with their stop lists or only the columns in ``keep``."""
+    return distinct_trip_rows(landed(spark, tables), DEFAULT_FEEDS, keep_feed=keep_feed, keep=keep, by=by)
 
 
 def newest_feed_time(spark: SparkSession, tables: str) -> Column:

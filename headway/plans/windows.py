@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from headway.operators import realtime, windows
-from headway.plans.common import landed, newest_feed_time, raw_trips
+from headway.plans.common import landed, newest_feed_time, trip_rows
 
 
 def assign_windows(spark: SparkSession, tables: str) -> DataFrame:
@@ -15,4 +15,4 @@ def assign_windows(spark: SparkSession, tables: str) -> DataFrame:
 
 def window_calendar(spark: SparkSession, tables: str) -> DataFrame:
     """Every window from the calendar start to the newest row, with stored trip rows in each."""
-    return windows.window_calendar(raw_trips(spark, tables), newest=newest_feed_time(spark, tables))
+    return windows.window_calendar(trip_rows(spark, tables, keep=[]), newest=newest_feed_time(spark, tables))

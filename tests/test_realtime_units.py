@@ -113,6 +113,14 @@ def test_repeated_landings_count_once(spark):
     assert out.count() == 1
 
 
+def test_contents_differ_by_nulls_inside_the_stop_list(spark):
+    lists = [None, [], [update("101N")], [update("101N", at(3))], [update("101N", None, at(3))], [update(None), update("101N", at(3))]]
+    rows = [trip(updates=updates) for updates in lists] + [trip(updates=lists[3], has_delay_alert=None)]
+    out = realtime.distinct_trip_rows(landed(spark, rows * 2), keep=["trip_id", realtime.stops_left().alias("n")])
+    assert sorted(r["n"] for r in out.collect()) == [0, 0, 1, 1, 1, 1, 2]
+    assert out.columns == ["updated_at", "trip_id", "n"]
+
+
 def test_nested_snapshots_flatten_to_entities(spark, scratch):
     import os
 
