@@ -69,7 +69,8 @@ def current_train_locations(spark: SparkSession, tables: str) -> DataFrame:
 
 def service_snapshot_features(spark: SparkSession, tables: str) -> DataFrame:
     """Trips listed, underway, alerted and stops left per snapshot and service."""
-    return current.service_snapshot_features(trip_rows(spark, tables))
+    keep = ["route_id", "underway", "has_delay_alert", realtime.stops_left().alias("num_stops_left")]
+    return current.service_snapshot_features(trip_rows(spark, tables, keep=keep))
 
 
 def stop_arrival_board(spark: SparkSession, tables: str) -> DataFrame:

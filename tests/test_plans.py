@@ -5,6 +5,7 @@ import io
 
 import pytest
 
+from headway.schemas import CONTENT_COLUMNS
 from headway.plans import feeds, lateness, realtime, schedule, windows
 from tests.conftest import tables_dir
 
@@ -138,7 +139,11 @@ def test_reports_that_ignore_repeats_skip_whole_row_deduplication(spark, job):
 
 def test_counting_reports_deduplicate_whole_rows(spark):
     plan = _plan(realtime.service_snapshot_features(spark, tables_dir("sf0.001")))
-    assert any("hashpartitioning(" in line and "stop_time_updates" in line for line in plan.splitlines())
+    exchanges = [line for line in plan.splitlines() if "hashpartitioning(" in line]
+    assert any("_content" in line and "_check" in line for line in exchanges)
+    assert not any("stop_time_updates" in line for line in exchanges), exchanges
+    hashes = [line for line in plan.splitlines() if "xxhash64(" in line and "AS _content" in line]
+    assert hashes and all(f"{c}#" in hashes[0] for c in CONTENT_COLUMNS)
 
 
 def test_ingest_combines_copies_before_its_shuffle(spark):
