@@ -36,7 +36,7 @@ def approx_distinct_trips_per_window(spark: SparkSession, tables: str) -> DataFr
 
 def service_hourly_rollup(spark: SparkSession, tables: str) -> DataFrame:
     """Trip rows and trips per feed, route and hour with subtotals."""
-    return feeds.service_hourly_rollup(trip_rows(spark, tables, keep_feed=True))
+    return feeds.service_hourly_rollup(trip_rows(spark, tables, keep_feed=True, keep=["route_id", "trip_id"]))
 
 
 def unknown_stop_references(spark: SparkSession, tables: str) -> DataFrame:
