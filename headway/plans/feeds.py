@@ -46,7 +46,7 @@ def unknown_stop_references(spark: SparkSession, tables: str) -> DataFrame:
 
 def delay_alert_rate(spark: SparkSession, tables: str) -> DataFrame:
     """Share of trip rows with a delay alert per route and hour."""
-    return feeds.delay_alert_rate(trip_rows(spark, tables))
+    return feeds.delay_alert_rate(trip_rows(spark, tables, keep=["route_id", "has_delay_alert"]))
 
 
 def trip_lifecycle(spark: SparkSession, tables: str) -> DataFrame:
