@@ -16,7 +16,10 @@ def stop_predictions(landed: DataFrame, stops: DataFrame) -> DataFrame:
 
     If a snapshot gives several, the latest counts. ``ahead`` is the time to the arrival in seconds.
     """
-    listed = landed.select(*RUN, "route_id", F.col("last_generated").alias("updated_at"), F.inline("stop_time_updates"))
+    # Rows of a trip are brought together while their lists are still whole; grouping by run and stop then happens in place.
+    lists = [F.col(f"stop_time_updates.{c}").alias(f"_{c}") for c in ("stop_id", "arrival")]
+    rows = landed.select(*RUN, "route_id", F.col("last_generated").alias("updated_at"), *lists).repartition("trip_id")
+    listed = rows.select(*RUN, "route_id", "updated_at", F.inline(F.arrays_zip("_stop_id", "_arrival")).alias("stop_id", "arrival"))
     listed = listed.where("arrival > updated_at").join(stops.select("stop_id"), "stop_id", "left_semi")
     found = listed.groupBy(*RUN, "stop_id", "updated_at").agg(F.max("arrival").alias("predicted_arrival"), F.max("route_id").alias("route_id"))
     return found.withColumn("ahead", seconds_between("updated_at", "predicted_arrival"))
