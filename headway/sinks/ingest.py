@@ -11,9 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from headway.functions.time import WINDOW_ORIGIN, WINDOW_SECONDS, floor_time, ntz, partition_key, to_datetime
-from headway.operators.realtime import endpoint_stop_updates, endpoint_updates, to_raw_trips
+from headway.operators.realtime import content_hashes, endpoint_stop_updates, endpoint_updates, to_raw_trips
 from headway.schemas import (
-    CONTENT_COLUMNS,
     DEFAULT_FEEDS,
     RAW_STOP_TIME_UPDATES_SCHEMA,
     RAW_TRIPS_SCHEMA,
@@ -43,9 +42,10 @@ def window_rows(
     width_seconds: int = WINDOW_SECONDS,
     origin: dt.datetime | str = WINDOW_ORIGIN,
 ) -> DataFrame:
-    """Distinct snapshot contents of the feeds in ``[start, end)``, keyed by window.
+    """``raw_trips`` rows of the distinct snapshot contents of the feeds in ``[start, end)``, keyed by window.
 
-    Bounds must be window-aligned. The de-duplication combines copies
+    Bounds must be window-aligned. ``stop_time_updates`` holds only the ends of each stop list;
+    contents are told apart by hashes taken from the whole of it. The de-duplication combines copies
     map-side before its shuffle, so even a snapshot landed thousands of times
     sends at most one copy per map task.
     """
@@ -59,11 +59,10 @@ def window_rows(
         rows = rows.where(F.col("last_generated") >= ntz(lo))
     if hi is not None:
         rows = rows.where(F.col("last_generated") < ntz(hi))
-    keyed = rows.select(
-        *CONTENT_COLUMNS,
-        partition_key(floor_time("last_generated", width_seconds, origin_dt)).alias("partition_key"),
-    )
-    return keyed.dropDuplicates(["partition_key", *CONTENT_COLUMNS])
+    key = partition_key(floor_time("updated_at", width_seconds, origin_dt))
+    ends = endpoint_updates().alias("stop_time_updates")
+    found = to_raw_trips(rows, "last_generated", keep=[ends, *content_hashes()]).distinct().drop("_content", "_check")
+    return found.withColumn("partition_key", key)
 
 
 def ingest_windows(
@@ -92,18 +91,17 @@ def store_windows(
     prediction of each. Both are written with dynamic partition overwrite, so
     only windows present in this run are replaced: rerunning changes nothing
     and other windows are neither read nor listed. The de-duplicated rows feed both writes
-    from one persisted scan, which keeps only the ends of each stop list.
+    from one persisted scan, which keeps only the ends of each stop list and is
+    gathered by window once for both.
     """
-    snap = window_rows(landed, start, end, feeds).withColumnRenamed("last_generated", "updated_at")
-    ends = endpoint_updates().alias("stop_time_updates")
-    rows = to_raw_trips(snap, keep=["partition_key", ends]).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = window_rows(landed, start, end, feeds).hint("rebalance", "partition_key").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         trips = rows.drop("stop_time_updates")
         updates = endpoint_stop_updates(
             rows, with_position=False, time_column="updated_at", keep=["partition_key"]
         )
-        replace_partitions(trips, os.path.join(root, RAW_TRIPS))
-        replace_partitions(updates, os.path.join(root, RAW_STOP_TIME_UPDATES))
+        replace_partitions(trips, os.path.join(root, RAW_TRIPS), gathered=True)
+        replace_partitions(updates, os.path.join(root, RAW_STOP_TIME_UPDATES), gathered=True)
         _clear_windows_without_updates(rows, updates, os.path.join(root, RAW_STOP_TIME_UPDATES))
     finally:
         rows.unpersist()

@@ -12,7 +12,7 @@ def replace_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def replace_partitions(df: DataFrame, path: str, key: str = "partition_key") -> None:
+def replace_partitions(df: DataFrame, path: str, key: str = "partition_key", gathered: bool = False) -> None:
     """Store ``df`` partitioned by ``key``, replacing only the partitions present in ``df``.
 
     Dynamic partition overwrite is set on this write alone (the session
@@ -23,7 +23,7 @@ def replace_partitions(df: DataFrame, path: str, key: str = "partition_key") ->
     Rows pass through a ``rebalance`` on the key before the write: adaptive
     execution packs small windows into one task and splits a window that is
     too large for one, so each window gets few files however skewed the
-    windows are.
+    windows are. ``gathered`` says that the caller has done this already.
     """
     checked = df.withColumn(
         key,
@@ -33,7 +33,7 @@ def replace_partitions(df: DataFrame, path: str, key: str = "partition_key") ->
         ).otherwise(F.col(key)),
     )
     (
-        checked.hint("rebalance", key)
+        (checked if gathered else checked.hint("rebalance", key))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(key)
