@@ -15,7 +15,7 @@ operation, so that reading costs what the result holds and not what has landed.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from headway.functions.time import WINDOW_SECONDS, add_seconds, floor_time, partition_key
+from headway.operators.realtime import content_hashes
 from headway.schemas import CONTENT_COLUMNS, DEFAULT_FEEDS, LANDING_SCHEMA, TRIP_COLUMNS
 from headway.streaming.common import landing_stream
 from headway.streaming.versions import merge_versions, read_versions, write_version
@@ -73,8 +74,23 @@ class Result(NamedTuple):
     combine: Callable[[DataFrame], DataFrame]
 
 
+_UPDATE = ["stop_id", "arrival", "departure"]
+
+
 def _first_landings(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("feed_id", *CONTENT_COLUMNS).agg(F.min("received_at").alias("received_at"))
+    """Each snapshot content once per feed, with its least ``received_at``.
+
+    Rows are brought together by trip in the order they came, with stop lists as plain
+    arrays: neighbouring snapshots are much alike, so little crosses the network.
+    """
+    plain = [F.col(f"stop_time_updates.{c}").alias(f"_{c}") for c in _UPDATE]
+    absent = F.transform("stop_time_updates", lambda u: u.isNull()).alias("_absent")
+    keys = ["feed_id", "last_generated", *TRIP_COLUMNS, *(f"_{c}" for c in _UPDATE), "_absent"]
+    flat = rows.select("received_at", "feed_id", "last_generated", *TRIP_COLUMNS, *plain, absent).repartition("trip_id")
+    first = flat.groupBy(*keys).agg(F.min("received_at").alias("received_at"))
+    update = lambda u: F.when(~u["_absent"], F.struct(*(u[f"_{c}"].alias(c) for c in _UPDATE)))
+    updates = F.transform(F.arrays_zip(*(f"_{c}" for c in _UPDATE), "_absent"), update)
+    return first.select("feed_id", "last_generated", "received_at", *TRIP_COLUMNS, updates.alias("stop_time_updates"))
 
 
 def _polls(rows: DataFrame) -> DataFrame:
@@ -228,9 +244,17 @@ def dedup_landings_stream(
     return _start(stream, _first_landings, FIRST_LANDINGS, sink, checkpoint, processing_time, merge_every)
 
 
-def deduplicated_landings(spark: SparkSession, sink: str) -> DataFrame:
-    """The current result of ``dedup_landings_stream``: each snapshot content once."""
-    return _settled(spark, sink, FIRST_LANDINGS).select("feed_id", "last_generated", "received_at", *TRIP_COLUMNS, "stop_time_updates")
+def deduplicated_landings(spark: SparkSession, sink: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """The current result of ``dedup_landings_stream``: each snapshot content once.
+
+    With ``columns``, only those trip columns follow the feed and the two times, and stop lists stay where they are stored.
+    """
+    if columns is None:
+        return _settled(spark, sink, FIRST_LANDINGS).select("feed_id", "last_generated", "received_at", *TRIP_COLUMNS, "stop_time_updates")
+    keys = ["feed_id", "last_generated", *columns]
+    rows = read_versions(spark, sink, LANDING_SCHEMA).select(*keys, "received_at", *content_hashes())
+    first = rows.groupBy(*keys, "_content", "_check").agg(F.min("received_at").alias("received_at"))
+    return first.select("feed_id", "last_generated", "received_at", *columns)
 
 
 def late_landings_stream(

@@ -164,3 +164,15 @@ def test_a_batch_that_comes_again_after_a_merge_counts_once(spark, scratch):
     versions.write_version(polls, scratch, 2)
     assert jobs.quarantined_polls(spark, scratch).agg(F.sum("n_rows")).first() == polls.agg(F.sum("n_rows") * 3).first()
     assert not jobs.merge_results(spark, scratch, jobs.LATE_POLLS)
+
+
+def test_first_landings_keep_gaps_in_stop_lists(spark):
+    from headway.streaming.jobs import FIRST_LANDINGS
+    from tests.rows import at, landed, trip, update
+
+    lists = [None, [], [None], [update(None)], [update("101N", at(3)), None], [update("101N", None, at(3))]]
+    rows = [trip(updates=u, received_at=at(minute)) for u in lists for minute in (2, 1)]
+    out = FIRST_LANDINGS.combine(landed(spark, rows)).collect()
+    plain = lambda us: None if us is None else [None if u is None else tuple(u[c] for c in ("stop_id", "arrival", "departure")) for u in us]
+    assert sorted(repr(plain(r["stop_time_updates"])) for r in out) == sorted(repr(plain(u)) for u in lists)
+    assert {r["received_at"] for r in out} == {at(1)}
