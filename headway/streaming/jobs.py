@@ -75,12 +75,30 @@ class Result(NamedTuple):
 
 
 _UPDATE = ["stop_id", "arrival", "departure"]
+# Bits that tell which contents may be repeated, 64 in a row of a table small enough for every executor.
+CONTENT_BITS = 26
 
 
 def _first_landings(rows: DataFrame) -> DataFrame:
     """Each snapshot content once per feed, with its least ``received_at``.
 
-    Rows are brought together by trip in the order they came, with stop lists as plain
+    Most contents land once. Hashes alone tell which may have landed more often, and only
+    those rows are brought together with their stop lists; all others stay where they are.
+    """
+    content, _ = content_hashes()
+    slot = F.pmod("_content", F.lit(1 << CONTENT_BITS))
+    repeated = rows.select(content).groupBy("_content").count().where("count > 1").select(slot.alias("_slot"))
+    words = repeated.groupBy(F.shiftright("_slot", 6).alias("_word")).agg(F.expr("bit_or(shiftleft(1L, cast(_slot % 64 AS int)))").alias("_bits"))
+    marked = rows.select("*", content).withColumn("_word", F.shiftright(slot, 6)).join(F.broadcast(words), "_word", "left")
+    again = F.coalesce(F.getbit("_bits", (slot % 64).cast("int")) == 1, F.lit(False))
+    columns = LANDING_SCHEMA.fieldNames()
+    return marked.where(~again).select(*columns).unionByName(_combined_landings(marked.where(again)).select(*columns))
+
+
+def _combined_landings(rows: DataFrame) -> DataFrame:
+    """``_first_landings`` by grouping whole rows.
+
+    They are brought together by trip in the order they came, with stop lists as plain
     arrays: neighbouring snapshots are much alike, so little crosses the network.
     """
     plain = [F.col(f"stop_time_updates.{c}").alias(f"_{c}") for c in _UPDATE]

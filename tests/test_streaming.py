@@ -176,3 +176,13 @@ def test_first_landings_keep_gaps_in_stop_lists(spark):
     plain = lambda us: None if us is None else [None if u is None else tuple(u[c] for c in ("stop_id", "arrival", "departure")) for u in us]
     assert sorted(repr(plain(r["stop_time_updates"])) for r in out) == sorted(repr(plain(u)) for u in lists)
     assert {r["received_at"] for r in out} == {at(1)}
+
+
+def test_only_contents_that_may_repeat_are_shuffled_with_their_stop_lists(spark):
+    rows = [trip(trip_id=f"{i:06d}_1..N", updates=[update("101N", BASE)]) for i in range(50)]
+    again = [dict(r, received_at=r["received_at"] - dt.timedelta(seconds=5)) for r in rows[:3]]
+    found = jobs._first_landings(landed(spark, rows + again))
+    assert _sorted(found) == _sorted(landed(spark, again + rows[3:]))
+    plan = jobs._first_landings(landed(spark, rows))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RepartitionByExpression [trip_id") == 1
+    assert "Union" in plan and plan.index("Union") < plan.index("RepartitionByExpression [trip_id")
