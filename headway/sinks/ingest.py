@@ -47,7 +47,8 @@ def window_rows(
     Bounds must be window-aligned. ``stop_time_updates`` holds only the ends of each stop list;
     contents are told apart by hashes taken from the whole of it. The de-duplication combines copies
     map-side before its shuffle, so even a snapshot landed thousands of times
-    sends at most one copy per map task.
+    sends at most one copy per map task. The few rows that a trip has in a window travel as one
+    list: they are much alike, so together they take little room here and in later shuffles.
     """
     origin_dt = to_datetime(origin)
     lo = _aligned(start, width_seconds, origin_dt)
@@ -61,8 +62,10 @@ def window_rows(
         rows = rows.where(F.col("last_generated") < ntz(hi))
     key = partition_key(floor_time("updated_at", width_seconds, origin_dt))
     ends = endpoint_updates().alias("stop_time_updates")
-    found = to_raw_trips(rows, "last_generated", keep=[ends, *content_hashes()]).distinct().drop("_content", "_check")
-    return found.withColumn("partition_key", key)
+    found = to_raw_trips(rows, "last_generated", keep=[ends, *content_hashes()]).withColumn("partition_key", key)
+    columns = [c for c in found.columns if c != "partition_key"]
+    contents = found.groupBy(F.col("trip_id").alias("_trip"), "partition_key").agg(F.collect_set(F.struct(*columns)).alias("_rows"))
+    return contents.select("partition_key", F.inline("_rows")).select(*columns, "partition_key").drop("_content", "_check")
 
 
 def ingest_windows(

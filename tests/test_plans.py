@@ -155,3 +155,12 @@ def test_ingest_combines_copies_before_its_shuffle(spark):
     # Final aggregate, then the exchange, then the partial aggregate below it.
     assert tree.count("HashAggregate") == 2 and tree.count("Exchange") == 1
     assert tree.index("HashAggregate") < tree.index("Exchange") < tree.rindex("HashAggregate")
+
+
+def test_ingest_brings_rows_of_a_trip_and_window_together(spark):
+    from headway.sinks.ingest import window_rows
+    from headway.sources.tables import read_table
+
+    plan = _plan(window_rows(read_table(spark, tables_dir("sf0.001"), "feed_trips")))
+    (exchange,) = [line for line in plan.splitlines() if "hashpartitioning(" in line]
+    assert "trip_id" in exchange and "partition_key" in exchange and "_content" not in exchange
