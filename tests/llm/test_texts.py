@@ -1,4 +1,4 @@
-"""Quality rules, page text, the character language model and language identification."""
+"""Quality rules, page text, the language model of words and language identification."""
 
 import random
 from collections import Counter
@@ -159,6 +159,52 @@ def test_one_odd_trusted_text_lets_no_others_through(spark):
     assert not any(kept[i] for i in range(300, 320)) and sum(kept[i] for i in range(300)) >= 295
 
 
+def chained_texts(spark):
+    """Texts in which each word has its fixed successor, and one (id 100) with the same words in another order.
+
+    All words begin and end alike, so letters say nothing about what follows a word.
+    """
+    rng = random.Random(5)
+    words = [f"to{a}{b}ta" for a in "bdfgk" for b in "aeiou"]
+    rows = [(i, " ".join(words[(i * 7 + k) % len(words)] for k in range(100)), "en") for i in range(60)]
+    rows.append((100, " ".join(rng.choice(words) for _ in range(100)), "en"))
+    return spark.createDataFrame(rows, "doc_id long, text string, lang string")
+
+
+def test_order_of_words_counts(spark):
+    found = {r["doc_id"]: r["perplexity"] for r in perplexity.score(chained_texts(spark), spark.range(40).toDF("doc_id")).collect()}
+    assert found[100] > 1.5 * max(found[i] for i in range(60))
+
+
+def test_long_ids_stay_exact_beside_null_ones(spark):
+    ids = [None, 2**60 + 1, 2**60 + 3]
+    docs = spark.createDataFrame([(i, "the house", "en") for i in ids], "doc_id long, text string, lang string")
+    assert {r["doc_id"] for r in perplexity.score(docs, spark.range(1).toDF("doc_id")).collect()} == set(ids)
+
+
+def test_joined_word_pairs_count_like_frequent_ones(spark, monkeypatch):
+    score = lambda: {r["doc_id"]: r["perplexity"] for r in perplexity.score(chained_texts(spark), spark.range(40).toDF("doc_id")).collect()}
+    looked_up = score()
+    monkeypatch.setattr(perplexity, "FREQUENT_PAIRS", 0)
+    assert score() == pytest.approx(looked_up, rel=1e-5)
+
+
+def test_word_probabilities_sum_to_one(spark):
+    rng = random.Random(7)
+    docs = spark.createDataFrame([(prose(rng, WORDS["en"], rng.randrange(1, 40)),) for _ in range(80)], "text string")
+    numbers = perplexity.vocabulary(docs)
+    counts = perplexity.count_pairs(docs, numbers)
+    model, size = perplexity.word_model(counts), 1 << perplexity.WORD_BITS
+    seen = counts.toPandas().to_numpy()
+    for part in range(perplexity.FOLDS):
+        total = np.exp(model.new_word[part]) * np.exp(model.word[part]).sum()
+        pairs, times = seen[:, 0], seen[:, 1:].sum(axis=1) - seen[:, 1 + part]
+        before, word = pairs >> perplexity.WORD_BITS, pairs & (size - 1)
+        unseen = np.exp(model.new_word[part, before] + model.word[part, word])
+        np.add.at(total, before, unseen * np.expm1(model.gain(part, pairs, times)))
+        assert np.allclose(total[before], 1)
+
+
 def plain_marginals(scores, starts, transitions, start):
     """Every chain's label probabilities by summing over all label sequences step by step, in logarithms."""
     out, k = [], scores.shape[1]
