@@ -10,7 +10,7 @@ member, so only pairs that no link joins yet are compared one by one.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -172,25 +172,30 @@ def _similar_pairs(shingle_words: int, percent: int):
 class _Verifier:
     """Checks pairs of sets: first by the other orders' prefixes, then on the whole sets."""
 
-    def __init__(self, docs: DataFrame, sets: DataFrame, shingle_words: int, percent: int):
-        self.docs, self.sets, self.shingle_words, self.percent = docs, sets, shingle_words, percent
+    def __init__(self, docs: DataFrame, rows: DataFrame, shingle_words: int, percent: int):
+        self.docs, self.rows, self.shingle_words, self.percent = docs, rows, shingle_words, percent
 
     def links(self, pairs: DataFrame) -> DataFrame:
         """Those of the distinct pairs ``(a, b)`` that are similar enough."""
-        side = lambda name: self.sets.select(F.col("set").alias(name), *(F.col(c).alias(f"{c}_{name}") for c in ("second", "third")))
+        side = lambda name: self.rows.select(F.col("row").alias(name), *(F.col(c).alias(f"{c}_{name}") for c in ("second", "third")))
         near = pairs.join(side("a"), "a").join(side("b"), "b")
         near = stored(near.where(F.arrays_overlap("second_a", "second_b") & F.arrays_overlap("third_a", "third_b")).select("a", "b"))
         if near.isEmpty():
             return near
         wanted = near.select(F.explode(F.array("a", "b")).alias("set")).distinct()
-        wanted = stored(wanted.join(self.sets.select("set", "row_key", "digest"), "set"))
-        whole = stored(self._whole_texts(wanted))
-        side = lambda name: whole.select(F.col("set").alias(name), F.col("packed").alias(f"packed_{name}"))
-        both = near.join(side("a"), "a").join(side("b"), "b").select("a", "b", "packed_a", "packed_b")
+        wanted = stored(wanted.join(self.rows.select(F.col("row").alias("set"), "row_key", "digest"), "set"))
+        # Pairs learn the digests of their sets, so that each text crosses the network once, by its digest, for both sides.
+        whole = self._whole_texts(wanted)
+        both = near
+        for name in ("a", "b"):
+            both = both.join(wanted.select(F.col("set").alias(name), F.col("digest").alias(f"digest_{name}")), name)
+        for name in ("a", "b"):
+            both = both.join(whole.select(F.col("digest").alias(f"digest_{name}"), F.col("packed").alias(f"packed_{name}")), f"digest_{name}")
+        both = both.select("a", "b", "packed_a", "packed_b")
         return stored(both.mapInArrow(_similar_pairs(self.shingle_words, self.percent), "a long, b long"))
 
     def _whole_texts(self, wanted: DataFrame) -> DataFrame:
-        """Compressed text of one document for each wanted set: a third of the size of its hashes.
+        """Compressed text of one document for each wanted set, by digest: a third of the size of its hashes.
 
         A bitmap of fixed size tells tasks which documents may be wanted, so that only
         those are shuffled, never all texts.
@@ -211,11 +216,9 @@ class _Verifier:
                 digests = pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary())
                 packer = zstandard.ZstdCompressor(level=3)
                 packed = pa.array([packer.compress((text or "").encode()) for text in found.column(1).to_pylist()], pa.binary())
-                yield pa.RecordBatch.from_arrays([found.column(0), digests, packed], ["row_key", "digest", "packed"])
+                yield pa.RecordBatch.from_arrays([digests, packed], ["digest", "packed"])
 
-        found = self.docs.select("row_key", "text").mapInArrow(texts, "row_key long, digest binary, packed binary")
-        # Repeated rows go first, in the partitioning that the join needs anyway.
-        return found.dropDuplicates(["row_key", "digest"]).join(wanted, ["row_key", "digest"]).select("set", "packed")
+        return self.docs.select("row_key", "text").mapInArrow(texts, "digest binary, packed binary").dropDuplicates(["digest"])
 
 
 def _pairs(left: DataFrame, right: DataFrame, percent: int, *conditions: Column) -> DataFrame:
@@ -243,8 +246,9 @@ def similar_documents(
     rows = stored(rows.withColumn("row", F.monotonically_increasing_id()))
     # Equal sets are one set, named by the first row that has it.
     classes = stored(rows.where("n > 0").groupBy("digest").agg(F.min("row").alias("set"), F.min("id").alias("low")))
-    sets = stored(rows.join(classes.select(F.col("set").alias("row")), "row", "left_semi").withColumnRenamed("row", "set"))
-    groups = connected_components(_links(texts, sets, shingle_words, percent))
+    sets = rows.select(F.col("row").alias("set"), "n", "rare").join(classes.select("set"), "set", "left_semi")
+    verify = _Verifier(texts, rows, shingle_words, percent).links
+    groups = connected_components(_links(stored(sets), verify, percent))
     classes = classes.join(groups, classes["set"] == groups["node"], "left").select(
         "digest", "low", F.coalesce("component", "set").alias("component")
     )
@@ -255,9 +259,8 @@ def similar_documents(
     return found.select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), "component_id")
 
 
-def _links(texts: DataFrame, sets: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+def _links(sets: DataFrame, verify: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
     """Links ``(a, b)`` between different sets that connect all that are similar enough."""
-    verify = _Verifier(texts, sets, shingle_words, percent).links
     tokens = sets.select("set", "n", F.posexplode("rare").alias("at", "token"))
     shared = stored(tokens.groupBy("token").agg(F.count("*").alias("met")).where("met > 1"))
     # Room left for tokens that only one of a pair holds; a pair needs room together.

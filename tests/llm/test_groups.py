@@ -96,6 +96,16 @@ def test_similar_documents_match_comparing_all_pairs(spark):
     assert jaccard.similar_documents(docs.limit(0)).count() == 0
 
 
+def test_similar_documents_write_texts_never_and_prefixes_once(spark, monkeypatch):
+    written, stored = [], jaccard.stored
+    monkeypatch.setattr(jaccard, "stored", lambda df: written.append(df.columns) or stored(df))
+    words = [f"w{i}" for i in range(60)]
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(words[1:])), (3, "else")], "doc_id long, text string")
+    assert sorted(map(tuple, jaccard.similar_documents(docs).collect())) == [(1, 58, 1), (2, 57, 1), (3, 1, 3)]
+    assert ["a", "b"] in written and not any("packed" in columns for columns in written)
+    assert sum("second" in columns for columns in written) == 1
+
+
 def plain_collocations(rows, top, least=10):
     counts = defaultdict(Counter)
     for lang, text in rows:
